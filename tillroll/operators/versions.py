@@ -139,3 +139,39 @@ def receipt_version_history(receipts: DataFrame) -> DataFrame:
             .alias("amount_change"),
         )
     )
+
+
+RECEIPT_CURRENT_VERSIONS_SQL = f"""
+WITH {CURRENT_RECEIPTS_SQL},
+v AS (SELECT receipt_id, COUNT(DISTINCT loaded_at) AS versions FROM receipts GROUP BY 1)
+SELECT c.*, v.versions FROM current_receipts c JOIN v USING (receipt_id)
+"""
+
+DUPLICATE_RECEIPTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM receipts),
+per_id AS (
+    SELECT receipt_id, COUNT(*) AS rows, COUNT(DISTINCT loaded_at) AS versions,
+           min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+    FROM receipts GROUP BY 1 HAVING COUNT(*) > 1),
+ends AS (
+    SELECT receipt_id, COUNT(*) AS distinct_rows,
+           arg_min(total_amount, loaded_at) AS first_amount,
+           arg_max(total_amount, loaded_at) AS last_amount
+    FROM d GROUP BY 1)
+SELECT p.receipt_id, p.rows, p.versions, p.rows - e.distinct_rows AS exact_repeats,
+       p.first_loaded_at, p.last_loaded_at,
+       e.last_amount IS DISTINCT FROM e.first_amount AS amount_changed
+FROM per_id p JOIN ends e USING (receipt_id)
+"""
+
+RECEIPT_VERSION_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM receipts)
+SELECT receipt_id, COUNT(*) AS versions, min(loaded_at) AS first_loaded,
+       max(loaded_at) AS last_loaded,
+       arg_min(units_sold, loaded_at) AS first_units, arg_max(units_sold, loaded_at) AS last_units,
+       arg_min(total_amount, loaded_at) AS first_amount,
+       arg_max(total_amount, loaded_at) AS last_amount,
+       CAST(arg_max(total_amount, loaded_at) - arg_min(total_amount, loaded_at) AS DECIMAL(19,2))
+           AS amount_change
+FROM d GROUP BY 1 HAVING COUNT(*) >= 2
+"""
