@@ -10,16 +10,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.versions import current_receipts
 from tillroll.plans import anomalies
 from tillroll.plans.anomalies_sql import (
     findings_sql,
+    late_rows_recheck_sql,
+    report_sql,
     same_weekday_baseline_sql,
     single_method_sql,
     store_day_revenue_sql,
 )
 from tillroll.sources.tables import Tables
+from tillroll.sources.writers import new_run_dir
 
 SPAN_START = dt.date(2024, 1, 1)
 SPAN_END = dt.date(2026, 7, 18)
@@ -107,3 +111,25 @@ SELECT store_id, method, min(check_date) AS streak_start, max(check_date) AS str
        CAST(max(check_date) - min(check_date) + 1 AS INTEGER) AS days
 FROM k GROUP BY store_id, method, island
 """
+ANOMALY_REPORT_SQL = report_sql(ANOMALY_BACKFILL_SQL, _S, _E, RUN_AT.isoformat(sep=" "))
+
+
+def daily_anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the daily check into a fresh log; returns the run's lines."""
+    sales, stores = _inputs(spark, folder)
+    log = new_run_dir(spark, "anomaly_log")
+    return anomalies.daily_anomaly_job(sales, stores, AS_OF, RUN_AT, log, show=False)
+
+
+DAILY_ANOMALY_JOB_SQL = report_sql(ANOMALY_CHECK_SQL, _D, _D, RUN_AT.isoformat(sep=" "))
+
+
+def late_rows_recheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Rechecks every date from the start of the span to the latest sale date."""
+    t = Tables(spark, folder)
+    receipts = t.receipts
+    latest = receipts.agg(F.max("sale_date").alias("d")).first()["d"]
+    return anomalies.late_rows_recheck(receipts, t.outlets, SPAN_START, latest)
+
+
+LATE_ROWS_RECHECK_SQL = late_rows_recheck_sql(_S)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.versions import current_receipts
 from tillroll.plans import reports
 from tillroll.sources.tables import Tables
+from tillroll.sources.writers import new_run_dir
 
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +32,12 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 def regional_performance(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return reports.regional_performance(current_receipts(t.receipts), t.outlets)
+
+
+def publish_dashboard_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the reports twice into a fresh folder; returns the counts."""
+    t = Tables(spark, folder)
+    sales = current_receipts(t.receipts)
+    run = new_run_dir(spark, "publish_dashboard_reports")
+    reports.publish_dashboard_reports(spark, sales, t.goods, t.outlets, run)
+    return reports.publish_dashboard_reports(spark, sales, t.goods, t.outlets, run)

@@ -31,7 +31,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import relative_change
+from tillroll.operators.versions import current_receipts
 from tillroll.sources.schemas import FINDINGS
+from tillroll.sources.writers import append_log, overwrite_partitions
 
 WEEKS = 4
 MIN_DAYS = 3
@@ -228,14 +230,7 @@ def anomaly_backfill(
         "sale_date",
     ).withColumn("check_date", F.date_add(F.col("sale_date"), F.col("k") * 7))
     fan = fan.filter(F.col("check_date").between(start_d, end_d))
-    is_base = F.col("k") >= 1
-    stats = fan.groupBy("store_id", "check_date").agg(
-        F.sum(F.when(F.col("k") == 0, F.col("revenue"))).alias("rev_day"),
-        F.sum(F.when(F.col("k") == 1, F.col("revenue"))).alias("rev_last_week"),
-        F.count(F.when(is_base, F.lit(1))).alias("days_found"),
-        F.sum(F.when(is_base, F.col("revenue"))).alias("base_sum"),
-        F.count(F.when(is_base, F.col("revenue"))).alias("base_n"),
-    )
+    stats = fan.groupBy("store_id", "check_date").agg(*_fan_stats())
     stats = stats.join(stores.select("store_id", "store_name"), "store_id")
     return _findings(_flag_columns(stats, threshold, min_days), True)
 
@@ -369,3 +364,195 @@ def anomaly_streaks(findings: DataFrame) -> DataFrame:
 
 def empty_findings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], FINDINGS)
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def daily_anomaly_job(
+    sales: DataFrame,
+    stores: DataFrame,
+    as_of,
+    run_at,
+    log_path: str,
+    threshold: float = THRESHOLD,
+    show: bool = True,
+) -> DataFrame:
+    """The daily check: findings for the day before ``as_of``, rendered as the
+    numbered report, appended to the log at ``log_path`` and printed.
+
+    Returns the run's lines as read back from the log.
+    """
+    spark = sales.sparkSession
+    d = _as_date(as_of) - dt.timedelta(days=1)
+    findings = anomaly_check(sales, stores, as_of, threshold)
+    report = anomaly_report(findings, check_dates(spark, d, d), run_at)
+    append_log(report, log_path)
+    run_ts = F.lit(run_at).cast("timestamp")
+    lines = spark.read.parquet(log_path).filter(
+        (F.col("run_at") == run_ts) & (F.col("check_date") == _date(d))
+    )
+    if show:
+        # A run's report is a header plus at most two lines per store.
+        lines.orderBy("line_no").select("line").show(n=1_000_000, truncate=False)
+    return lines
+
+
+def anomaly_backfill_job(
+    sales: DataFrame,
+    stores: DataFrame,
+    start,
+    end,
+    findings_path: str,
+    done_path: str,
+    chunk_days: int = 31,
+    threshold: float = THRESHOLD,
+    stop_after_chunks: int | None = None,
+) -> DataFrame:
+    """The check for every date of a range, written per check date, resumable.
+
+    Dates are processed in chunks of ``chunk_days``; each chunk's findings
+    replace that chunk's ``check_date`` partitions of the findings table
+    (so a chunk interrupted mid-write is simply redone), and then the chunk's
+    dates are appended to the completion table at ``done_path``. A restart
+    skips completed dates. ``stop_after_chunks`` stops early, as a stop
+    would. Returns the findings of the range read back.
+    """
+    spark = sales.sparkSession
+    start_d, end_d = _as_date(start), _as_date(end)
+    done: set[dt.date] = set()
+    try:
+        done = {r["check_date"] for r in spark.read.parquet(done_path).select("check_date").distinct().collect()}
+    except Exception as exc:  # no completion table yet
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    todo = []
+    d = start_d
+    while d <= end_d:  # a date list of the range: bounded by its length
+        if d not in done:
+            todo.append(d)
+        d += dt.timedelta(days=1)
+    chunks: list[list[dt.date]] = []
+    for day in todo:
+        if chunks and (day - chunks[-1][-1]).days == 1 and len(chunks[-1]) < chunk_days:
+            chunks[-1].append(day)
+        else:
+            chunks.append([day])
+    for i, chunk in enumerate(chunks):
+        if stop_after_chunks is not None and i >= stop_after_chunks:
+            break
+        found = anomaly_backfill(sales, stores, chunk[0], chunk[-1], threshold)
+        overwrite_partitions(found, findings_path, ["check_date"])
+        check_dates(spark, chunk[0], chunk[-1]).write.mode("append").parquet(done_path)
+    try:
+        out = spark.read.schema(FINDINGS).parquet(findings_path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return empty_findings(spark)
+    return out.filter(F.col("check_date").between(_date(start_d), _date(end_d))).select(
+        *FINDINGS.fieldNames()
+    )
+
+
+def _version_validity(receipts: DataFrame) -> DataFrame:
+    """Each distinct version of a receipt with the instant it was superseded.
+
+    A version is current at time T when ``loaded_at <= T < superseded_at``.
+    Exact copies share ``loaded_at`` and collapse to one version.
+    """
+    w = Window.partitionBy("receipt_id").orderBy(F.unix_micros("loaded_at"))
+    later = w.rangeBetween(1, Window.unboundedFollowing)
+    return (
+        receipts.withColumn("_prev", F.lag("loaded_at").over(w))
+        .withColumn("superseded_at", F.min("loaded_at").over(later))
+        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("loaded_at")))
+        .drop("_prev")
+    )
+
+
+def late_rows_recheck(
+    receipts: DataFrame,
+    stores: DataFrame,
+    start,
+    end,
+    run_time_of_day: str = "06:00:00",
+    threshold: float = THRESHOLD,
+    weeks: int = WEEKS,
+    min_days: int = MIN_DAYS,
+) -> DataFrame:
+    """Past check dates whose result may be stale because rows arrived after
+    the check ran (at ``d + 1`` at ``run_time_of_day`` UTC).
+
+    Every receipt row is fanned out to the check dates it informs; rows loaded
+    after that date's run are late. For dates with late rows, the findings as
+    the run saw them (each receipt's version current at run time) are
+    compared with the findings from all rows.
+    """
+    hh, mm, ss = (int(x) for x in run_time_of_day.split(":"))
+    offset_s = hh * 3600 + mm * 60 + ss
+    start_d, end_d = _date(start), _date(end)
+
+    def run_time(check_date: Column) -> Column:
+        return F.timestamp_seconds(
+            (F.unix_date(check_date).cast("bigint") + 1) * 86400 + offset_s
+        )
+
+    def fan(df: DataFrame) -> DataFrame:
+        return df.select(
+            "*", F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("k")
+        ).withColumn("check_date", F.date_add(F.col("sale_date"), F.col("k") * 7)).filter(
+            F.col("check_date").between(start_d, end_d)
+        )
+
+    late = (
+        fan(receipts.select("sale_date", "loaded_at"))
+        .filter(F.col("loaded_at") > run_time(F.col("check_date")))
+        .groupBy("check_date")
+        .agg(F.count(F.lit(1)).alias("late_rows"))
+    )
+
+    # Findings from all rows: the current version of every receipt.
+    now = anomaly_backfill(current_receipts(receipts), stores, start_d, end_d, threshold, weeks, min_days)
+
+    # Findings as each run saw them.
+    versions = fan(_version_validity(receipts))
+    rt = run_time(F.col("check_date"))
+    seen = versions.filter(
+        (F.col("loaded_at") <= rt) & (F.col("superseded_at").isNull() | (F.col("superseded_at") > rt))
+    )
+    stats = (
+        seen.groupBy("store_id", "check_date", "k")
+        .agg(F.sum("total_amount").alias("revenue"))
+        .groupBy("store_id", "check_date")
+        .agg(*_fan_stats())
+        .join(stores.select("store_id", "store_name"), "store_id")
+    )
+    then = _findings(_flag_columns(stats, threshold, min_days), True)
+
+    keys = ["check_date", "method", "store_id"]
+    a = now.select(*keys, F.struct("store_name", "revenue", "baseline", "pct_change").alias("_now"))
+    b = then.select(*keys, F.struct("store_name", "revenue", "baseline", "pct_change").alias("_then"))
+    diff = (
+        a.join(b, keys, "full")
+        .filter(~F.col("_now").eqNullSafe(F.col("_then")))
+        .select("check_date")
+        .distinct()
+        .withColumn("findings_changed", F.lit(True))
+    )
+    return late.join(diff, "check_date", "left").select(
+        "check_date",
+        "late_rows",
+        F.coalesce(F.col("findings_changed"), F.lit(False)).alias("findings_changed"),
+    )
+
+
+def _fan_stats() -> list[Column]:
+    is_base = F.col("k") >= 1
+    return [
+        F.sum(F.when(F.col("k") == 0, F.col("revenue"))).alias("rev_day"),
+        F.sum(F.when(F.col("k") == 1, F.col("revenue"))).alias("rev_last_week"),
+        F.count(F.when(is_base, F.lit(1))).alias("days_found"),
+        F.sum(F.when(is_base, F.col("revenue"))).alias("base_sum"),
+        F.count(F.when(is_base, F.col("revenue"))).alias("base_n"),
+    ]

@@ -76,3 +76,119 @@ def single_method_sql(day: str, method: int, threshold: float = 0.30) -> str:
 WITH f AS ({findings_sql(day, day, threshold)})
 SELECT store_id, store_name, revenue, baseline, pct_change FROM f WHERE method = {method}
 """
+
+
+def report_sql(findings: str, start: str, end: str, run_at: str) -> str:
+    """The numbered report lines of each check date from ``start`` to ``end``."""
+    ts = f"TIMESTAMP '{run_at}'"
+    return f"""
+WITH f AS ({findings}),
+dates AS (SELECT CAST(unnest(generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY)) AS DATE)
+              AS check_date),
+lines AS (
+    SELECT check_date, 0 AS sec, 0 AS seq,
+           'Anomaly check run at ' || strftime({ts}, '%Y-%m-%d %H:%M:%S') AS line,
+           CAST(NULL AS BIGINT) AS store_id FROM dates
+    UNION ALL SELECT check_date, 0, 1, 'Checking sales for ' || strftime(check_date, '%Y-%m-%d'), NULL
+    FROM dates
+    UNION ALL SELECT check_date, 0, 2, '', NULL FROM dates
+    UNION ALL SELECT check_date, 0, 3, 'Method 1 - same weekday, last 4 weeks average', NULL FROM dates
+    UNION ALL SELECT check_date, 2, 0, '', NULL FROM dates
+    UNION ALL SELECT check_date, 2, 1, 'Method 2 - same day last week ('
+                     || strftime(check_date - INTERVAL 7 DAY, '%Y-%m-%d') || ')', NULL FROM dates
+    UNION ALL SELECT check_date, 4, 0, repeat('-', 40), NULL FROM dates
+    UNION ALL SELECT check_date, method * 2 - 1, 0,
+                     store_name || ': ' || format('{{:,.2f}}', revenue)
+                     || CASE method WHEN 1 THEN ' vs avg ' ELSE ' vs last week ' END
+                     || format('{{:,.2f}}', baseline) || ' (' || format('{{:.1f}}', pct_change * 100)
+                     || '%)', store_id
+    FROM f WHERE check_date BETWEEN DATE '{start}' AND DATE '{end}'
+    UNION ALL SELECT d.check_date, m.sec, 0, 'no anomalies', NULL
+    FROM dates d, (VALUES (1), (3)) m(sec)
+    WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.check_date = d.check_date AND f.method * 2 - 1 = m.sec))
+SELECT {ts} AS run_at, check_date,
+       CAST(row_number() OVER (PARTITION BY check_date ORDER BY sec, seq, store_id NULLS FIRST)
+            AS INTEGER) AS line_no,
+       line
+FROM lines
+"""
+
+
+def _stats_sql(daily: str, key: str) -> str:
+    """Per (check date, store) method inputs from a daily table with columns
+    (d, store_id, sale_date, revenue)."""
+    return f"""
+    SELECT g.d, o.store_id, o.store_name,
+           COALESCE(CAST(max(x.revenue) FILTER (WHERE x.sale_date = g.d) AS DOUBLE), 0) AS revenue,
+           COUNT(x.sale_date) FILTER (WHERE x.sale_date < g.d) AS days_found,
+           CASE WHEN COUNT(x.revenue) FILTER (WHERE x.sale_date < g.d) > 0
+                THEN CAST(SUM(x.revenue) FILTER (WHERE x.sale_date < g.d) AS DOUBLE)
+                     / COUNT(x.revenue) FILTER (WHERE x.sale_date < g.d) ELSE 0 END AS avg_rev,
+           COALESCE(CAST(max(x.revenue) FILTER (WHERE x.sale_date = g.d - INTERVAL 7 DAY) AS DOUBLE), 0)
+               AS last_week
+    FROM {key} g CROSS JOIN outlets o
+    LEFT JOIN {daily} x ON x.d = g.d AND x.store_id = o.store_id
+    GROUP BY g.d, o.store_id, o.store_name"""
+
+
+def _flags_sql(stats: str) -> str:
+    return f"""
+    SELECT d, 1 AS method, store_id, store_name, revenue, avg_rev AS baseline,
+           (revenue - avg_rev) / avg_rev AS pct_change
+    FROM {stats} WHERE days_found >= 3 AND avg_rev > 0 AND (revenue - avg_rev) / avg_rev <= -0.3
+    UNION ALL
+    SELECT d, 2, store_id, store_name, revenue, last_week, (revenue - last_week) / last_week
+    FROM {stats} WHERE last_week > 0 AND (revenue - last_week) / last_week <= -0.3"""
+
+
+def _offsets(c: str) -> str:
+    return ", ".join([c] + [f"{c} - INTERVAL {7 * k} DAY" for k in range(1, 5)])
+
+
+def late_rows_recheck_sql(start: str, run_time_of_day: str = "06:00:00") -> str:
+    """Late rows per check date and whether the findings changed, by a direct
+    as-of resolution: per check date, each receipt's latest version loaded by
+    the run."""
+    return f"""
+WITH dates AS (
+    SELECT CAST(s AS DATE) AS d,
+           CAST(s AS TIMESTAMP) + INTERVAL 1 DAY + INTERVAL '{run_time_of_day}' AS rt
+    FROM (SELECT unnest(generate_series(DATE '{start}', (SELECT max(sale_date) FROM receipts),
+                                        INTERVAL 1 DAY)) AS s)),
+late AS (
+    SELECT x.d, x.rt, COUNT(*) AS late_rows
+    FROM dates x JOIN receipts r ON r.sale_date IN ({_offsets('x.d')})
+     AND timezone('UTC', r.loaded_at) > x.rt
+    GROUP BY x.d, x.rt),
+cand AS (
+    SELECT DISTINCT l.d, l.rt, r.receipt_id
+    FROM late l JOIN receipts r ON r.sale_date IN ({_offsets('l.d')})),
+as_run AS (
+    SELECT * FROM (
+        SELECT c.d, r.store_id, r.sale_date, r.total_amount,
+               row_number() OVER (PARTITION BY c.d, r.receipt_id ORDER BY r.loaded_at DESC) AS rn
+        FROM cand c JOIN receipts r ON r.receipt_id = c.receipt_id
+        WHERE timezone('UTC', r.loaded_at) <= c.rt)
+    WHERE rn = 1),
+latest AS (
+    SELECT * FROM (
+        SELECT c.d, r.store_id, r.sale_date, r.total_amount,
+               row_number() OVER (PARTITION BY c.d, r.receipt_id ORDER BY r.loaded_at DESC) AS rn
+        FROM cand c JOIN receipts r ON r.receipt_id = c.receipt_id)
+    WHERE rn = 1),
+then_daily AS (
+    SELECT a.d, a.store_id, a.sale_date, SUM(a.total_amount) AS revenue FROM as_run a
+    WHERE a.sale_date IN ({_offsets('a.d')}) GROUP BY 1, 2, 3),
+now_daily AS (
+    SELECT a.d, a.store_id, a.sale_date, SUM(a.total_amount) AS revenue FROM latest a
+    WHERE a.sale_date IN ({_offsets('a.d')}) GROUP BY 1, 2, 3),
+then_f AS ({_flags_sql('(' + _stats_sql('then_daily', 'late') + ')')}),
+now_f AS ({_flags_sql('(' + _stats_sql('now_daily', 'late') + ')')}),
+changed AS (
+    SELECT DISTINCT COALESCE(a.d, b.d) AS d
+    FROM then_f a FULL JOIN now_f b ON a.d = b.d AND a.method = b.method AND a.store_id = b.store_id
+    WHERE a.d IS NULL OR b.d IS NULL OR a.revenue IS DISTINCT FROM b.revenue
+       OR a.baseline IS DISTINCT FROM b.baseline OR a.pct_change IS DISTINCT FROM b.pct_change)
+SELECT l.d AS check_date, l.late_rows, c.d IS NOT NULL AS findings_changed
+FROM late l LEFT JOIN changed c ON c.d = l.d
+"""

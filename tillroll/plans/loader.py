@@ -301,13 +301,16 @@ def upsert_receipts(spark: SparkSession, fact_path: str, batch: DataFrame) -> No
     merged = merge_receipts(in_touched, batch).withColumn(
         "sale_month", month_start("sale_date")
     )
-    # Months whose rows all moved away must still be rewritten (to empty).
-    moved_out = touched.join(merged.select("sale_month").distinct(), "sale_month", "left_anti")
     merged = merged.checkpoint(eager=True)
+    # Months whose rows all moved away must still be rewritten (to empty);
+    # they are listed before the overwrite, at most the months of one batch.
+    moved_out = [
+        r["sale_month"]
+        for r in touched.join(merged.select("sale_month").distinct(), "sale_month", "left_anti").collect()
+    ]
     overwrite_partitions(merged, fact_path, ["sale_month"])
-    for row in moved_out.collect():  # at most the months of one batch
-        month = row["sale_month"]
-        empty = spark.createDataFrame([], merged.schema).drop("sale_month")
+    empty = spark.createDataFrame([], merged.drop("sale_month").schema)
+    for month in moved_out:
         overwrite_table(empty, f"{fact_path}/sale_month={month.isoformat()}")
 
 

@@ -13,7 +13,7 @@ a broadcast or a shuffle join from the measured size of the reduced sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
@@ -163,3 +163,68 @@ SELECT region,
 FROM by_region
 ORDER BY total_revenue DESC NULLS FIRST, region NULLS FIRST
 """
+
+
+def publish_dashboard_reports(
+    spark: SparkSession, sales: DataFrame, products: DataFrame, stores: DataFrame, target_root: str
+) -> DataFrame:
+    """Writes the four dashboard reports, each to its own table (replacing
+    earlier contents); returns the rows read back per report."""
+    built = {
+        "sales_by_category": sales_by_category(sales, products),
+        "monthly_revenue_trend": monthly_revenue_trend(sales),
+        "top_products": top_products(sales, products, 10),
+        "regional_performance": regional_performance(sales, stores),
+    }
+    counts = []
+    for name, df in built.items():
+        df.write.mode("overwrite").parquet(f"{target_root}/{name}")
+        counts.append(
+            spark.read.parquet(f"{target_root}/{name}").agg(
+                F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count")
+            )
+        )
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+PUBLISH_DASHBOARD_REPORTS_SQL = f"""
+SELECT 'sales_by_category' AS report, COUNT(*) AS row_count FROM ({SALES_BY_CATEGORY_SQL})
+UNION ALL SELECT 'monthly_revenue_trend', COUNT(*) FROM ({MONTHLY_REVENUE_TREND_SQL})
+UNION ALL SELECT 'top_products', COUNT(*) FROM ({TOP_PRODUCTS_SQL})
+UNION ALL SELECT 'regional_performance', COUNT(*) FROM ({REGIONAL_PERFORMANCE_SQL})
+"""
+
+
+def incremental_report_refresh(
+    spark: SparkSession, sales: DataFrame, batch: DataFrame, report_path: str
+) -> DataFrame:
+    """Refreshes a stored monthly trend (partitioned by ``month``) after a load.
+
+    Only the months holding a sale date of a batch row (any version) are
+    recomputed from ``sales`` and rewritten; other months keep their stored
+    rows. A touched month left without sales is rewritten empty. Returns the
+    whole trend read back, with ``changed`` marking the rewritten months.
+    """
+    touched = batch.select(month_start("sale_date").alias("month")).distinct()
+    fresh = monthly_revenue_trend(
+        sales.join(touched, month_start("sale_date") == F.col("month"), "left_semi")
+    )
+    fresh = fresh.select("monthly_revenue", "num_transactions", "month")
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "month"
+    ).parquet(report_path)
+    emptied = touched.join(fresh.select("month"), "month", "left_anti")
+    for row in emptied.collect():  # at most the months of one batch
+        spark.createDataFrame([], fresh.drop("month").schema).write.mode("overwrite").parquet(
+            f"{report_path}/month={row['month'].isoformat()}"
+        )
+    stored = spark.read.parquet(report_path)
+    return stored.join(touched.withColumn("changed", F.lit(True)), "month", "left").select(
+        F.col("month").cast("date").alias("month"),
+        "monthly_revenue",
+        "num_transactions",
+        F.coalesce(F.col("changed"), F.lit(False)).alias("changed"),
+    )
