@@ -318,3 +318,46 @@ UPSERT_RECEIPTS_SQL = f"""
 WITH {CURRENT_RECEIPTS_SQL}
 SELECT * FROM current_receipts
 """
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def apply_fact_changes(
+    spark: SparkSession, fact_path: str, upserts: DataFrame, delete_ids: DataFrame
+) -> None:
+    """Replaces receipts of ``upserts`` and removes ``delete_ids`` in the fact
+    stored at ``fact_path`` (partitioned by ``sale_month``).
+
+    Only the months holding an upserted row or a replaced or removed row are
+    rewritten; the merged months are checkpointed before the overwrite.
+    Applying the same changes twice leaves the fact unchanged.
+    """
+    ensure_checkpoint_dir(spark)
+    upserts = upserts.select(*RECEIPT_COLUMNS).withColumn("sale_month", month_start("sale_date"))
+    if not _path_exists(spark, fact_path):
+        upserts.write.partitionBy("sale_month").parquet(fact_path)
+        return
+    changed_ids = upserts.select("receipt_id").unionByName(delete_ids.select("receipt_id")).distinct()
+    fact = spark.read.parquet(fact_path)
+    touched = (
+        fact.select("receipt_id", "sale_month")
+        .join(changed_ids, "receipt_id", "left_semi")
+        .select("sale_month")
+        .unionByName(upserts.select("sale_month"))
+        .distinct()
+    )
+    kept = fact.join(touched, "sale_month", "left_semi").join(changed_ids, "receipt_id", "left_anti")
+    merged = kept.select(*RECEIPT_COLUMNS, "sale_month").unionByName(upserts).checkpoint(eager=True)
+    moved_out = [
+        r["sale_month"]
+        for r in touched.join(merged.select("sale_month").distinct(), "sale_month", "left_anti").collect()
+    ]  # at most the months of one batch
+    overwrite_partitions(merged, fact_path, ["sale_month"])
+    empty = spark.createDataFrame([], merged.drop("sale_month").schema)
+    for month in moved_out:
+        overwrite_table(empty, f"{fact_path}/sale_month={month.isoformat()}")
