@@ -155,8 +155,8 @@ per_id AS (
     FROM receipts GROUP BY 1 HAVING COUNT(*) > 1),
 ends AS (
     SELECT receipt_id, COUNT(*) AS distinct_rows,
-           arg_min(total_amount, loaded_at) AS first_amount,
-           arg_max(total_amount, loaded_at) AS last_amount
+           arg_min_null(total_amount, loaded_at) AS first_amount,
+           arg_max_null(total_amount, loaded_at) AS last_amount
     FROM d GROUP BY 1)
 SELECT p.receipt_id, p.rows, p.versions, p.rows - e.distinct_rows AS exact_repeats,
        p.first_loaded_at, p.last_loaded_at,
@@ -168,10 +168,10 @@ RECEIPT_VERSION_HISTORY_SQL = """
 WITH d AS (SELECT DISTINCT * FROM receipts)
 SELECT receipt_id, COUNT(*) AS versions, min(loaded_at) AS first_loaded,
        max(loaded_at) AS last_loaded,
-       arg_min(units_sold, loaded_at) AS first_units, arg_max(units_sold, loaded_at) AS last_units,
-       arg_min(total_amount, loaded_at) AS first_amount,
-       arg_max(total_amount, loaded_at) AS last_amount,
-       CAST(arg_max(total_amount, loaded_at) - arg_min(total_amount, loaded_at) AS DECIMAL(19,2))
+       arg_min_null(units_sold, loaded_at) AS first_units, arg_max_null(units_sold, loaded_at) AS last_units,
+       arg_min_null(total_amount, loaded_at) AS first_amount,
+       arg_max_null(total_amount, loaded_at) AS last_amount,
+       CAST(arg_max_null(total_amount, loaded_at) - arg_min_null(total_amount, loaded_at) AS DECIMAL(19,2))
            AS amount_change
 FROM d GROUP BY 1 HAVING COUNT(*) >= 2
 """
