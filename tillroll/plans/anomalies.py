@@ -484,18 +484,23 @@ def late_rows_recheck(
     """Past check dates whose result may be stale because rows arrived after
     the check ran (at ``d + 1`` at ``run_time_of_day`` UTC).
 
-    Every receipt row is fanned out to the check dates it informs; rows loaded
-    after that date's run are late. For dates with late rows, the findings as
-    the run saw them (each receipt's version current at run time) are
-    compared with the findings from all rows.
+    A row loaded at ``t`` is late for check date ``d`` exactly when its *run
+    slot* (the first date ``D`` whose run comes at or after ``t``, minus one)
+    is at least ``d``. Rows are therefore first reduced to counts and sums per
+    store, sale date and slot (one pass with map-side combining), and only
+    those small totals are fanned out to the check dates they inform. For
+    dates with late rows, the findings as the run saw them (each receipt's
+    version current at run time) are compared with those from all rows.
     """
     hh, mm, ss = (int(x) for x in run_time_of_day.split(":"))
-    offset_s = hh * 3600 + mm * 60 + ss
+    offset_s = 86400 + hh * 3600 + mm * 60 + ss
     start_d, end_d = _date(start), _date(end)
 
-    def run_time(check_date: Column) -> Column:
-        return F.timestamp_seconds(
-            (F.unix_date(check_date).cast("bigint") + 1) * 86400 + offset_s
+    def slot(ts: Column) -> Column:
+        # Last check date whose run is before ``ts``: run(d) < ts <=> d < slot + 1.
+        secs = F.unix_micros(ts) - F.lit(offset_s * 1_000_000)
+        return F.date_from_unix_date(
+            (F.ceil(secs / F.lit(86_400_000_000)) - 1).cast("int")
         )
 
     def fan(df: DataFrame) -> DataFrame:
@@ -506,24 +511,39 @@ def late_rows_recheck(
         )
 
     late = (
-        fan(receipts.select("sale_date", "loaded_at"))
-        .filter(F.col("loaded_at") > run_time(F.col("check_date")))
+        fan(
+            receipts.groupBy("sale_date", slot(F.col("loaded_at")).alias("_slot")).agg(
+                F.count(F.lit(1)).alias("_n")
+            )
+        )
+        .filter(F.col("_slot") >= F.col("check_date"))
         .groupBy("check_date")
-        .agg(F.count(F.lit(1)).alias("late_rows"))
+        .agg(F.sum("_n").alias("late_rows"))
     )
 
     # Findings from all rows: the current version of every receipt.
     now = anomaly_backfill(current_receipts(receipts), stores, start_d, end_d, threshold, weeks, min_days)
 
-    # Findings as each run saw them.
-    versions = fan(_version_validity(receipts))
-    rt = run_time(F.col("check_date"))
-    seen = versions.filter(
-        (F.col("loaded_at") <= rt) & (F.col("superseded_at").isNull() | (F.col("superseded_at") > rt))
+    # Findings as each run saw them: a version counts for check date d when
+    # it was loaded by the run and not yet superseded, i.e. its load slot is
+    # before d and its superseding slot (if any) is not.
+    versions = (
+        _version_validity(receipts)
+        .groupBy(
+            "store_id",
+            "sale_date",
+            slot(F.col("loaded_at")).alias("_in"),
+            slot(F.col("superseded_at")).alias("_out"),
+        )
+        .agg(F.sum("total_amount").alias("_amount"), F.count(F.lit(1)).alias("_rows"))
+    )
+    seen = fan(versions).filter(
+        (F.col("_in") < F.col("check_date"))
+        & (F.col("_out").isNull() | (F.col("_out") >= F.col("check_date")))
     )
     stats = (
         seen.groupBy("store_id", "check_date", "k")
-        .agg(F.sum("total_amount").alias("revenue"))
+        .agg(F.sum("_amount").alias("revenue"))
         .groupBy("store_id", "check_date")
         .agg(*_fan_stats())
         .join(stores.select("store_id", "store_name"), "store_id")
@@ -542,7 +562,7 @@ def late_rows_recheck(
     )
     return late.join(diff, "check_date", "left").select(
         "check_date",
-        "late_rows",
+        F.col("late_rows").cast("bigint").alias("late_rows"),
         F.coalesce(F.col("findings_changed"), F.lit(False)).alias("findings_changed"),
     )
 
