@@ -146,3 +146,24 @@ def test_orphan_keys(spark):
     got = {(r.dimension, r.key_value): r.receipts
            for r in loader.orphan_fact_keys(sales, stores, goods, shoppers).collect()}
     assert got == {("store", 9): 1, ("product", 9): 1, ("customer", 9): 1}
+
+
+def test_dated_resolution_equals_filtering_current_versions(spark, odd):
+    receipts = read_table(spark, odd, "receipts")
+    start, end = dt.date(2025, 3, 1), dt.date(2025, 4, 15)
+    a = versions.current_receipts_dated(receipts, start, end)
+    b = versions.current_receipts(receipts).filter(F.col("sale_date").between(F.lit(start), F.lit(end)))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_dated_resolution_drops_versions_moved_out_of_range(spark):
+    d = dt.date(2024, 3, 1)
+    feed = _receipts(spark, [
+        (1, d, 1, 1, 1, 1, D("10.00"), T0),
+        (1, d + dt.timedelta(days=40), 1, 1, 1, 1, D("10.00"), T0 + dt.timedelta(days=1)),
+        (2, d, 1, 1, 1, 1, D("10.00"), T0),
+    ])
+    got = [r.receipt_id for r in versions.current_receipts_dated(feed, d, d).collect()]
+    assert got == [2]
+    plan = versions.current_receipts_dated(feed, d, d)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sale_date" in plan

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.versions import current_receipts
+from tillroll.operators.versions import current_receipts, current_receipts_dated
 from tillroll.plans import anomalies
 from tillroll.plans.anomalies_sql import (
     findings_sql,
@@ -37,28 +37,35 @@ def _inputs(spark: SparkSession, folder: str):
     return current_receipts(t.receipts), t.outlets
 
 
+def _inputs_for_day(spark: SparkSession, folder: str, day: dt.date):
+    """Current receipts of the dates one check reads: the day and 4 weeks back."""
+    t = Tables(spark, folder)
+    start = day - dt.timedelta(days=7 * anomalies.WEEKS)
+    return current_receipts_dated(t.receipts, start, day), t.outlets
+
+
 def store_day_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    sales, stores = _inputs(spark, folder)
+    sales, stores = _inputs_for_day(spark, folder, CHECK_DAY)
     return anomalies.store_day_revenue(sales, stores, CHECK_DAY)
 
 
 def same_weekday_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    sales, stores = _inputs(spark, folder)
+    sales, stores = _inputs_for_day(spark, folder, CHECK_DAY)
     return anomalies.same_weekday_baseline(sales, stores, CHECK_DAY)
 
 
 def drop_vs_weekday_average(spark: SparkSession, folder: str) -> DataFrame:
-    sales, stores = _inputs(spark, folder)
+    sales, stores = _inputs_for_day(spark, folder, CHECK_DAY)
     return anomalies.drop_vs_weekday_average(sales, stores, CHECK_DAY)
 
 
 def drop_vs_last_week(spark: SparkSession, folder: str) -> DataFrame:
-    sales, stores = _inputs(spark, folder)
+    sales, stores = _inputs_for_day(spark, folder, CHECK_DAY)
     return anomalies.drop_vs_last_week(sales, stores, CHECK_DAY)
 
 
 def anomaly_check(spark: SparkSession, folder: str) -> DataFrame:
-    sales, stores = _inputs(spark, folder)
+    sales, stores = _inputs_for_day(spark, folder, CHECK_DAY)
     return anomalies.anomaly_check(sales, stores, AS_OF)
 
 
@@ -116,7 +123,7 @@ ANOMALY_REPORT_SQL = report_sql(ANOMALY_BACKFILL_SQL, _S, _E, RUN_AT.isoformat(s
 
 def daily_anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the daily check into a fresh log; returns the run's lines."""
-    sales, stores = _inputs(spark, folder)
+    sales, stores = _inputs_for_day(spark, folder, CHECK_DAY)
     log = new_run_dir(spark, "anomaly_log")
     return anomalies.daily_anomaly_job(sales, stores, AS_OF, RUN_AT, log, show=False)
 

@@ -56,6 +56,32 @@ def current_receipts(receipts: DataFrame) -> DataFrame:
     return latest_per_key(receipts, "receipt_id")
 
 
+def current_receipts_dated(receipts: DataFrame, start, end) -> DataFrame:
+    """The current versions whose sale date lies from ``start`` to ``end``.
+
+    Equal to filtering ``current_receipts`` by date, but only rows dated in
+    the range are read in full (the range reaches the Parquet scan); of the
+    rest of the feed only ``receipt_id`` and ``loaded_at`` are read, to drop
+    in-range versions that a later version dated elsewhere replaced.
+    """
+    in_range = receipts.filter(
+        F.col("sale_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    )
+    ids = in_range.select("receipt_id").distinct()
+    latest = (
+        receipts.select("receipt_id", "loaded_at")
+        .join(ids, "receipt_id", "left_semi")
+        .groupBy("receipt_id")
+        .agg(F.max("loaded_at").alias("_latest"))
+    )
+    return (
+        latest_per_key(in_range, "receipt_id")
+        .join(latest, "receipt_id")
+        .filter(F.col("loaded_at") == F.col("_latest"))
+        .drop("_latest")
+    )
+
+
 def receipt_current_versions(receipts: DataFrame) -> DataFrame:
     """Current version of each receipt plus ``versions``, its number of
     distinct ``loaded_at`` values."""
