@@ -13,9 +13,10 @@ distinct row and whether it is a correction (its receipt already had a row
 with a smaller ``loaded_at``). If an older version arrives after a newer
 one, an adjustment row moves the correction mark to the right row.
 
-Both keep one small state per receipt id in Spark's state store (use the
-RocksDB provider for large feeds) and run as Arrow-batched pandas functions
-per receipt key; nothing is dropped for lateness.
+Both keep their state per hash bucket of receipt ids, so each call of
+their pandas functions works on many receipts at once with vectorised
+operations. The state lives in Spark's state store (use the RocksDB
+provider for large feeds), and nothing is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -36,37 +38,72 @@ from tillroll.sources.schemas import RECEIPTS
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_VALUE_COLUMNS = [c for c in RECEIPT_COLUMNS if c != "receipt_id"]
-
 CHANGES = T.StructType(
     [T.StructField("sign", T.IntegerType())] + list(RECEIPTS.fields)
 )
-_CHANGE_STATE = T.StructType([f for f in RECEIPTS.fields if f.name != "receipt_id"])
+_CHANGE_STATE = T.StructType(
+    [T.StructField(f.name, T.ArrayType(f.dataType)) for f in RECEIPTS.fields]
+)
+_LONGS = ("receipt_id", "store_id", "product_id", "customer_id")
+_INTS = ("units_sold",)
+
+# Receipts are grouped into this many state buckets by a hash of their id.
+# Size it so that a bucket holds some thousands of receipts at most.
+DEFAULT_BUCKETS = 1024
+
+
+def _plain(column: pd.Series, name: str) -> list:
+    """A pandas column as plain Python values with None for missing."""
+    if name in _LONGS or name in _INTS:
+        return [None if pd.isna(v) else int(v) for v in column]
+    if name == "loaded_at":
+        return [None if pd.isna(v) else pd.Timestamp(v).to_pydatetime() for v in column]
+    return [None if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in column]
 
 
 def _receipt_changes(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    newest = pdf.iloc[0] if len(pdf) == 1 else pdf.loc[pdf["loaded_at"].idxmax()]
+    batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    batch = batch[list(RECEIPT_COLUMNS)]
+    # The newest row of each receipt in this batch (copies are equal).
+    newest = batch.sort_values("loaded_at", kind="stable").drop_duplicates("receipt_id", keep="last")
     if state.exists:
-        old = state.get
-        old_loaded = old[_VALUE_COLUMNS.index("loaded_at")]
-        if pd.Timestamp(old_loaded) >= pd.Timestamp(newest["loaded_at"]):
-            return
-    rows = []
-    if state.exists:
-        rows.append({"sign": -1, "receipt_id": key[0], **dict(zip(_VALUE_COLUMNS, state.get))})
-    rows.append({"sign": 1, **{c: newest[c] for c in RECEIPT_COLUMNS}})
-    state.update(tuple(newest[c] for c in _VALUE_COLUMNS))
-    yield pd.DataFrame(rows, columns=["sign", *RECEIPT_COLUMNS])
-
-
-def receipt_changes(receipts: DataFrame) -> DataFrame:
-    """Change stream of the current receipt versions (see module doc)."""
-    return receipts.groupBy("receipt_id").applyInPandasWithState(
-        _receipt_changes, CHANGES, _CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
+        current = pd.DataFrame(dict(zip(RECEIPT_COLUMNS, state.get)))
+        current["loaded_at"] = pd.to_datetime(current["loaded_at"])
+    else:
+        current = newest.iloc[0:0].copy()
+    seen = newest.merge(
+        current[["receipt_id", "loaded_at"]].rename(columns={"loaded_at": "_current"}),
+        on="receipt_id",
+        how="left",
+    )
+    changed = seen.loc[seen["_current"].isna() | (seen["loaded_at"] > seen["_current"]), "receipt_id"]
+    if changed.empty:
+        return
+    retract = current[current["receipt_id"].isin(changed)].assign(sign=-1)
+    insert = newest[newest["receipt_id"].isin(changed)].assign(sign=1)
+    kept = current[~current["receipt_id"].isin(changed)]
+    updated = pd.concat([kept, insert.drop(columns="sign")], ignore_index=True)
+    state.update(tuple(_plain(updated[c], c) for c in RECEIPT_COLUMNS))
+    yield pd.concat([retract, insert], ignore_index=True)[["sign", *RECEIPT_COLUMNS]]
+
+
+def receipt_changes(receipts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Change stream of the current receipt versions (see module doc).
+
+    State is kept per hash bucket of ``receipt_id`` so that each call of the
+    Python function handles many receipts at once with vectorised pandas
+    operations; raise ``buckets`` with the size of the feed.
+    """
+    bucket = F.pmod(F.xxhash64("receipt_id"), F.lit(buckets)).alias("_bucket")
+    return (
+        receipts.select(bucket, *RECEIPT_COLUMNS)
+        .groupBy("_bucket")
+        .applyInPandasWithState(
+            _receipt_changes, CHANGES, _CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
+        )
     )
 
 
@@ -80,48 +117,82 @@ ARRIVALS = T.StructType(
         T.StructField("corrections", T.IntegerType()),
     ]
 )
-_ARRIVAL_STATE = T.StructType([T.StructField("seen", T.ArrayType(T.TimestampType()))])
+_ARRIVAL_STATE = T.StructType(
+    [
+        T.StructField("receipt_id", T.ArrayType(T.LongType())),
+        T.StructField("loaded_at", T.ArrayType(T.TimestampType())),
+    ]
+)
 _ARRIVAL_COLUMNS = [f.name for f in ARRIVALS.fields]
 
 
 def _arrival_flags(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    seen = {pd.Timestamp(t) for t in (state.get[0] if state.exists else [])}
-    first_before = min(seen) if seen else None
-    pdf["loaded_at"] = pdf["loaded_at"].map(pd.Timestamp)
-    per_load = pdf.groupby("loaded_at").agg(rows=("late", "size"), late=("late", "sum"))
-    everything = sorted(seen | set(per_load.index))
-    first_now = everything[0]
-    rows = []
-    for t, r in per_load.iterrows():
-        is_new = t not in seen
-        rows.append(
-            {
-                "receipt_id": key[0],
-                "loaded_at": t,
-                "rows": int(r["rows"]),
-                "late": int(r["late"]),
-                "distinct_rows": int(is_new),
-                "corrections": int(is_new and t > first_now),
-            }
+    parts = list(batches)
+    batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    loads = (
+        batch.groupby(["receipt_id", "loaded_at"], as_index=False)
+        .agg(rows=("late", "size"), late=("late", "sum"))
+    )
+    if state.exists:
+        seen = pd.DataFrame({"receipt_id": state.get[0], "loaded_at": pd.to_datetime(state.get[1])})
+    else:
+        seen = loads[["receipt_id", "loaded_at"]].iloc[0:0]
+    known = loads.merge(seen.assign(_seen=True), on=["receipt_id", "loaded_at"], how="left")
+    is_new = known["_seen"].isna()
+    everything = pd.concat([seen, known.loc[is_new, ["receipt_id", "loaded_at"]]], ignore_index=True)
+    first_now = everything.groupby("receipt_id")["loaded_at"].min().rename("_first_now")
+    known = known.join(first_now, on="receipt_id")
+    out = pd.DataFrame(
+        {
+            "receipt_id": known["receipt_id"],
+            "loaded_at": known["loaded_at"],
+            "rows": known["rows"].astype("int32"),
+            "late": known["late"].astype("int32"),
+            "distinct_rows": is_new.astype("int32"),
+            "corrections": (is_new & (known["loaded_at"] > known["_first_now"])).astype("int32"),
+        }
+    )
+    # A former first version that an older arrival displaced is a correction.
+    first_before = seen.groupby("receipt_id")["loaded_at"].min().rename("_first_before")
+    moved = pd.concat([first_before, first_now], axis=1, join="inner")
+    moved = moved[moved["_first_now"] < moved["_first_before"]]
+    if not moved.empty:
+        out = pd.concat(
+            [
+                out,
+                pd.DataFrame(
+                    {
+                        "receipt_id": moved.index,
+                        "loaded_at": moved["_first_before"].values,
+                        "rows": 0,
+                        "late": 0,
+                        "distinct_rows": 0,
+                        "corrections": 1,
+                    }
+                ),
+            ],
+            ignore_index=True,
         )
-    if first_before is not None and first_now < first_before:
-        # The former first version turns out to be a correction.
-        rows.append(
-            {"receipt_id": key[0], "loaded_at": first_before, "rows": 0, "late": 0,
-             "distinct_rows": 0, "corrections": 1}
+    state.update(
+        (
+            [int(v) for v in everything["receipt_id"]],
+            [pd.Timestamp(v).to_pydatetime() for v in everything["loaded_at"]],
         )
-    state.update((everything,))
-    yield pd.DataFrame(rows, columns=_ARRIVAL_COLUMNS)
+    )
+    yield out[_ARRIVAL_COLUMNS]
 
 
-def arrival_flags(receipts: DataFrame) -> DataFrame:
+def arrival_flags(receipts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per receipt and load instant: rows, late rows, new distinct rows and
-    corrections (see module doc). ``receipts`` needs a boolean ``late``."""
-    return receipts.select("receipt_id", "loaded_at", "late").groupBy(
-        "receipt_id"
-    ).applyInPandasWithState(
-        _arrival_flags, ARRIVALS, _ARRIVAL_STATE, "append", GroupStateTimeout.NoTimeout
+    corrections (see module doc). ``receipts`` needs a boolean ``late``.
+    State is kept per hash bucket of receipt ids."""
+    bucket = F.pmod(F.xxhash64("receipt_id"), F.lit(buckets)).alias("_bucket")
+    return (
+        receipts.select(bucket, "receipt_id", "loaded_at", "late")
+        .groupBy("_bucket")
+        .applyInPandasWithState(
+            _arrival_flags, ARRIVALS, _ARRIVAL_STATE, "append", GroupStateTimeout.NoTimeout
+        )
     )
