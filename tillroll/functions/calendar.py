@@ -83,3 +83,27 @@ def add_calendar_features(df, date_col: str = "sale_date"):
             "season": season(date_col),
         }
     )
+
+
+def utc_text(ts: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` of an instant in UTC, whatever the
+    session time zone."""
+    us = F.unix_micros(_c(ts))
+    day_us = F.lit(86_400_000_000)
+    day = F.floor(us / day_us)
+    rem = us - day * day_us
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_from_unix_date(day.cast("int")).cast("string"),
+        F.lit(" "),
+        two(F.floor(rem / F.lit(3_600_000_000))),
+        F.lit(":"),
+        two(F.floor(rem / F.lit(60_000_000)) % 60),
+        F.lit(":"),
+        two(F.floor(rem / F.lit(1_000_000)) % 60),
+        F.lit("."),
+        F.lpad((rem % F.lit(1_000_000)).cast("string"), 6, "0"),
+    )

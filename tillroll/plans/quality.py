@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.calendar import DAY_TYPES, SEASONS
+from tillroll.functions.calendar import DAY_TYPES, SEASONS, utc_text
 from tillroll.functions.text import clean_name, fold_segment
 from tillroll.operators.versions import CURRENT_RECEIPTS_SQL
 
 
 def _as_text(c, dtype: T.DataType):
     if isinstance(dtype, T.TimestampType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        return utc_text(c)
     return c.cast("string")
 
 
