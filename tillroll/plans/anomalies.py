@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import relative_change
 from tillroll.operators.versions import current_receipts
 from tillroll.sources.schemas import FINDINGS
-from tillroll.sources.writers import append_log, overwrite_partitions
+from tillroll.sources.writers import append_log, ensure_checkpoint_dir, overwrite_partitions
 
 WEEKS = 4
 MIN_DAYS = 3
@@ -405,7 +405,7 @@ def anomaly_backfill_job(
     end,
     findings_path: str,
     done_path: str,
-    chunk_days: int = 31,
+    chunk_days: int = 92,
     threshold: float = THRESHOLD,
     stop_after_chunks: int | None = None,
 ) -> DataFrame:
@@ -417,6 +417,10 @@ def anomaly_backfill_job(
     dates are appended to the completion table at ``done_path``. A restart
     skips completed dates. ``stop_after_chunks`` stops early, as a stop
     would. Returns the findings of the range read back.
+
+    The store-day totals the range needs are computed once and checkpointed
+    to the shared folder; every chunk then works on those totals, so the fact
+    is read once per run however many chunks there are.
     """
     spark = sales.sparkSession
     start_d, end_d = _as_date(start), _as_date(end)
@@ -438,10 +442,18 @@ def anomaly_backfill_job(
             chunks[-1].append(day)
         else:
             chunks.append([day])
+    if chunks:
+        ensure_checkpoint_dir(spark)
+        first = chunks[0][0] - dt.timedelta(days=7 * WEEKS)
+        days = (
+            store_day_totals(sales.filter(F.col("sale_date").between(_date(first), _date(end_d))))
+            .withColumnRenamed("revenue", "total_amount")
+            .checkpoint(eager=True)
+        )
     for i, chunk in enumerate(chunks):
         if stop_after_chunks is not None and i >= stop_after_chunks:
             break
-        found = anomaly_backfill(sales, stores, chunk[0], chunk[-1], threshold)
+        found = anomaly_backfill(days, stores, chunk[0], chunk[-1], threshold)
         overwrite_partitions(found, findings_path, ["check_date"])
         check_dates(spark, chunk[0], chunk[-1]).write.mode("append").parquet(done_path)
     try:
