@@ -383,13 +383,12 @@ def pareto_products(sales: DataFrame, products: DataFrame, share: float = 0.80)
         .filter(F.col("revenue") > 0)
         .select("product_id", "product_name", "revenue")
     )
-    total = listed.agg(F.sum("revenue").alias("_total"))
+    total = listed.agg(F.sum("revenue")).scalar()
     order = [F.col("revenue").desc(), F.col("product_id").asc()]
     cum = running_total(listed, order, "revenue", "cum_revenue")
     return (
-        cum.crossJoin(total)  # one-row aggregate
-        .withColumn("cum_share", ratio(F.col("cum_revenue"), F.col("_total")))
-        .filter(ratio(F.col("cum_revenue") - F.col("revenue"), F.col("_total")) < share)
+        cum.withColumn("cum_share", ratio(F.col("cum_revenue"), total))
+        .filter(ratio(F.col("cum_revenue") - F.col("revenue"), total) < share)
         .select(
             "product_id",
             "product_name",

@@ -49,13 +49,11 @@ GROUP BY 1, 2
 """
 
 
-def _score(df: DataFrame, order: list, name: str, n: DataFrame) -> DataFrame:
+def _score(df: DataFrame, order: list, name: str, n) -> DataFrame:
     pos = consecutive_index(df, order, "_pos")
-    return (
-        pos.crossJoin(n)  # one-row count
-        .withColumn(name, (F.lit(1) + F.floor(F.lit(5) * (F.col("_pos") - 1) / F.col("_n"))).cast("int"))
-        .drop("_pos", "_n")
-    )
+    return pos.withColumn(
+        name, (F.lit(1) + F.floor(F.lit(5) * (F.col("_pos") - 1) / n)).cast("int")
+    ).drop("_pos")
 
 
 def customer_rfm_scores(sales: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
@@ -66,9 +64,9 @@ def customer_rfm_scores(sales: DataFrame, customers: DataFrame, as_of=None) -> D
     the day after the latest sale date.
     """
     if as_of is None:
-        ref = sales.agg(F.date_add(F.max("sale_date"), 1).alias("_as_of"))
+        ref = sales.agg(F.date_add(F.max("sale_date"), 1)).scalar()
     else:
-        ref = sales.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("_as_of"))
+        ref = F.lit(as_of).cast("date")
     known = sales.filter(F.col("customer_id").isNotNull()).join(
         customers.select("customer_id"), "customer_id", "left_semi"
     )
@@ -77,13 +75,13 @@ def customer_rfm_scores(sales: DataFrame, customers: DataFrame, as_of=None) -> D
         F.count_distinct("sale_date").alias("frequency"),
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast(SUM).alias("monetary"),
     )
-    base = per_customer.crossJoin(ref).select(  # one-row reference date
+    base = per_customer.select(
         "customer_id",
-        F.datediff("_as_of", "_last").cast("int").alias("recency_days"),
+        F.datediff(ref, F.col("_last")).cast("int").alias("recency_days"),
         "frequency",
         "monetary",
     )
-    n = base.agg(F.count(F.lit(1)).alias("_n"))
+    n = base.agg(F.count(F.lit(1))).scalar()
     scored = _score(base, [F.col("recency_days").desc(), F.col("customer_id").asc()], "r_score", n)
     scored = _score(scored, [F.col("frequency").asc(), F.col("customer_id").asc()], "f_score", n)
     scored = _score(scored, [F.col("monetary").asc(), F.col("customer_id").asc()], "m_score", n)

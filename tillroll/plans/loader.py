@@ -164,16 +164,22 @@ def load_row_count(receipts, stores, products, customers) -> DataFrame:
         F.count(F.lit(1)).alias("_distinct_rows"),
         F.count_distinct("receipt_id").alias("_ids"),
     )
-    outcome = classify_receipts(current_receipts(receipts), stores, products, customers).agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
+    outcome = (
+        classify_receipts(current_receipts(receipts), stores, products, customers)
+        .agg(
+            F.struct(
+                F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
+                F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
+            )
+        )
+        .scalar()
     )
-    return shape.crossJoin(outcome).select(  # two one-row aggregates
+    return shape.select(
         "rows_read",
         (F.col("rows_read") - F.col("_distinct_rows")).alias("exact_repeats"),
         (F.col("_distinct_rows") - F.col("_ids")).alias("superseded"),
-        "accepted",
-        "quarantined",
+        outcome.getField("accepted").alias("accepted"),
+        outcome.getField("quarantined").alias("quarantined"),
     )
 
 

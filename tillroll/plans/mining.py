@@ -50,7 +50,7 @@ def frequent_product_pairs(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Product pairs bought together in at least ``min_baskets`` baskets, with
     support and both confidences."""
     sets = frequent_itemsets(sales, min_baskets)
-    n = baskets(sales).agg(F.count(F.lit(1)).alias("_b"))
+    n = baskets(sales).agg(F.count(F.lit(1))).scalar()
     singles = sets.filter(F.col("size") == 1).select(
         F.col("items")[0].alias("_item"), F.col("baskets").alias("_item_baskets")
     )
@@ -62,12 +62,11 @@ def frequent_product_pairs(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     return (
         pairs.join(a, F.col("product_a") == F.col("_a"))
         .join(b, F.col("product_b") == F.col("_b_item"))
-        .crossJoin(n)  # one-row basket count
         .select(
             "product_a",
             "product_b",
             "baskets",
-            ratio(F.col("baskets"), F.col("_b")).alias("support"),
+            ratio(F.col("baskets"), n).alias("support"),
             ratio(F.col("baskets"), F.col("_a_baskets")).alias("confidence_ab"),
             ratio(F.col("baskets"), F.col("_b_baskets")).alias("confidence_ba"),
         )

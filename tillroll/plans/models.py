@@ -32,7 +32,7 @@ def customer_features(sales: DataFrame, products: DataFrame) -> DataFrame:
     lines = sales.filter(F.col("customer_id").isNotNull()).join(
         products.select("product_id", "category"), "product_id", "left"
     )
-    as_of = sales.agg(F.date_add(F.max("sale_date"), 1).alias("_as_of"))
+    as_of = sales.agg(F.date_add(F.max("sale_date"), 1)).scalar()
     base = lines.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("revenue"),
@@ -57,9 +57,7 @@ def customer_features(sales: DataFrame, products: DataFrame) -> DataFrame:
         *[(F.col(f"`{c}`") / F.greatest(F.lit(1), sum(F.col(f"`{x}`") for x in share_cols))).alias(f"share_{i}")
           for i, c in enumerate(share_cols)],
     )
-    out = base.crossJoin(as_of).withColumn(  # one-row reference date
-        "recency_days", F.datediff("_as_of", "_last")
-    ).drop("_as_of", "_last")
+    out = base.withColumn("recency_days", F.datediff(as_of, F.col("_last"))).drop("_last")
     return out.join(mix, "customer_id", "left").na.fill(0.0)
 
 
@@ -72,7 +70,7 @@ def customer_clusters(sales: DataFrame, customers: DataFrame, k: int = 4) -> Dat
     known = sales.filter(F.col("customer_id").isNotNull()).join(
         customers.select("customer_id"), "customer_id", "left_semi"
     )
-    as_of = known.agg(F.date_add(F.max("sale_date"), 1).alias("_as_of"))
+    as_of = known.agg(F.date_add(F.max("sale_date"), 1)).scalar()
     rfm = (
         known.groupBy("customer_id")
         .agg(
@@ -80,8 +78,7 @@ def customer_clusters(sales: DataFrame, customers: DataFrame, k: int = 4) -> Dat
             F.count_distinct("sale_date").alias("frequency"),
             F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(28,2)").alias("monetary"),
         )
-        .crossJoin(as_of)  # one-row reference date
-        .withColumn("recency_days", F.datediff("_as_of", "_last"))
+        .withColumn("recency_days", F.datediff(as_of, F.col("_last")))
         .withColumn("_log_spend", F.log1p(F.greatest(F.lit(0.0), F.col("monetary").cast("double"))))
     )
     pipeline = Pipeline(

@@ -62,9 +62,5 @@ def heavy_hitter_products(sales: DataFrame, share: float = 0.001) -> DataFrame:
     which is within any error allowance.
     """
     per_product = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-    total = sales.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_product.crossJoin(total)  # one-row total
-        .filter(F.col("lines") > F.col("_n") * F.lit(share))
-        .select("product_id", "lines")
-    )
+    total = sales.agg(F.count(F.lit(1))).scalar()
+    return per_product.filter(F.col("lines") > total * F.lit(share)).select("product_id", "lines")

@@ -263,11 +263,10 @@ def read_anomaly_alerts(spark: SparkSession, day_path: str, findings_path: str,
     to dates from ``first_date`` to the latest sale date seen."""
     log = spark.read.parquet(findings_path)
     latest = log.filter("is_marker").groupBy("check_date").agg(F.max("batch_id").alias("batch_id"))
-    last_day = read_store_day_totals(spark, day_path).agg(F.max("sale_date").alias("_last"))
+    last_day = read_store_day_totals(spark, day_path).agg(F.max("sale_date")).scalar()
     return (
         log.filter(~F.col("is_marker"))
         .join(latest, ["check_date", "batch_id"])
-        .crossJoin(last_day)  # one-row bound
-        .filter(F.col("check_date").between(F.lit(first_date).cast("date"), F.col("_last")))
+        .filter(F.col("check_date").between(F.lit(first_date).cast("date"), last_day))
         .select(*schemas.FINDINGS.fieldNames())
     )
