@@ -1,21 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "outlets",
-    "goods",
-    "shoppers",
-    "receipts",
-    "draft_lines",
-    "unit_bands",
-    "uplift_rules",
-    "unit_multipliers",
-)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -49,13 +37,3 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
-
-
-def duck_for(folder):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -1,7 +1,32 @@
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
+import duckdb
+
+TABLES = (
+    "outlets",
+    "goods",
+    "shoppers",
+    "receipts",
+    "draft_lines",
+    "unit_bands",
+    "uplift_rules",
+    "unit_multipliers",
+)
+
+
+def duck_for(folder):
+    """DuckDB connection with the folder's tables as views under their names."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm(v):
     if isinstance(v, float):

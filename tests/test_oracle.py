@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import duck_for
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck_for
 from tillroll.jobs import anomalies as A
 from tillroll.jobs import breakdowns as BJ
 from tillroll.jobs import customers as CJ
