@@ -32,3 +32,26 @@ def test_report_scans_read_only_needed_columns(spark, sf001):
 def test_daily_check_pushes_its_date_range_to_the_scan(spark, sf001):
     plan = _plan(anomaly_jobs.anomaly_check(spark, sf001))
     assert "GreaterThanOrEqual(sale_date," in plan and "LessThanOrEqual(sale_date," in plan
+
+
+def test_copies_of_one_receipt_collapse_before_any_exchange(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tillroll.operators import versions
+    from tillroll.sources import schemas
+
+    # Made-up feed where one receipt was re-sent 3,000 times.
+    row = (7, dt.date(2024, 3, 1), 1, 1, 1, 1, Decimal("1.00"), dt.datetime(2024, 3, 2))
+    feed = spark.createDataFrame([row] * 3000 + [(8, *row[1:])], schemas.RECEIPTS).repartition(8)
+    dup = versions.duplicate_receipts(feed)
+    assert [(r.receipt_id, r.rows, r.exact_repeats) for r in dup.collect()] == [(7, 3000, 2999)]
+    for df in (dup, versions.receipt_current_versions(feed)):
+        plan = _plan(df)
+        starts = [i for i in range(len(plan)) if plan.startswith("Exchange hashpartitioning", i)]
+        assert starts
+        for i in starts:
+            below = plan[i + 1:]
+            segment = below[: below.find("Exchange")]
+            assert "HashAggregate" in segment or "WindowGroupLimit" in segment
+    assert versions.receipt_current_versions(feed).count() == 2

@@ -84,29 +84,29 @@ def current_receipts_dated(receipts: DataFrame, start, end) -> DataFrame:
 
 def receipt_current_versions(receipts: DataFrame) -> DataFrame:
     """Current version of each receipt plus ``versions``, its number of
-    distinct ``loaded_at`` values."""
-    by_id = Window.partitionBy("receipt_id")
-    ranked = Window.partitionBy("receipt_id").orderBy(F.col("loaded_at").desc())
-    return (
-        receipts.withColumn("versions", F.size(F.collect_set("loaded_at").over(by_id)).cast("bigint"))
-        .withColumn("_version_rank", F.row_number().over(ranked))
-        .filter(F.col("_version_rank") == 1)
-        .select(*RECEIPT_COLUMNS, "versions")
+    distinct ``loaded_at`` values.
+
+    The version count comes from distinct (receipt, load) pairs, which are
+    collapsed map-side, so a receipt re-sent a huge number of times never
+    lands whole in one task.
+    """
+    counts = (
+        receipts.select("receipt_id", "loaded_at")
+        .distinct()
+        .groupBy("receipt_id")
+        .agg(F.count(F.lit(1)).alias("versions"))
     )
+    return current_receipts(receipts).join(counts, "receipt_id").select(*RECEIPT_COLUMNS, "versions")
 
 
 def _distinct_rows_by_receipt(receipts: DataFrame) -> DataFrame:
     """Distinct whole rows with their multiplicity ``copies``.
 
-    The data is hash-partitioned by ``receipt_id`` once; the whole-row
-    grouping and any later per-receipt grouping both reuse that partitioning,
-    so the plan has a single exchange.
+    A grouped aggregate over all columns: copies collapse in each map task
+    before the exchange, so even a row repeated a huge number of times costs
+    one row per task downstream.
     """
-    return (
-        receipts.repartition("receipt_id")
-        .groupBy(*RECEIPT_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    return receipts.groupBy(*RECEIPT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_receipts(receipts: DataFrame) -> DataFrame:

@@ -471,16 +471,13 @@ def _version_validity(receipts: DataFrame) -> DataFrame:
     """Each distinct version of a receipt with the instant it was superseded.
 
     A version is current at time T when ``loaded_at <= T < superseded_at``.
-    Exact copies share ``loaded_at`` and collapse to one version.
+    Exact copies share ``loaded_at`` and collapse to one version first, in a
+    map-side aggregate, so the window sees a handful of rows per receipt.
     """
+    versions = receipts.dropDuplicates(["receipt_id", "loaded_at"])
     w = Window.partitionBy("receipt_id").orderBy(F.unix_micros("loaded_at"))
     later = w.rangeBetween(1, Window.unboundedFollowing)
-    return (
-        receipts.withColumn("_prev", F.lag("loaded_at").over(w))
-        .withColumn("superseded_at", F.min("loaded_at").over(later))
-        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("loaded_at")))
-        .drop("_prev")
-    )
+    return versions.withColumn("superseded_at", F.min("loaded_at").over(later))
 
 
 def late_rows_recheck(
