@@ -90,16 +90,28 @@ def _receipt_changes(
     yield pd.concat([retract, insert], ignore_index=True)[["sign", *RECEIPT_COLUMNS]]
 
 
+def _latest_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    parts = list(batches)
+    if not parts:
+        return
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    yield pdf.sort_values("loaded_at", kind="stable").drop_duplicates("receipt_id", keep="last")
+
+
 def receipt_changes(receipts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Change stream of the current receipt versions (see module doc).
 
-    State is kept per hash bucket of ``receipt_id`` so that each call of the
-    Python function handles many receipts at once with vectorised pandas
-    operations; raise ``buckets`` with the size of the feed.
+    Each input partition first keeps only its newest row per receipt (a
+    stateless map-side combine), so copies of a receipt re-sent many times
+    never reach the keyed exchange in bulk. State is kept per hash bucket of
+    ``receipt_id`` so that each call of the Python function handles many
+    receipts at once with vectorised pandas operations; raise ``buckets``
+    with the size of the feed.
     """
     bucket = F.pmod(F.xxhash64("receipt_id"), F.lit(buckets)).alias("_bucket")
+    combined = receipts.select(*RECEIPT_COLUMNS).mapInPandas(_latest_in_partition, RECEIPTS)
     return (
-        receipts.select(bucket, *RECEIPT_COLUMNS)
+        combined.select(bucket, *RECEIPT_COLUMNS)
         .groupBy("_bucket")
         .applyInPandasWithState(
             _receipt_changes, CHANGES, _CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
@@ -133,7 +145,7 @@ def _arrival_flags(
     batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
     loads = (
         batch.groupby(["receipt_id", "loaded_at"], as_index=False)
-        .agg(rows=("late", "size"), late=("late", "sum"))
+        .agg(rows=("rows", "sum"), late=("late", "sum"))
     )
     if state.exists:
         seen = pd.DataFrame({"receipt_id": state.get[0], "loaded_at": pd.to_datetime(state.get[1])})
@@ -184,13 +196,40 @@ def _arrival_flags(
     yield out[_ARRIVAL_COLUMNS]
 
 
+_LOAD_COUNTS = T.StructType(
+    [
+        T.StructField("receipt_id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("late", T.LongType()),
+    ]
+)
+
+
+def _loads_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    parts = list(batches)
+    if not parts:
+        return
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    pdf = pdf.assign(late=pdf["late"].astype("int64"))
+    yield pdf.groupby(["receipt_id", "loaded_at"], as_index=False).agg(
+        rows=("late", "size"), late=("late", "sum")
+    )
+
+
 def arrival_flags(receipts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per receipt and load instant: rows, late rows, new distinct rows and
     corrections (see module doc). ``receipts`` needs a boolean ``late``.
-    State is kept per hash bucket of receipt ids."""
+
+    Each input partition first counts its rows per (receipt, load instant),
+    a stateless map-side combine, so copies never reach the keyed exchange
+    in bulk; state is kept per hash bucket of receipt ids."""
     bucket = F.pmod(F.xxhash64("receipt_id"), F.lit(buckets)).alias("_bucket")
+    counted = receipts.select("receipt_id", "loaded_at", "late").mapInPandas(
+        _loads_in_partition, _LOAD_COUNTS
+    )
     return (
-        receipts.select(bucket, "receipt_id", "loaded_at", "late")
+        counted.select(bucket, "receipt_id", "loaded_at", "rows", "late")
         .groupBy("_bucket")
         .applyInPandasWithState(
             _arrival_flags, ARRIVALS, _ARRIVAL_STATE, "append", GroupStateTimeout.NoTimeout
