@@ -162,7 +162,6 @@ def load_row_count(receipts, stores, products, customers) -> DataFrame:
     shape = distinct_rows.agg(
         F.sum("copies").cast("bigint").alias("rows_read"),
         F.count(F.lit(1)).alias("_distinct_rows"),
-        F.count_distinct("receipt_id").alias("_ids"),
     )
     outcome = (
         classify_receipts(current_receipts(receipts), stores, products, customers)
@@ -177,7 +176,12 @@ def load_row_count(receipts, stores, products, customers) -> DataFrame:
     return shape.select(
         "rows_read",
         (F.col("rows_read") - F.col("_distinct_rows")).alias("exact_repeats"),
-        (F.col("_distinct_rows") - F.col("_ids")).alias("superseded"),
+        # Every receipt id has exactly one current version, accepted or not.
+        (
+            F.col("_distinct_rows")
+            - outcome.getField("accepted")
+            - outcome.getField("quarantined")
+        ).alias("superseded"),
         outcome.getField("accepted").alias("accepted"),
         outcome.getField("quarantined").alias("quarantined"),
     )
