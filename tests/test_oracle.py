@@ -31,6 +31,7 @@ CASES = {
     "anomaly_streaks": (A, A),
     "daily_anomaly_job": (A, A),
     "late_rows_recheck": (A, A),
+    "anomaly_check_on_fact": (A, A),
     "revenue_by_day_type": (BJ, breakdowns),
     "revenue_by_season": (BJ, breakdowns),
     "festival_lift_by_category": (BJ, breakdowns),

@@ -55,3 +55,8 @@ def test_copies_of_one_receipt_collapse_before_any_exchange(spark):
             segment = below[: below.find("Exchange")]
             assert "HashAggregate" in segment or "WindowGroupLimit" in segment
     assert versions.receipt_current_versions(feed).count() == 2
+
+
+def test_check_on_the_loaded_fact_prunes_months(spark, sf001):
+    plan = _plan(anomaly_jobs.anomaly_check_on_fact(spark, sf001))
+    assert "PartitionFilters: [isnotnull(sale_month" in plan and "(sale_month#" in plan

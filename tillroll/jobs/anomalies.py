@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.versions import current_receipts, current_receipts_dated
-from tillroll.plans import anomalies
+from tillroll.functions.calendar import month_start
+from tillroll.plans import anomalies, loader
 from tillroll.plans.anomalies_sql import (
     findings_sql,
     late_rows_recheck_sql,
@@ -140,3 +141,27 @@ def late_rows_recheck(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LATE_ROWS_RECHECK_SQL = late_rows_recheck_sql(_S)
+
+
+def anomaly_check_on_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily check as it runs in production: on the loaded sales fact.
+
+    The feed is loaded (versions resolved, invalid receipts quarantined) into
+    a fresh fact partitioned by sale month; the check then reads only the
+    month directories its dates fall in, and within them the Parquet scan
+    gets the date range. Findings differ from the check on the raw feed
+    where quarantined receipts carried revenue.
+    """
+    t = Tables(spark, folder)
+    run = new_run_dir(spark, "anomaly_check_on_fact")
+    loader.ingest_receipts(t.receipts, t.outlets, t.goods, t.shoppers, f"{run}/sales", f"{run}/quarantine")
+    first = CHECK_DAY - dt.timedelta(days=7 * anomalies.WEEKS)
+    fact = spark.read.parquet(f"{run}/sales").filter(
+        F.col("sale_month").between(month_start(F.lit(first)), month_start(F.lit(CHECK_DAY)))
+    )
+    return anomalies.anomaly_check(fact, t.outlets, AS_OF)
+
+
+ANOMALY_CHECK_ON_FACT_SQL = findings_sql(
+    _D, _D, sources=loader.VALIDATION_SQL, sales="(SELECT * FROM classified WHERE reason IS NULL)"
+)

@@ -10,13 +10,14 @@ from __future__ import annotations
 from tillroll.operators.versions import CURRENT_RECEIPTS_SQL
 
 
-def _daily_and_stats(start: str, end: str, weeks: int = 4) -> str:
+def _daily_and_stats(start: str, end: str, weeks: int = 4, sources: str = CURRENT_RECEIPTS_SQL,
+                     sales: str = "current_receipts") -> str:
     offsets = ", ".join(f"g.d - INTERVAL {7 * k} DAY" for k in range(1, weeks + 1))
     return f"""
-WITH {CURRENT_RECEIPTS_SQL},
+WITH {sources},
 daily AS (
     SELECT store_id, sale_date, SUM(total_amount) AS revenue
-    FROM current_receipts GROUP BY store_id, sale_date),
+    FROM {sales} GROUP BY store_id, sale_date),
 grid AS (
     SELECT o.store_id, o.store_name, CAST(s.d AS DATE) AS d
     FROM outlets o,
@@ -40,8 +41,11 @@ stats AS (
 
 
 def findings_sql(start: str, end: str, threshold: float = 0.30, weeks: int = 4,
-                 min_days: int = 3) -> str:
-    return _daily_and_stats(start, end, weeks) + f"""
+                 min_days: int = 3, sources: str = CURRENT_RECEIPTS_SQL,
+                 sales: str = "current_receipts") -> str:
+    """Findings of every check date; ``sources`` are CTEs defining the sale
+    rows named by ``sales`` (by default the current receipts)."""
+    return _daily_and_stats(start, end, weeks, sources, sales) + f"""
 SELECT check_date, 1 AS method, store_id, store_name, revenue, avg_rev AS baseline,
        (revenue - avg_rev) / avg_rev AS pct_change
 FROM stats
