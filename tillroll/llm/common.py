@@ -12,16 +12,17 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import tillroll
 from tillroll.sources.writers import ensure_checkpoint_dir, new_run_dir
 
 #: Unicode white space, as the tokenizers' split patterns understand ``\s``.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches of text that byte-level and word-level tokenizers encode on their own.
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Chunks a worker remembers; a fuller memory is emptied and refilled.
-_REMEMBERED = 700_000
+_REMEMBERED = 1_600_000
 
 _shipped: set[str] = set()
 
@@ -52,6 +53,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
+    """Marks a stored table for broadcast if it has few rows; else Spark joins as it sees fit."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path in it that a folder's URI or path names."""
     return fs.FileSystem.from_uri(uri)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import packing, token_files
+from tillroll.llm import lattice_scoring, packing, piece_encoding, quality_rules, token_files, warc
 from tillroll.sources.writers import new_run_dir
 
 
@@ -39,3 +39,42 @@ def documents_in_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, files, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def pages_in_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written to archives, equal payloads once, and read back."""
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures and the verdict on every document."""
+    return quality_rules.apply_quality_rules(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "n_words_left",
+    )
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded in subword pieces and decoded again."""
+    texts = piece_encoding.encode_and_decode(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
+    return texts.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_corrected",
+    )
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document, learned from four fifths of them."""
+    return lattice_scoring.score_documents(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
