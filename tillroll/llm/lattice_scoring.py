@@ -19,6 +19,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,99 +28,124 @@ from tillroll.llm.common import ship_package, stored, texts_of
 
 MARK = "▁"
 STOP = -1
+SECTION = 64
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Lattice:
-    """Log probabilities of first pieces, further pieces and the stop of a word.
+    """Log probabilities of a vocabulary's pieces, and sums over segmentations.
 
-    A piece's key is its number in the vocabulary. ``first`` holds the pieces
-    with a word mark, of which the bare mark stands for no letter at all.
+    ``first`` and ``further`` number the pieces that begin and continue a word;
+    the empty first piece begins a word without a letter, ``STOP`` ends it.
+    Words are worked on together, by length. Long words are cut every
+    ``SECTION`` bytes, which no piece reaches over.
     """
 
-    def __init__(self, first: dict[bytes, int], further: dict[bytes, int], weights: dict[int, float]):
-        self._first, self._further = first, further
-        own, rest = (math.log(sum(weights[x] for x in keys)) for keys in (first.values(), [*further.values(), STOP]))
-        starts = set(first.values())
-        self._log = {x: math.log(w) - (own if x in starts else rest) for x, w in weights.items()}
+    def __init__(self, first: dict[bytes, int], further: dict[bytes, int], weights: np.ndarray):
+        starts = np.zeros(len(weights), bool)
+        starts[list(first.values())] = True
+        self.log = np.log(weights) - np.where(starts, np.log(weights[starts].sum()), np.log(weights[~starts].sum()))
+        self._empty = first[b""]
         self._longest = max(map(len, [*first, *further]))
-
-    def arcs(self, word: bytes) -> Iterator[tuple[int, int, int]]:
-        """``(start, end, piece)``; starts ascend. Place -1 is before the first piece."""
-        n = len(word)
-        for end in range(min(n, self._longest) + 1):
-            if (piece := self._first.get(word[:end])) is not None:
-                yield -1, end, piece
-        for start in range(n):
-            for end in range(start + 1, min(n, start + self._longest) + 1):
-                if (piece := self._further.get(word[start:end])) is not None:
-                    yield start, end, piece
-
-    def _sums(self, word: bytes, arcs: list[tuple[int, int, int]]) -> list[float]:
-        coming: list[list[float]] = [[] for _ in range(len(word) + 1)]
-        at, sums = -1, [-math.inf] * (len(word) + 1)
-        log = self._log
-        for start, end, piece in arcs:
-            if start > at:
-                for place in range(max(at, -1) + 1, start + 1):
-                    sums[place] = _log_sum(coming[place])
-                at = start
-            coming[end].append((sums[start] if start >= 0 else 0.0) + log[piece])
-        for place in range(at + 1, len(word) + 1):
-            sums[place] = _log_sum(coming[place])
+        keys = [(piece, number, seed) for seed, of in ((1, first), (0, further)) for piece, number in of.items() if piece]
+        self._index = pd.Index(np.array([_key(piece, seed) for piece, _, seed in keys], np.uint64))
+        self._numbers = np.array([number for _, number, _ in keys] + [-1])
+
+    def _arcs(self, letters: np.ndarray, begins: bool) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """``start, end, words, pieces`` for sections of one length, a column each; starts ascend.
+
+        Start -1 is before the first piece.
+        """
+        n, words = letters.shape
+        if begins:
+            yield -1, 0, np.arange(words), np.full(words, self._empty)
+        for start in range(-1 if begins else 0, n):
+            key = np.full(words, 1 if start < 0 else 0, np.uint64)
+            for end in range(max(start, 0) + 1, min(n, max(start, 0) + self._longest) + 1):
+                key = key * _FACTOR + letters[end - 1] + np.uint64(2)
+                found = self._numbers[self._index.get_indexer(key)]
+                hit = np.flatnonzero(found >= 0)
+                if len(hit):
+                    yield start, end, hit, found[hit]
+
+    def _sections(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, bool, np.ndarray]]:
+        """Numbers of words, whether they begin here, and their letters, a column each."""
+        groups: dict[tuple[int, bool], list[tuple[int, bytes]]] = defaultdict(list)
+        for number, word in enumerate(words):
+            for at in range(0, len(word), SECTION):
+                part = word[at : at + SECTION]
+                groups[len(part), at == 0].append((number, part))
+        for (n, begins), parts in groups.items():
+            letters = np.frombuffer(b"".join(x for _, x in parts), "u1").reshape(-1, n).T.astype(np.uint64)
+            yield np.array([x for x, _ in parts]), begins, letters
+
+    def _forward(self, arcs: list, shape: tuple[int, int], begins: bool) -> np.ndarray:
+        sums = np.full((shape[0] + 1, shape[1]), -np.inf)
+        if not begins:
+            sums[0] = 0
+        for start, end, words, pieces in arcs:
+            coming = self.log[pieces] + (sums[start, words] if start >= 0 else 0)
+            sums[end, words] = np.logaddexp(sums[end, words], coming)
         return sums
 
-    def log_probability(self, word: bytes) -> float:
-        """Natural logarithm of the word's probability over all segmentations."""
-        return self._sums(word, list(self.arcs(word)))[-1] + self._log[STOP]
-
-    def expected_counts(self, word: bytes, into: dict[int, float]) -> None:
-        """Adds how often each piece is expected in the word's segmentations."""
-        arcs, log = list(self.arcs(word)), self._log
-        sums = self._sums(word, arcs)
-        leaving = [-math.inf] * len(word) + [0.0]
-        going: list[list[float]] = [[] for _ in range(len(word))]
-        at = len(word)
-        for start, end, piece in reversed(arcs):
-            if start < at:
-                for place in range(at - 1, max(start, 0) - 1, -1):
-                    if place > start and going[place]:
-                        leaving[place] = _log_sum(going[place])
-                at = start + 1
-            if start >= 0:
-                going[start].append(log[piece] + leaving[end])
-            into[piece] += math.exp((sums[start] if start >= 0 else 0.0) + log[piece] + leaving[end] - sums[-1])
-        into[STOP] += 1
-
-
-def _log_sum(x: list[float]) -> float:
-    if len(x) < 2:
-        return x[0] if x else -math.inf
-    most = max(x)
-    return most + math.log(sum([math.exp(y - most) for y in x])) if most > -math.inf else most
-
-
-def vocabulary(model_file: str) -> tuple[dict[bytes, int], dict[bytes, int], dict[int, float]]:
-    """First and further pieces of a sentencepiece model, and first weights from its scores."""
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        """Natural logarithms of the words' probabilities over all segmentations."""
+        out = np.full(len(words), self.log[STOP])
+        for numbers, begins, letters in self._sections(words):
+            np.add.at(out, numbers, self._forward(self._arcs(letters, begins), letters.shape, begins)[-1])
+        return out
+
+    def expected_counts(self, words: list[bytes]) -> np.ndarray:
+        """How often each piece is expected in all segmentations of the words."""
+        counts = np.zeros(len(self.log))
+        counts[STOP] = len(words)
+        for _, begins, letters in self._sections(words):
+            arcs = list(self._arcs(letters, begins))
+            sums = self._forward(arcs, letters.shape, begins)
+            leaving = np.full(sums.shape, -np.inf)
+            leaving[-1] = 0
+            for start, end, at, pieces in reversed(arcs):
+                going = self.log[pieces] + leaving[end, at]
+                before = sums[start, at] if start >= 0 else 0
+                counts += np.bincount(pieces, np.exp(before + going - sums[-1, at]), len(counts))
+                if start >= 0:
+                    leaving[start, at] = np.logaddexp(leaving[start, at], going)
+        return counts
+
+
+def _key(piece: bytes, seed: int) -> int:
+    key = seed
+    for letter in piece:
+        key = (key * int(_FACTOR) + letter + 2) % 2**64
+    return key
+
+
+def vocabulary(model_file: str) -> tuple[dict[bytes, int], dict[bytes, int], np.ndarray]:
+    """First and further pieces of a sentencepiece model, and weights from its scores.
+
+    Its scores are orders of merit, so a piece weighs as one over its place.
+    Single bytes that the vocabulary lacks are added with little weight.
+    """
     from sentencepiece import sentencepiece_model_pb2
 
     with open(model_file, "rb") as file:
         pieces = sentencepiece_model_pb2.ModelProto.FromString(file.read()).pieces
-    first, further, weights = {}, {}, {STOP: 0.3}
-    for number, piece in enumerate(pieces):
+    first, further, weights = {b"": 0}, {}, [1e-3]
+    for piece in pieces:
         if piece.type == 6:  # a single byte
-            further[bytes([int(piece.piece[3:5], 16)])] = number
+            of, key = further, bytes([int(piece.piece[3:5], 16)])
         elif piece.type == 1 and MARK not in piece.piece[1:]:
-            (first if piece.piece[0] == MARK else further)[piece.piece.removeprefix(MARK).encode()] = number
+            of, key = first if piece.piece[0] == MARK else further, piece.piece.removeprefix(MARK).encode()
         else:
             continue
-        weights[number] = 1 / (1000 - piece.score)
+        if key not in of:
+            of[key] = len(weights)
+            weights.append(1 / (1000 - piece.score))
     for letter in (bytes([x]) for x in range(256)):
-        further.setdefault(letter, len(pieces) + letter[0])
-        weights.setdefault(further[letter], 1e-5)
-    first.setdefault(b"", len(pieces) + 256)
-    weights.setdefault(first[b""], 1e-3)
-    used = {*first.values(), *further.values(), STOP}
-    return first, further, {k: w for k, w in weights.items() if k in used}
+        if letter not in further:
+            further[letter] = len(weights)
+            weights.append(1e-5)
+    return first, further, np.array([*weights, 0.3])  # the last one is STOP
 
 
 def fit_lattice(words: DataFrame, model_file: str, rounds: int = 2) -> Lattice:
@@ -132,17 +158,14 @@ def fit_lattice(words: DataFrame, model_file: str, rounds: int = 2) -> Lattice:
         lattice = Lattice(first, further, weights)
 
         def expected(batches: Iterator[pa.RecordBatch], lattice: Lattice = lattice) -> Iterator[pa.RecordBatch]:
-            counts: dict[int, float] = defaultdict(float)
-            for batch in batches:
-                for word in batch["word"].to_pylist():
-                    lattice.expected_counts(word, counts)
-            yield pa.RecordBatch.from_pydict(
-                {"piece": pa.array(list(counts), pa.int64()), "n": pa.array(list(counts.values()), pa.float64())}
-            )
-
-        counts = words.select("word").mapInArrow(expected, "piece bigint, n double").groupBy("piece").agg(F.sum("n").alias("n"))
-        found = {row.piece: row.n for row in counts.collect()}
-        weights = {piece: found.get(piece, 0.0) + 0.01 for piece in weights}
+            counts = sum(lattice.expected_counts(batch["word"].to_pylist()) for batch in batches)
+            if np.ndim(counts):
+                yield pa.RecordBatch.from_pydict({"piece": np.arange(len(counts)), "n": counts})
+
+        found = words.select("word").mapInArrow(expected, "piece bigint, n double").groupBy("piece").agg(F.sum("n").alias("n"))
+        weights = np.full(len(weights), 0.01)
+        for row in found.collect():
+            weights[row.piece] += row.n
     return Lattice(first, further, weights)
 
 
@@ -202,16 +225,15 @@ def score_documents(docs: DataFrame, model_file: str, block_bytes: int = 16 << 2
     spare = math.log(discount * totals.types / tokens) if totals.types else 0.0
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, score = None, 0.0
         for batch in batches:
-            scores = []
-            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist(), strict=True):
-                if word != last:
-                    spelled = spare + lattice.log_probability(word)
-                    score = (_log_sum([math.log((n - discount) / tokens), spelled]) if n else spelled) / math.log(10)
-                    last = word
-                scores.append(score)
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["word"], batch["n"], pa.array(scores, pa.float64())], ["block", "word", "n", "score"])
+            n = batch["n"].to_numpy()
+            each = batch["word"].dictionary_encode()  # a word's rows come together, one for each block
+            scores = spare + lattice.log_probabilities(each.dictionary.to_pylist())[each.indices.to_numpy()]
+            known = n > 0
+            scores[known] = np.logaddexp(scores[known], np.log((n[known] - discount) / tokens))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(scores / math.log(10))], ["block", "word", "n", "score"]
+            )
 
     smoothing = math.log10(tokens + 0.5 * (types + 1))
     end_score = math.log10((ends - discount) / tokens) if ends else 0.0
