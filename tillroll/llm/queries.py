@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import lattice_scoring, packing, piece_encoding, quality_rules, token_files, warc
+from tillroll.llm import lattice_scoring, ngram_join, packing, paragraph_dedup, piece_encoding, quality_rules, token_files, warc
 from tillroll.sources.writers import new_run_dir
 
 
@@ -78,3 +78,13 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """The probability of every document, learned from four fifths of them."""
     return lattice_scoring.score_documents(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by their three-word runs, of which nine tenths must agree."""
+    return ngram_join.group_by_ngrams(_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def paragraphs_to_remove(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs that recur across the documents, and the one of each group that stays."""
+    return paragraph_dedup.repeated_paragraphs(_table(spark, folder, "documents"))
