@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import lattice_scoring, ngram_join, packing, paragraph_dedup, piece_encoding, quality_rules, token_files, warc
+from tillroll.llm import (
+    lattice_scoring,
+    ngram_join,
+    packing,
+    paragraph_dedup,
+    piece_encoding,
+    quality_rules,
+    repeated_text,
+    token_files,
+    vector_neighbours,
+    warc,
+)
 from tillroll.sources.writers import new_run_dir
 
 
@@ -88,3 +99,21 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def paragraphs_to_remove(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs that recur across the documents, and the one of each group that stays."""
     return paragraph_dedup.repeated_paragraphs(_table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings grouped by links of cosine 0.95 or more."""
+    return vector_neighbours.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without strings of 400 bytes that occur elsewhere."""
+    found = repeated_text.remove_repeats(_table(spark, folder, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
