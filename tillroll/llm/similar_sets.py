@@ -4,7 +4,8 @@ Sets are known by a 64-bit hash of their members, so equal sets are one.
 Candidates share a key. Rather than all pairs of a key's sets, only those with
 its lowest and highest set are compared at first; most sets that belong together
 are connected by that. Then the key's sets that are still in different
-components are compared with each other, so no similar pair stays apart.
+components are compared with each other, so no similar pair stays apart. Where a
+key has many sets, that is done in blocks, by products of 0/1 matrices.
 """
 
 from __future__ import annotations
@@ -12,12 +13,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.common import broadcast_if_small, stored
 
+#: A key with more sets than this is compared in blocks.
+_CROWDED = 100
+_BLOCK = 1500
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -57,13 +62,42 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").where(100 * both >= percent * union).select("a", "b")
 
 
-def link_similar(index: DataFrame, members_of: Callable[[DataFrame], DataFrame], percent: int, may_link=None) -> DataFrame:
+def _linked(table: pa.Table, percent: int) -> pa.Table:
+    """Connects the similar sets in a block of a key's sets, or between two blocks."""
+    ids, n, component, own = (table[c].to_numpy() for c in ("id", "n", "component", "own"))
+    sets = table["members"].combine_chunks()
+    of = np.array(sets.value_parent_indices())
+    _, number, often = np.unique(np.array(sets.flatten()), return_inverse=True, return_counts=True)
+    shared = often[number] > 1
+    of, number = of[shared], (np.cumsum(often > 1) - 1)[number[shared]]
+    both = np.zeros((len(ids), len(ids)), np.float32)
+    for start in range(0, int(number.max(initial=-1)) + 1, 4096):
+        here = (number >= start) & (number < start + 4096)
+        holds = np.zeros((len(ids), 4096), np.float32)
+        holds[of[here], number[here] - start] = 1
+        both += holds @ holds.T
+    link = (100 * both >= percent * (n[:, None] + n - both)) & (component[:, None] != component)
+    if table["low"][0].as_py() != table["high"][0].as_py():
+        link &= own[:, None] != own
+    roots, before = ids.copy(), None
+    while before is None or (roots != before).any():
+        before = roots
+        roots = np.minimum(roots, np.where(link, roots, np.iinfo(np.int64).max).min(axis=1))
+    return pa.table({"a": ids, "b": roots}).filter(pa.array(ids != roots))
+
+
+def link_similar(
+    index: DataFrame,
+    members_of: Callable[[DataFrame], DataFrame],
+    percent: int,
+    may_link: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links ``a, b`` between the sets of ``key, id, n`` that are similar enough.
 
     Similar sets have a key in common; ``n`` is a set's size. ``members_of``
     gives ``id, members`` for a table of ids. ``may_link`` thins out pairs
     before that, and must keep all similar ones. The links connect what is
-    similar, but need not hold every similar pair.
+    similar: they lie within its components, but aren't all pairs.
     """
     index = stored(shared_keys(index), "shared-key-rows")
 
@@ -85,17 +119,27 @@ def link_similar(index: DataFrame, members_of: Callable[[DataFrame], DataFrame],
     _, links = check(first, "first")
     groups = components(links)
     placed = index.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = stored(placed.join(apart.select("key"), "key", "left_semi"), "keys-with-several-components")
-    x, y = (placed.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "n", "component"))) for k in "ab")
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("of")).where("low != high")
+    apart = stored(apart.select("key", F.ceil(F.col("of") / _BLOCK).alias("blocks"), (F.col("of") > _CROWDED).alias("crowded")), "mixed-keys")
+    placed = stored(placed.join(broadcast_if_small(apart), "key"), "sets-to-compare")
+    few, many = placed.where("NOT crowded"), placed.where("crowded")
+    x, y = (few.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "n", "component"))) for k in "ab")
     rest = (
         x.join(y, "key")
         .where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & _alike_in_size("n_a", "n_b", percent))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         .distinct()
     )
+    blocks = (
+        many.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "n", "component")
+        .join(members_of(stored(many.select("id").distinct(), "crowded-ids")), "id")
+    )
+    crowds = blocks.groupBy("key", "low", "high").applyInArrow(lambda x: _linked(x, percent), "a bigint, b bigint")
+    crowds = stored(crowds.distinct(), "crowded-links")
     _, more = check(rest, "further")
-    return links.union(more)
+    return links.union(more).union(crowds)
 
 
 def components(links: DataFrame) -> DataFrame:
