@@ -120,8 +120,8 @@ def test_daily_job_appends_every_run(spark, tmp_path):
     log = str(tmp_path / "log")
     as_of = CHECK_DAY + dt.timedelta(days=1)
     run_at = dt.datetime(2024, 6, 15, 6, 0, 0)
-    anomalies.daily_anomaly_job(sales, stores, as_of, run_at, log, show=False)
-    anomalies.daily_anomaly_job(sales, stores, as_of, run_at, log, show=False)
+    anomalies.daily_anomaly_job(sales, stores, log, as_of, run_at, show=False)
+    anomalies.daily_anomaly_job(sales, stores, log, as_of, run_at, show=False)
     assert spark.read.parquet(log).count() == 2 * spark.read.parquet(log).select("line_no").distinct().count()
 
 
@@ -129,7 +129,8 @@ def test_backfill_job_resumes_without_redoing(spark, tmp_path):
     sales, stores = drop_sales(spark)
     start, end = CHECK_DAY - dt.timedelta(days=20), CHECK_DAY + dt.timedelta(days=10)
     args = (sales, stores, start, end, str(tmp_path / "f"), str(tmp_path / "done"))
-    anomalies.anomaly_backfill_job(*args, chunk_days=7, stop_after_chunks=2)
+    # A run that stopped after two chunks leaves what a run over their dates leaves.
+    anomalies.anomaly_backfill_job(*args[:3], start + dt.timedelta(days=13), *args[4:], chunk_days=7)
     resumed = anomalies.anomaly_backfill_job(*args, chunk_days=7)
     done = spark.read.parquet(str(tmp_path / "done"))
     assert done.count() == done.distinct().count() == (end - start).days + 1

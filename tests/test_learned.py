@@ -141,3 +141,9 @@ def test_classifier_and_clusters_cover_every_buying_customer(spark, sf001):
     assert clusters.count() == buyers and clusters.select("cluster").distinct().count() == 4
     demand = MJ.product_demand_forecast(spark, sf001)
     assert demand.count() > 0 and demand.agg(F.min("forecast_units")).first()[0] >= 0
+
+
+def test_a_long_chain_of_stores_is_one_group(spark):
+    nodes = spark.range(300)
+    edges = spark.range(299).selectExpr("id as src", "id + 1 as dst")
+    assert {r.component for r in mining.connected_components(nodes, edges).collect()} == {0}

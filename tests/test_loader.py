@@ -167,3 +167,44 @@ def test_dated_resolution_drops_versions_moved_out_of_range(spark):
     assert got == [2]
     plan = versions.current_receipts_dated(feed, d, d)._jdf.queryExecution().optimizedPlan().toString()
     assert "sale_date" in plan
+
+
+def test_loads_are_merged_by_receipt(spark, tmp_path):
+    stores, goods, shoppers = _dims(spark)
+    day, later = dt.date(2024, 3, 1), T0 + dt.timedelta(days=2)
+    paths = (str(tmp_path / "sales"), str(tmp_path / "quarantine"))
+
+    def load(rows):
+        loader.ingest_receipts(_receipts(spark, rows), stores, goods, shoppers, *paths)
+        fact = spark.read.schema(schemas.RECEIPTS).parquet(paths[0]).collect()
+        held = spark.read.parquet(paths[1]).collect()
+        return sorted((r.receipt_id, r.units_sold) for r in fact), sorted(r.receipt_id for r in held)
+
+    first = [(1, day, 1, 1, 1, 1, D("10.00"), T0), (2, day, 1, 1, 1, 1, D("10.00"), T0), (3, day, 1, 1, 1, 0, D("1.00"), T0)]
+    assert load(first) == ([(1, 1), (2, 1)], [3])
+    second = [(4, day, 1, 1, 1, 4, D("40.00"), later), (2, day, 1, 1, 1, 0, D("0.00"), later), (3, day, 1, 1, 1, 3, D("3.00"), later)]
+    merged = ([(1, 1), (3, 3), (4, 4)], [2])
+    assert load(second) == merged
+    assert load(second) == merged
+    assert load(first) == merged  # an old delivery sent again brings nothing back
+
+
+def test_first_load_without_a_valid_row(spark, tmp_path):
+    paths = (str(tmp_path / "sales"), str(tmp_path / "quarantine"))
+    day = dt.date(2024, 3, 1)
+    for units in (0, 2):
+        rows = [(units, day, 1, 1, 1, units, D("10.00"), T0)]
+        loader.ingest_receipts(_receipts(spark, rows), *_dims(spark), *paths)
+    assert [r.receipt_id for r in spark.read.parquet(paths[0]).collect()] == [2]
+
+
+def test_text_export_keeps_the_order_of_many_partitions(spark, tmp_path):
+    lines = spark.range(500).selectExpr("id", "cast(id as string) as line").repartition(16)
+    writers.export_text(lines, str(tmp_path / "log"), ["id"])
+    assert [r.value for r in spark.read.text(str(tmp_path / "log")).collect()] == [str(x) for x in range(500)]
+
+
+def test_partitioned_writes_gather_the_rows_of_a_month(spark, tmp_path):
+    sales = spark.range(3000).repartition(16).selectExpr("id", "date_add(date'2024-01-01', cast(id % 360 as int)) as sale_date")
+    assert writers.append_sales(sales, str(tmp_path / "sales")) == 3000
+    assert len(list((tmp_path / "sales").rglob("*.parquet"))) <= 24  # not 16 tasks times 12 months

@@ -122,11 +122,11 @@ FROM k GROUP BY store_id, method, island
 ANOMALY_REPORT_SQL = report_sql(ANOMALY_BACKFILL_SQL, _S, _E, RUN_AT.isoformat(sep=" "))
 
 
-def daily_anomaly_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs the daily check into a fresh log; returns the run's lines."""
-    sales, stores = _inputs_for_day(spark, folder, CHECK_DAY)
+def daily_anomaly_job(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Runs the check of the day before ``as_of`` into a fresh log, prints and returns its lines."""
+    sales, stores = _inputs_for_day(spark, folder, as_of - dt.timedelta(days=1))
     log = new_run_dir(spark, "anomaly_log")
-    return anomalies.daily_anomaly_job(sales, stores, AS_OF, RUN_AT, log, show=False)
+    return anomalies.daily_anomaly_job(sales, stores, log, as_of, RUN_AT)
 
 
 DAILY_ANOMALY_JOB_SQL = report_sql(ANOMALY_CHECK_SQL, _D, _D, RUN_AT.isoformat(sep=" "))

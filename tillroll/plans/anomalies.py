@@ -191,13 +191,13 @@ def drop_vs_last_week(
 def anomaly_check(
     sales: DataFrame,
     stores: DataFrame,
-    as_of,
+    as_of=None,
     threshold: float = THRESHOLD,
     weeks: int = WEEKS,
     min_days: int = MIN_DAYS,
 ) -> DataFrame:
-    """Both methods for the day before ``as_of``, as one findings table."""
-    d = _as_date(as_of) - dt.timedelta(days=1)
+    """Both methods for the day before ``as_of`` (default: today, UTC), as one findings table."""
+    d = _as_date(as_of or dt.datetime.now(dt.UTC).date()) - dt.timedelta(days=1)
     stats = _with_stores(_single_day_stats(sales, d, weeks), stores)
     flags = _flag_columns(stats, threshold, min_days).withColumn("check_date", _date(d))
     return _findings(flags, True)
@@ -372,18 +372,21 @@ def empty_findings(spark: SparkSession) -> DataFrame:
 def daily_anomaly_job(
     sales: DataFrame,
     stores: DataFrame,
-    as_of,
-    run_at,
     log_path: str,
+    as_of=None,
+    run_at=None,
     threshold: float = THRESHOLD,
     show: bool = True,
 ) -> DataFrame:
     """The daily check: findings for the day before ``as_of``, rendered as the
     numbered report, appended to the log at ``log_path`` and printed.
 
-    Returns the run's lines as read back from the log.
+    ``as_of`` defaults to today and ``run_at`` to now, both UTC. Returns the
+    run's lines as read back from the log.
     """
     spark = sales.sparkSession
+    run_at = run_at or dt.datetime.now(dt.UTC)
+    as_of = as_of or dt.datetime.now(dt.UTC).date()
     d = _as_date(as_of) - dt.timedelta(days=1)
     findings = anomaly_check(sales, stores, as_of, threshold)
     report = anomaly_report(findings, check_dates(spark, d, d), run_at)
@@ -393,8 +396,8 @@ def daily_anomaly_job(
         (F.col("run_at") == run_ts) & (F.col("check_date") == _date(d))
     )
     if show:
-        # A run's report is a header plus at most two lines per store.
-        lines.orderBy("line_no").select("line").show(n=1_000_000, truncate=False)
+        for row in lines.orderBy("line_no").select("line").toLocalIterator():
+            print(row.line)
     return lines
 
 
@@ -407,7 +410,6 @@ def anomaly_backfill_job(
     done_path: str,
     chunk_days: int = 92,
     threshold: float = THRESHOLD,
-    stop_after_chunks: int | None = None,
 ) -> DataFrame:
     """The check for every date of a range, written per check date, resumable.
 
@@ -415,8 +417,7 @@ def anomaly_backfill_job(
     replace that chunk's ``check_date`` partitions of the findings table
     (so a chunk interrupted mid-write is simply redone), and then the chunk's
     dates are appended to the completion table at ``done_path``. A restart
-    skips completed dates. ``stop_after_chunks`` stops early, as a stop
-    would. Returns the findings of the range read back.
+    skips completed dates. Returns the findings of the range read back.
 
     The store-day totals the range needs are computed once and checkpointed
     to the shared folder; every chunk then works on those totals, so the fact
@@ -450,9 +451,7 @@ def anomaly_backfill_job(
             .withColumnRenamed("revenue", "total_amount")
             .checkpoint(eager=True)
         )
-    for i, chunk in enumerate(chunks):
-        if stop_after_chunks is not None and i >= stop_after_chunks:
-            break
+    for chunk in chunks:
         found = anomaly_backfill(days, stores, chunk[0], chunk[-1], threshold)
         overwrite_partitions(found, findings_path, ["check_date"])
         check_dates(spark, chunk[0], chunk[-1]).write.mode("append").parquet(done_path)

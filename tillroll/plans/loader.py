@@ -8,16 +8,18 @@ is invalid is quarantined even if an earlier version was valid.
 
 Validation joins the current receipts to the three dimensions on their keys
 (Spark broadcasts a dimension when its measured size allows, else shuffles).
-Writes replace whole sale-month partitions, so re-running a load replaces
-what it wrote instead of adding to it.
+A load is merged into the fact by ``receipt_id``: it rewrites the months it
+touches, keeps what earlier loads brought, and changes nothing if repeated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.calendar import month_start, utc_date
 from tillroll.operators.versions import (
@@ -138,22 +140,44 @@ def ingest_receipts(
     sales_path: str,
     quarantine_path: str,
 ) -> None:
-    """Loads the feed: accepted rows to the fact by sale month, rejects to quarantine.
+    """Merges a delivery into the fact (by sale month) and the quarantine table.
 
-    The classified receipts are checkpointed once (to the shared checkpoint
-    folder) so both writes read the same resolution without recomputing it.
-    Accepted months are replaced as a whole, so a re-run adds no duplicates.
+    Each receipt's latest version decides, whether it came with this delivery
+    or an earlier one: valid, it stands in the fact; invalid, in quarantine.
+    What earlier loads brought stays, and loading a delivery again changes
+    nothing. The classified receipts are checkpointed once (to the shared
+    checkpoint folder), so both writers read the same resolution.
     """
-    ensure_checkpoint_dir(receipts.sparkSession)
+    spark = receipts.sparkSession
+    ensure_checkpoint_dir(spark)
     receipts = conform(receipts, schemas.RECEIPTS, "receipts")
-    classified = classify_receipts(
-        current_receipts(receipts), stores, products, customers
-    ).checkpoint(eager=True)
-    accepted = classified.filter(F.col("reason").isNull()).select(*RECEIPT_COLUMNS)
-    overwrite_partitions(
-        accepted.withColumn("sale_month", month_start("sale_date")), sales_path, ["sale_month"]
-    )
-    overwrite_table(classified.filter(F.col("reason").isNotNull()), quarantine_path)
+    classified = classify_receipts(current_receipts(receipts), stores, products, customers)
+    fact, held = _read_fact(spark, sales_path), _read_quarantine(spark, quarantine_path)
+    stored = [x.select("receipt_id", F.col("loaded_at").alias("_stored_at")) for x in (fact, held) if x is not None]
+    if stored:
+        classified = (
+            classified.join(reduce(DataFrame.union, stored), "receipt_id", "left")
+            .filter(F.col("_stored_at").isNull() | (F.col("loaded_at") >= F.col("_stored_at")))
+            .drop("_stored_at")
+        )
+    classified = classified.checkpoint(eager=True)
+    accepted, rejected = classified.filter("reason IS NULL"), classified.filter("reason IS NOT NULL")
+    if held is not None:
+        kept = held.join(classified.select("receipt_id"), "receipt_id", "left_anti")
+        rejected = rejected.unionByName(kept).checkpoint(eager=True)
+    apply_fact_changes(spark, sales_path, accepted, classified.filter("reason IS NOT NULL"))
+    overwrite_table(rejected, quarantine_path)
+
+
+def _read_fact(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored fact, also one that holds no row yet; None before the first load."""
+    schema = T.StructType([*schemas.RECEIPTS, T.StructField("sale_month", T.DateType())])
+    return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else None
+
+
+def _read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
+    schema = T.StructType([*schemas.RECEIPTS, T.StructField("reason", T.StringType())])
+    return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else None
 
 
 def load_row_count(receipts, stores, products, customers) -> DataFrame:
@@ -349,11 +373,11 @@ def apply_fact_changes(
     """
     ensure_checkpoint_dir(spark)
     upserts = upserts.select(*RECEIPT_COLUMNS).withColumn("sale_month", month_start("sale_date"))
-    if not _path_exists(spark, fact_path):
-        upserts.write.partitionBy("sale_month").parquet(fact_path)
+    fact = _read_fact(spark, fact_path)
+    if fact is None:
+        overwrite_partitions(upserts, fact_path, ["sale_month"])
         return
     changed_ids = upserts.select("receipt_id").unionByName(delete_ids.select("receipt_id")).distinct()
-    fact = spark.read.parquet(fact_path)
     touched = (
         fact.select("receipt_id", "sale_month")
         .join(changed_ids, "receipt_id", "left_semi")

@@ -96,20 +96,21 @@ def store_links(sales: DataFrame, stores: DataFrame, min_shared: int = 3) -> Dat
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``component`` = least node id reachable from each node.
 
     ``nodes`` has column ``id``; ``edges`` columns ``src``, ``dst``. Each round
-    moves every node to the least label among itself and its neighbours;
-    the lineage is cut with a checkpoint after every round, and the loop
-    ends when no label changes.
+    moves every node to the least label among itself and its neighbours, and
+    on to the label of that node, so long chains shorten by half each time.
+    The lineage is cut with a checkpoint after every round, and the loop ends
+    when no label changes.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct().checkpoint(eager=True)
     labels = nodes.select("id", F.col("id").alias("component")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), F.col("component").alias("offer")
         )
@@ -118,13 +119,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .select("id", F.least("component", F.coalesce("offer", "component")).alias("component"))
             .checkpoint(eager=True)
         )
+        onward = updated.select(F.col("id").alias("component"), F.col("component").alias("_next"))
+        updated = updated.join(onward, "component").select("id", F.col("_next").alias("component")).checkpoint(eager=True)
         changed = updated.join(labels.withColumnRenamed("component", "_old"), "id").filter(
             F.col("component") != F.col("_old")
         ).limit(1).count()
         labels = updated
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def store_customer_groups(sales: DataFrame, stores: DataFrame, min_shared: int = 3) -> DataFrame:

@@ -253,9 +253,11 @@ def product_demand_forecast(sales: DataFrame, stores: DataFrame, products: DataF
                             horizon_months: int = 3) -> DataFrame:
     """Monthly units per product and store for the months after the last full month.
 
-    Forecast = mean units of the last three full months, scaled by the
-    product's seasonal ratio (same month last year against the mean of the
-    three months before it, across all its stores) when that history exists.
+    Every pair that ever sold has a forecast: its mean units of the last three
+    full months (of the last twelve if it sold nothing in three), scaled by the
+    product's seasonal ratio when that history exists. The ratio compares the
+    same month last year with the three months a year before those of the mean,
+    across all stores.
     """
     units = (
         sales.filter(F.col("units_sold") > 0)
@@ -269,36 +271,28 @@ def product_demand_forecast(sales: DataFrame, stores: DataFrame, products: DataF
     if (last_day + dt.timedelta(days=1)).day == 1:
         last_full = last_day.replace(day=1)
     lf = F.lit(last_full).cast("date")
-    recent = (
-        units.filter(F.col("month").between(F.add_months(lf, -2), lf))
-        .groupBy("product_id", "store_id")
-        .agg((F.sum("units") / 3.0).alias("_level"))
+    months_back = F.months_between(lf, "month")
+    # Pairs that sold nothing lately go by their last twelve months.
+    level = F.when(F.sum((months_back <= 2).cast("int")) > 0, F.sum(F.when(months_back <= 2, F.col("units"))) / 3.0).otherwise(
+        F.coalesce(F.sum(F.when(months_back <= 11, F.col("units"))), F.lit(0.0)) / 12.0
+    )
+    levels = units.filter(F.col("month") <= lf).groupBy("product_id", "store_id").agg(level.alias("_level"))
+    later = units.filter(F.col("month") > lf).select("product_id", "store_id").distinct()
+    levels = levels.unionByName(
+        later.join(levels, ["product_id", "store_id"], "left_anti").withColumn("_level", F.lit(0.0))
     )
     by_product = units.groupBy("product_id", "month").agg(F.sum("units").alias("_pu"))
     futures = F.explode(F.sequence(F.lit(1), F.lit(horizon_months)))
-    ahead = recent.select("*", futures.alias("_h")).withColumn("month", F.add_months(lf, F.col("_h")))
-    ly = by_product.select("product_id", F.add_months("month", 12).alias("month"), F.col("_pu").alias("_ly"))
-    ly_base = by_product.select(
-        "product_id", "month", "_pu"
-    ).withColumn("_base_month", F.add_months("month", 12))
-    w = Window.partitionBy("product_id").orderBy(F.col("month").cast("timestamp").cast("long")).rowsBetween(-3, -1)
-    ly_base = ly_base.withColumn("_prior3", F.avg("_pu").over(w)).select(
-        "product_id", F.col("_base_month").alias("month"), "_prior3"
+    ahead = levels.select("*", futures.alias("_h")).withColumn("month", F.add_months(lf, F.col("_h")))
+    last_year = by_product.select("product_id", F.add_months("month", 12).alias("month"), F.col("_pu").alias("_ly"))
+    base = (
+        by_product.filter(F.col("month").between(F.add_months(lf, -14), F.add_months(lf, -12)))
+        .groupBy("product_id")
+        .agg((F.sum("_pu") / 3.0).alias("_base"))
     )
+    ratio = F.when((F.col("_base") > 0) & F.col("_ly").isNotNull(), F.col("_ly") / F.col("_base")).otherwise(F.lit(1.0))
     return (
-        ahead.join(ly, ["product_id", "month"], "left")
-        .join(ly_base, ["product_id", "month"], "left")
-        .select(
-            "product_id",
-            "store_id",
-            "month",
-            F.greatest(
-                F.lit(0.0),
-                F.col("_level")
-                * F.when(
-                    (F.col("_prior3") > 0) & F.col("_ly").isNotNull(),
-                    F.least(F.lit(3.0), F.col("_ly") / F.col("_prior3")),
-                ).otherwise(F.lit(1.0)),
-            ).alias("forecast_units"),
-        )
+        ahead.join(last_year, ["product_id", "month"], "left")
+        .join(base, "product_id", "left")
+        .select("product_id", "store_id", "month", (F.col("_level") * ratio).alias("forecast_units"))
     )

@@ -16,7 +16,7 @@ from tillroll.operators.versions import CURRENT_RECEIPTS_SQL
 
 def _as_text(c, dtype: T.DataType):
     if isinstance(dtype, T.TimestampType):
-        return utc_text(c)
+        return F.regexp_replace(utc_text(c), r"\.?0+$", "")  # as a plain cast writes it
     return c.cast("string")
 
 
@@ -63,7 +63,7 @@ def column_quality_profile_sql(tables: dict[str, list[tuple[str, bool]]]) -> str
     parts = []
     for t, cols in tables.items():
         for c, is_ts in cols:
-            fmt = (lambda x: f"strftime(timezone('UTC', {x}), '%Y-%m-%d %H:%M:%S.%f')") if is_ts else (
+            fmt = (lambda x: f"regexp_replace(strftime(timezone('UTC', {x}), '%Y-%m-%d %H:%M:%S.%f'), '[.]?0+$', '')") if is_ts else (
                 lambda x: f"CAST({x} AS VARCHAR)")
             parts.append(
                 f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) AS rows, "

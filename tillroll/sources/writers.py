@@ -44,14 +44,24 @@ def overwrite_table(df: DataFrame, path: str, schema: T.StructType | None = None
     out = conform(df, schema, path) if schema is not None else df
     writer = out.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = gathered(out, partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Brings the rows of a partition together before they are written.
+
+    Else every task writes a file for every partition. Spark splits a large
+    partition and joins small ones by their measured sizes.
+    """
+    return df.hint("rebalance", *map(F.col, partition_by))
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replaces only the partitions present in ``df``; others stay as they are."""
     (
-        df.write.mode("overwrite")
+        gathered(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -70,7 +80,7 @@ def append_sales(sales: DataFrame, path: str) -> int:
     """
     counter = Observation("append_sales")
     observed = with_sale_month(sales).observe(counter, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("append").partitionBy("sale_month").parquet(path)
+    gathered(observed, ["sale_month"]).write.mode("append").partitionBy("sale_month").parquet(path)
     return int(counter.get["rows"])
 
 
@@ -86,14 +96,13 @@ def append_log(report: DataFrame, path: str) -> None:
 def export_text(lines: DataFrame, path: str, order: list[str]) -> None:
     """Writes the ``line`` column as one plain-text file in ``order``.
 
-    The sort is distributed (range partitioning); a single output file means
-    the final write goes through one task, which suits a run log whose size
-    is bounded by runs times stores.
+    A single output file means that one task sorts (spilling to disk) and
+    writes, which suits a run log whose size is bounded by runs times stores.
     """
     (
-        lines.orderBy(*order)
+        lines.repartition(1)
+        .sortWithinPartitions(*order)
         .select("line")
-        .coalesce(1)
         .write.mode("overwrite")
         .option("compression", "none")
         .text(path)

@@ -30,13 +30,12 @@ from tillroll.streaming.feed import arrival_flags, receipt_changes
 SUM = "decimal(28,2)"
 
 
-def read_receipts_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_receipts_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Receipt files landing in a folder, read as a stream with the fixed schema."""
-    return (
-        spark.readStream.schema(schemas.RECEIPTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(schemas.RECEIPTS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
