@@ -7,8 +7,8 @@ import os
 import re
 import shutil
 import tempfile
+from array import array
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches of text that byte-level and word-level tokenizers encode on their own.
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Chunks a worker remembers; a fuller memory is emptied and refilled.
-_REMEMBERED = 1_600_000
+_REMEMBERED = 1_200_000
 
 _shipped: set[str] = set()
 
@@ -97,7 +97,7 @@ class TextEncoder:
             new = set().union(*chunked)
         new = list(new)
         for chunk, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._known[chunk] = np.array(found.ids, "<u4").tobytes()
+            self._known[chunk] = array("I", found.ids).tobytes()
         known = self._known.__getitem__
         return [b"".join(map(known, x)) for x in chunked]
 
