@@ -139,7 +139,7 @@ def link_similar(
     crowds = blocks.groupBy("key", "low", "high").applyInArrow(lambda x: _linked(x, percent), "a bigint, b bigint")
     crowds = stored(crowds.distinct(), "crowded-links")
     _, more = check(rest, "further")
-    return links.union(more).union(crowds)
+    return groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more).union(crowds)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -147,20 +147,24 @@ def components(links: DataFrame) -> DataFrame:
 
     Every id in a link has a row. Links are moved to ever smaller neighbours,
     in turn those to larger and to smaller ids, until all point at the smallest
-    id of their component and nothing changes any more.
+    id of their component: each id has one smaller neighbour or is one.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    links, before = stored(links, "component-links"), None
-    while True:
-        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a") % 1_000_003)).first()
-        if state == before:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                links.select("b", "b").distinct()
-            )
-        before = state
+    links = stored(links, "component-links")
+    while not _all_settled(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         links = stored(smaller.where("a != b").distinct(), "component-links")
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+
+
+def _all_settled(links: DataFrame) -> bool:
+    """Whether no id has two smaller neighbours, or both a smaller and a larger one."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    each = ends.groupBy("id").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return each.where("smaller + larger > 1").isEmpty()
