@@ -15,6 +15,7 @@ from tillroll.functions.money import ratio
 from tillroll.functions.text import fold_segment
 from tillroll.operators.keys import consecutive_index
 from tillroll.operators.versions import CURRENT_RECEIPTS_SQL
+from tillroll.sources.writers import ensure_checkpoint_dir
 
 SUM = "decimal(28,2)"
 FIRST_SALE_DATE = "2024-01-01"
@@ -61,21 +62,20 @@ def customer_rfm_scores(sales: DataFrame, customers: DataFrame, as_of=None) -> D
 
     Customers are ordered worst first for each measure, ties by id; the one
     at position i of n scores 1 + floor(5 (i - 1) / n). ``as_of`` defaults to
-    the day after the latest sale date.
+    the day after the latest sale date. The sales are read once; what follows
+    works on the checkpointed totals per customer.
     """
-    if as_of is None:
-        ref = sales.agg(F.date_add(F.max("sale_date"), 1)).scalar()
-    else:
-        ref = F.lit(as_of).cast("date")
-    known = sales.filter(F.col("customer_id").isNotNull()).join(
-        customers.select("customer_id"), "customer_id", "left_semi"
-    )
-    per_customer = known.groupBy("customer_id").agg(
+    ensure_checkpoint_dir(sales.sparkSession)
+    per_customer = sales.groupBy("customer_id").agg(
         F.max("sale_date").alias("_last"),
         F.count_distinct("sale_date").alias("frequency"),
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast(SUM).alias("monetary"),
-    )
-    base = per_customer.select(
+    ).checkpoint(eager=True)
+    if as_of is None:
+        ref = per_customer.agg(F.date_add(F.max("_last"), 1)).scalar()
+    else:
+        ref = F.lit(as_of).cast("date")
+    base = per_customer.join(customers.select("customer_id"), "customer_id", "left_semi").select(
         "customer_id",
         F.datediff(ref, F.col("_last")).cast("int").alias("recency_days"),
         "frequency",

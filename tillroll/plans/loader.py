@@ -224,26 +224,26 @@ FROM shape
 
 
 def orphan_fact_keys(sales: DataFrame, stores, products, customers) -> DataFrame:
-    """Fact keys that match no dimension row, with receipts and revenue."""
+    """Fact keys that match no dimension row, with receipts and revenue.
 
-    def orphans(name: str, key: str, dim: DataFrame) -> DataFrame:
-        per_key = (
-            sales.filter(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("receipts"), F.sum("total_amount").alias("revenue"))
-        )
-        return per_key.join(dim.select(key), key, "left_anti").select(
-            F.lit(name).alias("dimension"),
-            F.col(key).alias("key_value"),
-            "receipts",
-            F.col("revenue").cast("decimal(28,2)").alias("revenue"),
-        )
-
-    return (
-        orphans("store", "store_id", stores)
-        .unionByName(orphans("product", "product_id", products))
-        .unionByName(orphans("customer", "customer_id", customers))
+    One pass over the sales totals the keys of all three dimensions.
+    """
+    dims = {"store": stores, "product": products, "customer": customers}
+    keys = [
+        F.struct(F.lit(name).alias("dimension"), F.col(f"{name}_id").alias("key_value"))
+        for name in dims
+    ]
+    per_key = (
+        sales.select("total_amount", F.inline(F.array(*keys)))
+        .filter(F.col("key_value").isNotNull())
+        .groupBy("dimension", "key_value")
+        .agg(F.count(F.lit(1)).alias("receipts"), F.sum("total_amount").cast("decimal(28,2)").alias("revenue"))
+    )
+    known = reduce(
+        DataFrame.unionByName,
+        [dim.select(F.lit(name).alias("dimension"), F.col(f"{name}_id").alias("key_value")) for name, dim in dims.items()],
     )
+    return per_key.join(known, ["dimension", "key_value"], "left_anti")
 
 
 ORPHAN_FACT_KEYS_SQL = f"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
+from tillroll.sources.writers import ensure_checkpoint_dir
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -61,6 +62,7 @@ def heavy_hitter_products(sales: DataFrame, share: float = 0.001) -> DataFrame:
     memory per task is bounded by the products it sees. The counts are exact,
     which is within any error allowance.
     """
-    per_product = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-    total = sales.agg(F.count(F.lit(1))).scalar()
+    ensure_checkpoint_dir(sales.sparkSession)
+    per_product = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines")).checkpoint(eager=True)
+    total = per_product.agg(F.sum("lines")).scalar()
     return per_product.filter(F.col("lines") > total * F.lit(share)).select("product_id", "lines")
