@@ -2,8 +2,8 @@
 
 Boilerplate shows across documents. Lines are normalised and hashed, and for
 every host the documents that hold a line are counted, exact copies once. A
-line above the limits is removed from all documents of the host but the first
-that holds it. Documents that lose most of their words are rejected.
+line above either limit, a number or a share of the host's documents, is removed
+from all documents of the host but the first that holds it. Documents that lose most of their words are rejected.
 """
 
 from __future__ import annotations
@@ -45,29 +45,41 @@ def _line_hash(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def frequent_lines(docs: DataFrame, host: str = "source", min_docs: int = 50, min_share: float = 0.05) -> DataFrame:
-    """Lines that over ``min_docs`` documents and ``min_share`` of a host's documents hold.
+def _held_lines(docs: DataFrame, host: str) -> DataFrame:
+    """``host, doc_id, copy, line``: each document's distinct line hashes, and a null one for itself.
 
-    Documents of equal text count as one; a null host is a host. Returns
-    ``host, line, first_doc``: a hash, and the smallest doc_id that holds it.
+    ``copy`` is a hash of the text; a null host is a host.
     """
     lines = F.array_distinct(F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _line_hash), F.isnotnull))
-    held = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
+    return docs.select(
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+        F.col("doc_id").cast("bigint").alias("doc_id"),
         F.xxhash64("text").alias("copy"),
         F.explode(F.array_append(lines, F.lit(None).cast("bigint"))).alias("line"),
     )
+
+
+def frequent_lines(
+    docs: DataFrame, host: str = "source", min_docs: int = 50, min_share: float = 0.05, least_docs: int = 5
+) -> DataFrame:
+    """Lines that over ``min_docs`` documents, or over ``min_share`` of a host's documents, hold.
+
+    A share counts from ``least_docs`` documents on, so that a chance repeat in a
+    small host is none. Documents of equal text count as one. Returns ``host,
+    line, first_doc``: a hash, and the smallest doc_id that holds it.
+    """
     # The null line stands for the document itself: its count is the host's size.
     counts = (
-        held.groupBy("host", "line", "copy")
+        _held_lines(docs, host)
+        .groupBy("host", "line", "copy")
         .agg(F.min("doc_id").alias("first_doc"))
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("n"), F.min("first_doc").alias("first_doc"))
     )
-    counts = stored(counts.where((F.col("n") > min_docs) | F.col("line").isNull()), "line-counts")
-    sizes = counts.where("line IS NULL").select("host", F.col("n").alias("of"))
-    return counts.where("line IS NOT NULL").join(sizes, "host").where(F.col("n") > min_share * F.col("of")).select("host", "line", "first_doc")
+    counts = stored(counts.where((F.col("n") >= min(least_docs, min_docs + 1)) | F.col("line").isNull()), "line-counts")
+    sizes = broadcast_if_small(counts.where("line IS NULL").select("host", F.col("n").alias("of")))
+    often = (F.col("n") > min_docs) | ((F.col("n") >= least_docs) & (F.col("n") > min_share * F.col("of")))
+    return counts.where("line IS NOT NULL").join(sizes, "host").where(often).select("host", "line", "first_doc")
 
 
 def apply_quality_rules(
@@ -78,6 +90,7 @@ def apply_quality_rules(
     min_left: int = 30,
     min_docs: int = 50,
     min_share: float = 0.05,
+    least_docs: int = 5,
 ) -> DataFrame:
     """Measures each document, removes its frequent lines and judges the rest.
 
@@ -100,29 +113,34 @@ def apply_quality_rules(
             columns = [*rows.columns, *(pa.array(x, pa.int64()) for x in found)]
             yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, *measures])
 
-    often = frequent_lines(docs, host, min_docs, min_share)
-    by_host = often.groupBy(F.col("host").alias("_host")).agg(
-        F.map_from_entries(F.collect_list(F.struct("line", "first_doc"))).alias("_often")
+    often = broadcast_if_small(stored(frequent_lines(docs, host, min_docs, min_share, least_docs), "frequent-lines"), 1_000_000)
+    # Rows of equal doc_id, host and text lose the same lines, so these name a row.
+    lost = (
+        _held_lines(docs, host)
+        .join(often, ["host", "line"])
+        .where("doc_id IS DISTINCT FROM first_doc AND first_doc IS NOT NULL")
+        .groupBy(F.xxhash64("host", "doc_id", "copy").alias("_row"))
+        .agg(F.collect_set("line").alias("_lost"))
     )
-    # A host's frequent lines are at most a document's average number of lines over min_share.
-    by_host = broadcast_if_small(stored(by_host, "frequent-lines"), 10_000)
+    lost = broadcast_if_small(stored(lost, "lost-lines"))
+    own_host = F.coalesce(F.col(host).cast("string"), F.lit(""))
+    row = F.xxhash64(own_host, F.col("doc_id").cast("bigint"), F.xxhash64("text"))
 
     def stays(line: Column) -> Column:
-        first = F.element_at("_often", _line_hash(line))
-        return first.isNull() | first.eqNullSafe(F.col("doc_id").cast("bigint"))
+        return ~F.coalesce(F.array_contains("_lost", _line_hash(line)), F.lit(False))
 
     schema = T.StructType([*docs.schema, *T.StructType.fromDDL(MEASURES)])
     left = F.array_join(F.filter(F.split("text", "\n"), stays), "\n")
-    words_left = F.when(F.col("_often").isNull(), F.col("n_words")).otherwise(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
+    words_left = F.when(F.col("_lost").isNull(), F.col("n_words")).otherwise(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))
     short = F.col("n_words") < min_words
     repeating = 100 * F.col("n_repeat_words") > max_repeated * F.col("n_words")
     return (
         docs.mapInArrow(measured, schema)
-        .withColumn("_host", F.coalesce(F.col(host).cast("string"), F.lit("")))
-        .join(by_host, "_host", "left")
-        .withColumn("text", F.when(F.col("_often").isNull(), F.col("text")).otherwise(left))
+        .withColumn("_row", row)
+        .join(lost, "_row", "left")
+        .withColumn("text", F.when(F.col("_lost").isNull(), F.col("text")).otherwise(left))
         .withColumn("n_words_left", F.coalesce(words_left, F.lit(0)).cast("bigint"))
         .withColumn("base_failed", short | repeating)
         .withColumn("kept", ~F.col("base_failed") & (100 * F.col("n_words_left") >= min_left * F.col("n_words")))
-        .drop("_host", "_often")
+        .drop("_row", "_lost")
     )
