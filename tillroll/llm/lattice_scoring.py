@@ -28,7 +28,8 @@ from tillroll.llm.common import ship_package, stored, texts_of
 
 MARK = "▁"
 STOP = -1
-SECTION = 64
+SHORT = 64
+SECTION = 4096
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,8 +38,9 @@ class Lattice:
 
     ``first`` and ``further`` number the pieces that begin and continue a word;
     the empty first piece begins a word without a letter, ``STOP`` ends it.
-    Words are worked on together, by length. Long words are cut every
-    ``SECTION`` bytes, which no piece reaches over.
+    Words of up to ``SHORT`` bytes are worked on together, by length. Longer ones
+    are worked on alone, ``SECTION`` starts at a time: the sums at places that
+    pieces from there still reach are carried on.
     """
 
     def __init__(self, first: dict[bytes, int], further: dict[bytes, int], weights: np.ndarray):
@@ -51,15 +53,14 @@ class Lattice:
         self._index = pd.Index(np.array([_key(piece, seed) for piece, _, seed in keys], np.uint64))
         self._numbers = np.array([number for _, number, _ in keys] + [-1])
 
-    def _arcs(self, letters: np.ndarray, begins: bool) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """``start, end, words, pieces`` for sections of one length, a column each; starts ascend.
+    def _arcs(self, letters: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """``start, end, words, pieces`` for words of one length, a column each; starts ascend.
 
         Start -1 is before the first piece.
         """
         n, words = letters.shape
-        if begins:
-            yield -1, 0, np.arange(words), np.full(words, self._empty)
-        for start in range(-1 if begins else 0, n):
+        yield -1, 0, np.arange(words), np.full(words, self._empty)
+        for start in range(-1, n):
             key = np.full(words, 1 if start < 0 else 0, np.uint64)
             for end in range(max(start, 0) + 1, min(n, max(start, 0) + self._longest) + 1):
                 key = key * _FACTOR + letters[end - 1] + np.uint64(2)
@@ -68,40 +69,93 @@ class Lattice:
                 if len(hit):
                     yield start, end, hit, found[hit]
 
-    def _sections(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, bool, np.ndarray]]:
-        """Numbers of words, whether they begin here, and their letters, a column each."""
-        groups: dict[tuple[int, bool], list[tuple[int, bytes]]] = defaultdict(list)
+    def _by_length(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of the short words of one length, and their letters, a column each."""
+        groups: dict[int, list[int]] = defaultdict(list)
         for number, word in enumerate(words):
-            for at in range(0, len(word), SECTION):
-                part = word[at : at + SECTION]
-                groups[len(part), at == 0].append((number, part))
-        for (n, begins), parts in groups.items():
-            letters = np.frombuffer(b"".join(x for _, x in parts), "u1").reshape(-1, n).T.astype(np.uint64)
-            yield np.array([x for x, _ in parts]), begins, letters
-
-    def _forward(self, arcs: list, shape: tuple[int, int], begins: bool) -> np.ndarray:
+            if 0 < len(word) <= SHORT:
+                groups[len(word)].append(number)
+        for n, numbers in groups.items():
+            letters = np.frombuffer(b"".join(words[x] for x in numbers), "u1").reshape(-1, n).T.astype(np.uint64)
+            yield np.array(numbers), letters
+
+    def _forward(self, arcs: list, shape: tuple[int, int]) -> np.ndarray:
         sums = np.full((shape[0] + 1, shape[1]), -np.inf)
-        if not begins:
-            sums[0] = 0
         for start, end, words, pieces in arcs:
             coming = self.log[pieces] + (sums[start, words] if start >= 0 else 0)
             sums[end, words] = np.logaddexp(sums[end, words], coming)
         return sums
 
+    def _pieces(self, word: bytes, at: int, starts: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces from each start on, a column per length from 1, and their logarithms; -1 is none."""
+        letters = np.full(starts + self._longest, 256, np.uint64)  # past the word's end no piece matches
+        own = np.frombuffer(word, "u1", min(len(letters), len(word) - at), at)
+        letters[: len(own)] = own
+        key, pieces = np.full(starts, seed, np.uint64), np.empty((starts, self._longest), np.int64)
+        for k in range(self._longest):
+            key = key * _FACTOR + letters[k : k + starts] + np.uint64(2)
+            pieces[:, k] = self._numbers[self._index.get_indexer(key)]
+        return pieces, np.where(pieces >= 0, self.log[pieces], -np.inf)
+
+    def _section_sums(self, logs: np.ndarray, coming: np.ndarray) -> np.ndarray:
+        """Sums from a section's first start to the last place that its pieces reach."""
+        sums = np.concatenate([coming, np.full(len(logs), -np.inf)])
+        for start, row in enumerate(logs):
+            ahead = sums[start + 1 : start + 1 + self._longest]
+            np.logaddexp(ahead, sums[start] + row, out=ahead)
+        return sums
+
+    def _begun(self, word: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """First pieces of a long word by length from 0, and their logarithms."""
+        pieces, logs = self._pieces(word, 0, 1, seed=1)
+        return np.append(self._empty, pieces[0]), np.append(self.log[self._empty], logs[0])
+
+    def _long_sum(self, word: bytes) -> float:
+        sums = self._begun(word)[1]
+        for at in range(0, len(word), SECTION):
+            starts = min(SECTION, len(word) - at)
+            sums = self._section_sums(self._pieces(word, at, starts)[1], sums)[starts:]
+        return sums[0]
+
+    def _add_long_counts(self, word: bytes, counts: np.ndarray) -> None:
+        """Adds a long word's expected pieces; sums within a section are made again on the way back."""
+        begun, coming = self._begun(word)
+        sections = [(at, min(SECTION, len(word) - at)) for at in range(0, len(word), SECTION)]
+        carried = [coming]
+        for at, starts in sections:
+            carried.append(self._section_sums(self._pieces(word, at, starts)[1], carried[-1])[starts:])
+        total = carried.pop()[0]
+        leaving = np.append(0.0, np.full(self._longest, -np.inf))
+        for (at, starts), before in zip(reversed(sections), reversed(carried), strict=True):
+            pieces, logs = self._pieces(word, at, starts)
+            sums = self._section_sums(logs, before)[:starts]
+            leaving = np.concatenate([np.full(starts, -np.inf), leaving])
+            for start in range(starts - 1, -1, -1):
+                logs[start] += leaving[start + 1 : start + 1 + self._longest]
+                leaving[start] = np.logaddexp.reduce(logs[start])
+            used = pieces >= 0
+            counts += np.bincount(pieces[used], np.exp(logs + sums[:, None] - total)[used], len(counts))
+            leaving = leaving[: self._longest + 1]
+        used = begun >= 0
+        counts += np.bincount(begun[used], np.exp(coming + leaving - total)[used], len(counts))
+
     def log_probabilities(self, words: list[bytes]) -> np.ndarray:
         """Natural logarithms of the words' probabilities over all segmentations."""
         out = np.full(len(words), self.log[STOP])
-        for numbers, begins, letters in self._sections(words):
-            np.add.at(out, numbers, self._forward(self._arcs(letters, begins), letters.shape, begins)[-1])
+        for numbers, letters in self._by_length(words):
+            out[numbers] += self._forward(self._arcs(letters), letters.shape)[-1]
+        for number, word in enumerate(words):
+            if len(word) > SHORT:
+                out[number] += self._long_sum(word)
         return out
 
     def expected_counts(self, words: list[bytes]) -> np.ndarray:
         """How often each piece is expected in all segmentations of the words."""
         counts = np.zeros(len(self.log))
         counts[STOP] = len(words)
-        for _, begins, letters in self._sections(words):
-            arcs = list(self._arcs(letters, begins))
-            sums = self._forward(arcs, letters.shape, begins)
+        for _, letters in self._by_length(words):
+            arcs = list(self._arcs(letters))
+            sums = self._forward(arcs, letters.shape)
             leaving = np.full(sums.shape, -np.inf)
             leaving[-1] = 0
             for start, end, at, pieces in reversed(arcs):
@@ -110,6 +164,9 @@ class Lattice:
                 counts += np.bincount(pieces, np.exp(before + going - sums[-1, at]), len(counts))
                 if start >= 0:
                     leaving[start, at] = np.logaddexp(leaving[start, at], going)
+        for word in words:
+            if len(word) > SHORT:
+                self._add_long_counts(word, counts)
         return counts
 
 
