@@ -4,6 +4,11 @@ A paragraph is a line of enough words. The least hash of its word runs under
 several hash functions is its signature; equal bands of signatures bring two
 paragraphs together, and their sets of runs decide. Of each group of paragraphs
 that are linked, the first stays and the others can be removed.
+
+A passage may also stand inside longer lines or be broken over short ones. So
+what stays is read again as a row of words, whatever the lines. Of every few
+neighbouring places the one whose following words have the least hash begins
+a run. Only words decide that, so copies of a passage have equal runs.
 """
 
 from __future__ import annotations
@@ -18,8 +23,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.common import broadcast_if_small, ship_package, stored, texts_of
+from tillroll.llm.repeated_text import Hashes
 from tillroll.llm.similar_sets import components, link_similar, shingles
 
+#: One of so many neighbouring places at least begins a run of words.
+_PLACES = 16
+
 
 def tune_bands(percent: int, recall: float, most: int = 12) -> tuple[int, int]:
     """``bands, rows``: the longest bands that find a pair at the limit with this probability.
@@ -59,6 +68,83 @@ def paragraphs(text: str, min_words: int) -> Iterator[tuple[int, int, str, int]]
         start += len(line) + 1
 
 
+def word_runs(text: str, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends in characters, and hashes, of chosen runs of ``size`` words.
+
+    Equal passages of ``size + _PLACES - 1`` words have an equal run. A run that
+    overlaps an equal one before it is left out.
+    """
+    data = text.encode().lower()
+    letters = np.frombuffer(data, "u1")
+    inside = np.concatenate([[False], (letters != 32) & ((letters < 9) | (letters > 13)), [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    n = len(starts) - size + 1
+    if n < 1:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    words, runs = Hashes(data).of(starts, ends), np.zeros(n, np.uint64)
+    for at in range(size):
+        runs = (runs ^ words[at : at + n]) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> np.uint64(29)
+    near = np.lib.stride_tricks.sliding_window_view(runs, min(_PLACES, n))
+    chosen = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+    if len(np.unique(runs[chosen])) < len(chosen):
+        last: dict[int, int] = {}
+        apart = []
+        for at, run in zip(chosen.tolist(), runs[chosen].tolist(), strict=True):
+            if at - last.get(run, -size) >= size:
+                last[run] = at
+                apart.append(at)
+        chosen = np.array(apart)
+    characters = np.append(0, np.cumsum((letters & 0xC0) != 0x80))
+    return characters[starts[chosen]], characters[ends[chosen + size - 1]], runs[chosen]
+
+
+def runs_between(text: str, gone: set[int], size: int) -> Iterator[tuple[int, int, int, int]]:
+    """``line, start, length, hash`` of the runs of words in a text; none reaches over a line in ``gone``."""
+    lines = text.split("\n")
+    line_starts = np.cumsum([0, *(len(x) + 1 for x in lines)])
+    cuts = [-1, *sorted(x for x in gone if x < len(lines)), len(lines)]
+    for before, after in zip(cuts, cuts[1:], strict=False):
+        offset = line_starts[before + 1]
+        starts, ends, runs = word_runs(text[offset : line_starts[after]], size)
+        numbers = np.searchsorted(line_starts, starts + offset, "right") - 1
+        yield from zip(numbers.tolist(), (starts + offset).tolist(), (ends - starts).tolist(), runs.view(np.int64).tolist(), strict=True)
+
+
+def _repeated_runs(docs: DataFrame, lines: DataFrame, size: int) -> DataFrame:
+    """Runs of words that recur in what stays of ``docs`` without the ``lines`` to remove."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                found = [
+                    (doc_id, *run)
+                    for doc_id, text, gone in zip(batch["doc_id"].to_pylist(), texts_of(batch["text"]), batch["gone"].to_pylist(), strict=True)
+                    for run in runs_between(text, set(gone or ()), size)
+                ]
+                if found:
+                    columns = [pa.array(x, pa.int64()) for x in zip(*found, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "paragraph", "start", "length", "run"])
+
+    gone = lines.where("NOT kept").groupBy("doc_id").agg(F.collect_set("paragraph").alias("gone"))
+    left = docs.join(broadcast_if_small(stored(gone, "lines-to-remove"), 1_000_000), "doc_id", "left")
+    runs = left.select("doc_id", "text", "gone").mapInArrow(find, "doc_id bigint, paragraph bigint, start bigint, length bigint, run bigint")
+    runs = stored(runs, "word-runs")
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "start", "paragraph")).alias("first"), F.count(F.lit(1)).alias("of")).where("of > 1")
+    return runs.join(broadcast_if_small(stored(first.drop("of"), "repeated-runs"), 1_000_000), "run").select(
+        "doc_id",
+        "paragraph",
+        "start",
+        "length",
+        F.lit(size).cast("bigint").alias("n_words"),
+        F.col("first.doc_id").alias("first_doc"),
+        F.col("first.paragraph").alias("first_paragraph"),
+        ((F.col("doc_id") == F.col("first.doc_id")) & (F.col("start") == F.col("first.start"))).alias("kept"),
+    )
+
+
 def repeated_paragraphs(
     docs: DataFrame, width: int = 5, percent: int = 80, min_words: int = 20, recall: float = 0.998
 ) -> DataFrame:
@@ -66,13 +152,14 @@ def repeated_paragraphs(
 
     Two paragraphs link if their sets of ``width``-word runs share ``percent``
     of their union; a linked pair is compared at all with probability
-    ``recall`` or more. Lines of fewer than ``min_words`` words, and so null and
-    empty texts, are left alone. Other columns are ignored. Rows of equal doc_id
+    ``recall`` or more. In what stays without the paragraphs to remove, runs of
+    ``min_words`` words that recur are found too, inside longer lines and over
+    line ends; a shorter repeat is left alone. Other columns are ignored. Rows of equal doc_id
     are told apart by nothing, so all their paragraphs are listed alike; rows
     without doc_id are left out.
 
-    Returns one row per paragraph in a group of at least two: ``doc_id,
-    paragraph`` (the line's number from 0), ``start, length`` in characters,
+    Returns one row per paragraph or run in a group of at least two: ``doc_id,
+    paragraph`` (the number from 0 of the line where it starts), ``start, length`` in characters,
     ``n_words``, ``first_doc`` and ``first_paragraph`` (the one that stays) and
     ``kept``.
     """
@@ -134,7 +221,7 @@ def repeated_paragraphs(
         .agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.count(F.lit(1)).alias("of"))
         .where("of > 1")
     )
-    return placed.join(first, "component").select(
+    lines = placed.join(first, "component").select(
         "doc_id",
         "paragraph",
         "start",
@@ -144,3 +231,5 @@ def repeated_paragraphs(
         F.col("first.paragraph").alias("first_paragraph"),
         ((F.col("doc_id") == F.col("first.doc_id")) & (F.col("paragraph") == F.col("first.paragraph"))).alias("kept"),
     )
+    lines = stored(lines, "repeated-lines")
+    return lines.unionByName(_repeated_runs(docs, lines, min_words))
