@@ -12,6 +12,7 @@ Each module holds one operator that takes and returns DataFrames:
     piece_encoding      merge-type subword encoding and decoding
     lattice_scoring     probability of a text over all its segmentations
     warc                web archives, written and read in byte ranges
+    benchmark_overlap   benchmark passages in documents, by winnowing
 
 ``queries`` binds each to the tables of a folder; ``common`` holds what they
 share. Work in Python runs on Arrow batches inside Spark tasks.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    benchmark_overlap,
     lattice_scoring,
     ngram_join,
     packing,
@@ -117,3 +118,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is benchmark text, and of which items."""
+    found = benchmark_overlap.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
