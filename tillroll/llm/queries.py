@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     benchmark_overlap,
+    filter_audit,
     lattice_scoring,
     ngram_join,
     packing,
@@ -131,3 +132,12 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in all orders."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
+    labels = _table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    failed = filter_audit.failed_filters(docs).join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(failed, "ABCDE", "part", ["good", "toxic"])
