@@ -13,6 +13,7 @@ Each module holds one operator that takes and returns DataFrames:
     lattice_scoring     probability of a text over all its segmentations
     warc                web archives, written and read in byte ranges
     benchmark_overlap   benchmark passages in documents, by winnowing
+    tokenizer_alignment tokens of two vocabularies lined up over the same text
     filter_audit        what filters remove in every order of applying them
 
 ``queries`` binds each to the tables of a folder; ``common`` holds what they

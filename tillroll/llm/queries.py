@@ -23,6 +23,7 @@ from tillroll.llm import (
     quality_rules,
     repeated_text,
     token_files,
+    tokenizer_alignment,
     vector_neighbours,
     warc,
 )
@@ -141,3 +142,13 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     failed = filter_audit.failed_filters(docs).join(labels, "doc_id", "left")
     return filter_audit.audit_filters(failed, "ABCDE", "part", ["good", "toxic"])
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    aligned = tokenizer_alignment.align_tokens(
+        _table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return tokenizer_alignment.rate_links(aligned)
