@@ -195,6 +195,9 @@ def repeated_paragraphs(
         ),
         "paragraph-signatures",
     )
+    # Copies of a paragraph are one from here on.
+    held = signed.groupBy("id").agg(F.min(F.struct("doc_id", "paragraph", "n", "keys")).alias("at"), F.count(F.lit(1)).alias("copies"))
+    different = stored(held, "different-paragraphs")
 
     def members_of(ids: DataFrame) -> DataFrame:
         def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,21 +210,18 @@ def repeated_paragraphs(
                     members = pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))
                     yield pa.RecordBatch.from_arrays([pa.array(own), members], ["id", "members"])
 
-        chosen = signed.join(ids, "id", "left_semi").groupBy("id").agg(F.min(F.struct("doc_id", "paragraph")).alias("at"))
+        chosen = different.join(ids, "id", "left_semi")
         chosen = chosen.groupBy("at.doc_id").agg(F.collect_list("at.paragraph").alias("numbers"))
         texts = docs.join(broadcast_if_small(stored(chosen, "chosen-paragraphs"), 1_000_000), "doc_id")
         sets = stored(texts.select("text", "numbers").mapInArrow(sets_of, "id bigint, members array<bigint>"), "paragraph-sets")
         return sets.dropDuplicates(["id"])
 
-    index = signed.select("id", "n", F.explode("keys").alias("key")).select("key", "id", "n")
+    index = different.select("id", "at.n", F.explode("at.keys").alias("key")).select("key", "id", "n")
     groups = components(link_similar(index, members_of, percent))
-    placed = signed.drop("keys", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    first = (
-        placed.groupBy("component")
-        .agg(F.min(F.struct("doc_id", "paragraph")).alias("first"), F.count(F.lit(1)).alias("of"))
-        .where("of > 1")
-    )
-    lines = placed.join(first, "component").select(
+    placed = different.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    first = placed.groupBy("component").agg(F.min(F.struct("at.doc_id", "at.paragraph")).alias("first"), F.sum("copies").alias("of"))
+    first = stored(placed.select("id", "component").join(first.where("of > 1"), "component").select("id", "first"), "first-paragraphs")
+    lines = signed.join(broadcast_if_small(first, 2_000_000), "id").select(
         "doc_id",
         "paragraph",
         "start",
