@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.versions import current_receipts, current_receipts_dated
 from tillroll.functions.calendar import month_start
-from tillroll.plans import anomalies, loader
+from tillroll.plans import anomalies, findings, loader
 from tillroll.plans.anomalies_sql import (
+    explained_drops_sql,
     findings_sql,
     late_rows_recheck_sql,
     report_sql,
@@ -94,6 +95,11 @@ def anomaly_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.anomaly_streaks(findings)
 
 
+def explain_revenue_drops(spark: SparkSession, folder: str) -> DataFrame:
+    sales, stores = _inputs(spark, folder)
+    return findings.explain_revenue_drops(sales, stores, Tables(spark, folder).goods, SPAN_START, SPAN_END)
+
+
 _S, _E, _D = SPAN_START.isoformat(), SPAN_END.isoformat(), CHECK_DAY.isoformat()
 
 STORE_DAY_REVENUE_SQL = store_day_revenue_sql(_D)
@@ -102,6 +108,7 @@ DROP_VS_WEEKDAY_AVERAGE_SQL = single_method_sql(_D, 1)
 DROP_VS_LAST_WEEK_SQL = single_method_sql(_D, 2)
 ANOMALY_CHECK_SQL = findings_sql(_D, _D)
 ANOMALY_BACKFILL_SQL = findings_sql(_S, _E)
+EXPLAIN_REVENUE_DROPS_SQL = explained_drops_sql(ANOMALY_BACKFILL_SQL)
 ANOMALY_COUNTS_BY_STORE_SQL = f"""
 WITH f AS ({ANOMALY_BACKFILL_SQL})
 SELECT store_id, max(store_name) AS store_name, method, COUNT(*) AS flagged_days,

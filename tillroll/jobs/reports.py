@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.versions import current_receipts
-from tillroll.plans import reports
+from tillroll.plans import closing, reports
 from tillroll.sources.tables import Tables
 from tillroll.sources.writers import new_run_dir
 
@@ -41,3 +41,7 @@ def publish_dashboard_reports(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "publish_dashboard_reports")
     reports.publish_dashboard_reports(spark, sales, t.goods, t.outlets, run)
     return reports.publish_dashboard_reports(spark, sales, t.goods, t.outlets, run)
+
+
+def restate_closed_months(spark: SparkSession, folder: str) -> DataFrame:
+    return closing.restate_closed_months(Tables(spark, folder).receipts)

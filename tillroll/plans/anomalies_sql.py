@@ -58,6 +58,28 @@ WHERE last_week > 0 AND (revenue - last_week) / last_week <= -{threshold}
 """
 
 
+def explained_drops_sql(findings: str) -> str:
+    """Each finding's revenue and baseline by product category."""
+    return f"""
+WITH {CURRENT_RECEIPTS_SQL},
+found AS ({findings}),
+days AS (SELECT store_id, sale_date, COUNT(total_amount) > 0 AS has_amount FROM current_receipts GROUP BY 1, 2),
+compared AS (
+    SELECT f.*, d.sale_date, k,
+           COUNT(*) FILTER (k > 0) OVER (PARTITION BY check_date, method, f.store_id) AS n
+    FROM found f CROSS JOIN range(5) w(k)
+    JOIN days d ON d.store_id = f.store_id AND d.sale_date = f.check_date - CAST(7 * k AS INTEGER)
+    WHERE k = 0 OR (method = 1 AND has_amount) OR (method = 2 AND k = 1)),
+parts AS (
+    SELECT check_date, method, c.store_id, category, ANY_VALUE(c.revenue - c.baseline) AS drop_,
+           COALESCE(CAST(SUM(total_amount) FILTER (k = 0) AS DOUBLE), 0) AS revenue,
+           COALESCE(CAST(SUM(total_amount) FILTER (k > 0) AS DOUBLE), 0) / ANY_VALUE(n) AS baseline
+    FROM compared c JOIN current_receipts r USING (store_id, sale_date) LEFT JOIN goods USING (product_id)
+    GROUP BY 1, 2, 3, 4)
+SELECT check_date, method, store_id, category, revenue, baseline, (revenue - baseline) / drop_ AS share FROM parts
+"""
+
+
 def store_day_revenue_sql(day: str) -> str:
     return f"""
 WITH {CURRENT_RECEIPTS_SQL}

@@ -152,15 +152,17 @@ def ingest_receipts(
     ensure_checkpoint_dir(spark)
     receipts = conform(receipts, schemas.RECEIPTS, "receipts")
     classified = classify_receipts(current_receipts(receipts), stores, products, customers)
-    fact, held = _read_fact(spark, sales_path), _read_quarantine(spark, quarantine_path)
+    fact, held = read_fact(spark, sales_path), _read_quarantine(spark, quarantine_path)
+    classified = classified.checkpoint(eager=True)
     stored = [x.select("receipt_id", F.col("loaded_at").alias("_stored_at")) for x in (fact, held) if x is not None]
     if stored:
+        known = reduce(DataFrame.union, stored).join(_ids_of(classified), "receipt_id", "left_semi")
         classified = (
-            classified.join(reduce(DataFrame.union, stored), "receipt_id", "left")
+            classified.join(known, "receipt_id", "left")
             .filter(F.col("_stored_at").isNull() | (F.col("loaded_at") >= F.col("_stored_at")))
             .drop("_stored_at")
+            .checkpoint(eager=True)
         )
-    classified = classified.checkpoint(eager=True)
     accepted, rejected = classified.filter("reason IS NULL"), classified.filter("reason IS NOT NULL")
     if held is not None:
         kept = held.join(classified.select("receipt_id"), "receipt_id", "left_anti")
@@ -169,7 +171,55 @@ def ingest_receipts(
     overwrite_table(rejected, quarantine_path)
 
 
-def _read_fact(spark: SparkSession, path: str) -> DataFrame | None:
+#: Receipt ids sent to every task at once, 8 bytes each; more are shuffled.
+_SENT_IDS = 4_000_000
+
+
+def _ids_of(rows: DataFrame) -> DataFrame:
+    """Distinct receipt ids of stored rows, so that a small delivery leaves the fact where it lies."""
+    ids = rows.select("receipt_id").distinct()
+    return F.broadcast(ids) if rows.count() <= _SENT_IDS else ids
+
+
+def withdraw_load(
+    receipts: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    sales_path: str,
+    quarantine_path: str,
+    load_from,
+    load_to,
+) -> None:
+    """Takes the rows loaded from ``load_from`` to before ``load_to`` back out of
+    the fact and the quarantine table, as if they had never arrived.
+
+    Only receipts whose latest version in the feed ``receipts`` came with that
+    load change. Each returns to its latest other version: valid, it stands in
+    the fact; invalid, in quarantine; without one, the receipt is gone. What has
+    to change is read from the feed, not from the stored tables, so a second
+    withdrawal, also of a run that was stopped between the two tables, gives the
+    same. ``ingest_receipts`` of the withdrawn rows restores both tables.
+    """
+    spark = receipts.sparkSession
+    ensure_checkpoint_dir(spark)
+    receipts = conform(receipts, schemas.RECEIPTS, "receipts")
+    loaded = F.col("loaded_at")
+    withdrawn = (loaded >= F.lit(load_from).cast("timestamp")) & (loaded < F.lit(load_to).cast("timestamp"))
+    delivered = receipts.filter(withdrawn).select("receipt_id").distinct().checkpoint(eager=True)
+    versions = receipts.join(_ids_of(delivered), "receipt_id", "left_semi").checkpoint(eager=True)
+    changed = current_receipts(versions).filter(withdrawn).select("receipt_id").checkpoint(eager=True)
+    left = current_receipts(versions.filter(~withdrawn)).join(_ids_of(changed), "receipt_id", "left_semi")
+    left = classify_receipts(left, stores, products, customers).checkpoint(eager=True)
+    held = _read_quarantine(spark, quarantine_path)
+    if held is not None:
+        kept = held.join(_ids_of(changed), "receipt_id", "left_anti").unionByName(left.filter("reason IS NOT NULL"))
+        overwrite_table(kept.checkpoint(eager=True), quarantine_path)
+    if _path_exists(spark, sales_path):
+        apply_fact_changes(spark, sales_path, left.filter("reason IS NULL"), changed)
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored fact, also one that holds no row yet; None before the first load."""
     schema = T.StructType([*schemas.RECEIPTS, T.StructField("sale_month", T.DateType())])
     return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else None
@@ -373,7 +423,7 @@ def apply_fact_changes(
     """
     ensure_checkpoint_dir(spark)
     upserts = upserts.select(*RECEIPT_COLUMNS).withColumn("sale_month", month_start("sale_date"))
-    fact = _read_fact(spark, fact_path)
+    fact = read_fact(spark, fact_path)
     if fact is None:
         overwrite_partitions(upserts, fact_path, ["sale_month"])
         return
