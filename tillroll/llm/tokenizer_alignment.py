@@ -31,6 +31,8 @@ _START = re.compile(r"(?<=\S)(?= )")
 #: Stretches a worker remembers; a fuller memory is emptied and refilled.
 _REMEMBERED = 600_000
 _LANE = 64
+#: What follows an id in writing: more of its side, the other side, the next group.
+_AFTER = ",|;"
 _LINK = np.dtype([("pair", "<i8"), ("times", "<i8")])
 
 
@@ -94,7 +96,7 @@ class Aligner:
             self._bytes_a[n] = bytes(letters[x] for x in token) if all(x in letters for x in token) else token.encode()
         self._bytes_b = [bytes([int(x[3:5], 16)]) if b.is_byte(n) else x.replace(MARK, " ").encode() for n, x in enumerate(pieces)]
         self._size_a, self._size_b = (np.array([len(x) for x in of]) for of in (self._bytes_a, self._bytes_b))
-        self.decimals = [str(n) for n in range(max(len(self._bytes_a), len(self._bytes_b)))]
+        self._written = [f"{n}{after}" for n in range(max(len(self._bytes_a), len(self._bytes_b))) for after in _AFTER]
         self._blank = [b.piece_to_id(MARK)]
         self._forget()
 
@@ -120,19 +122,23 @@ class Aligner:
         taken_a, taken_b = (np.diff(x, prepend=-1) for x in (last_a, last_b))
         stretch = np.repeat(np.arange(len(new)), of_a)[last_a]
 
-        groups, upto_a, upto_b = [], 0, 0
-        text_a, text_b = ([self.decimals[x] for x in ids.tolist()] for ids in (ids_a, ids_b))
-        for end_a, end_b in zip((last_a + 1).tolist(), (last_b + 1).tolist(), strict=True):
-            groups.append(",".join(text_a[upto_a:end_a]) + "|" + ",".join(text_b[upto_b:end_b]))
-            upto_a, upto_b = end_a, end_b
+        # Each group's tokens of a, then those of b, every id written with what follows it.
         n_groups = np.bincount(stretch, minlength=len(new))
-        cuts = [0, *np.cumsum(n_groups).tolist()]
-        self._groups += [";".join(groups[x:y]) for x, y in zip(cuts, cuts[1:], strict=False)]
+        numbers = np.arange(len(last_a))
+        group_a, group_b = np.repeat(numbers, taken_a), np.repeat(numbers, taken_b)
+        written = np.empty(len(ids_a) + len(ids_b), np.int64)
+        written[np.arange(len(ids_a)) + (last_b + 1 - taken_b)[group_a]] = ids_a * len(_AFTER)
+        written[np.arange(len(ids_b)) + (last_a + 1)[group_b]] = ids_b * len(_AFTER)
+        ends = last_a + last_b + 1
+        written[ends - taken_b] += _AFTER.index("|")
+        written[ends] += _AFTER.index(";")
+        cuts = np.append(0, ends + 1)[np.append(0, np.cumsum(n_groups))].tolist()
+        texts = list(map(self._written.__getitem__, written.tolist()))
+        self._groups += ["".join(texts[x:y])[:-1] for x, y in zip(cuts, cuts[1:], strict=False)]
 
         # Equal ids of a group are taken together, so a long group without a common end stays small.
-        numbers = np.arange(len(last_a))
-        group_a, ids_a, times_a = _collapsed(np.repeat(numbers, taken_a), ids_a, len(self._bytes_a))
-        group_b, ids_b, times_b = _collapsed(np.repeat(numbers, taken_b), ids_b, len(self._bytes_b))
+        group_a, ids_a, times_a = _collapsed(group_a, ids_a, len(self._bytes_a))
+        group_b, ids_b, times_b = _collapsed(group_b, ids_b, len(self._bytes_b))
         partners = np.bincount(group_b, minlength=len(numbers))
         first = np.cumsum(partners) - partners
         many = partners[group_a]
