@@ -10,7 +10,7 @@ from helpers import assert_same_rows, duck_for
 from tillroll.jobs import anomalies as anomaly_jobs
 from tillroll.jobs import reports as report_jobs
 from tillroll.operators.versions import RECEIPT_COLUMNS, current_receipts
-from tillroll.plans import anomalies, closing, findings, loader
+from tillroll.plans import anomalies, closing, findings, loader, reports
 from tillroll.sources import schemas, writers
 from tillroll.sources.tables import Tables
 
@@ -165,4 +165,19 @@ def test_jobs_equal_their_statements(spark, folder, request):
     folder = request.getfixturevalue(folder)
     duck = duck_for(folder)
     assert_same_rows(report_jobs.restate_closed_months(spark, folder), duck, closing.RESTATE_CLOSED_MONTHS_SQL)
+    assert_same_rows(report_jobs.ingested_sales_reports(spark, folder), duck, reports.INGESTED_SALES_REPORTS_SQL)
     assert_same_rows(anomaly_jobs.explain_revenue_drops(spark, folder), duck, anomaly_jobs.EXPLAIN_REVENUE_DROPS_SQL)
+
+
+def test_reports_of_a_range_read_only_its_months(spark, odd, capsys):
+    t = Tables(spark, odd)
+    loaded = Loaded(spark, t).ingest(t.receipts)
+    fact = loader.read_fact(spark, loaded.paths[0])
+    start, end = dt.date(2025, 2, 10), dt.date(2025, 4, 3)
+    found = reports.ingested_sales_reports(fact, t.goods, t.outlets, start, end)
+    days = fact.filter(F.col("sale_date").between(start, end))
+    assert content(found) == content(reports.ingested_sales_reports(days, t.goods, t.outlets))
+    found.explain("formatted")
+    scans = [x for x in capsys.readouterr().out.splitlines() if x.startswith("PartitionFilters")]
+    assert len(scans) >= 4 and all("2025-02-01" in x and "2025-04-01" in x for x in scans)
+    assert reports.ingested_sales_reports(fact, t.goods, t.outlets, end, start).count() == 0

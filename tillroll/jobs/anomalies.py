@@ -66,38 +66,40 @@ def drop_vs_last_week(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.drop_vs_last_week(sales, stores, CHECK_DAY)
 
 
-def anomaly_check(spark: SparkSession, folder: str) -> DataFrame:
-    sales, stores = _inputs_for_day(spark, folder, CHECK_DAY)
-    return anomalies.anomaly_check(sales, stores, AS_OF)
+def anomaly_check(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The check of the day before ``as_of``."""
+    sales, stores = _inputs_for_day(spark, folder, as_of - dt.timedelta(days=1))
+    return anomalies.anomaly_check(sales, stores, as_of)
 
 
-def anomaly_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_backfill(spark: SparkSession, folder: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
+    """The check of every date from ``start`` to ``end``."""
     sales, stores = _inputs(spark, folder)
-    return anomalies.anomaly_backfill(sales, stores, SPAN_START, SPAN_END)
+    return anomalies.anomaly_backfill(sales, stores, start, end)
 
 
-def anomaly_report(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_report(spark: SparkSession, folder: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
     sales, stores = _inputs(spark, folder)
-    findings = anomalies.anomaly_backfill(sales, stores, SPAN_START, SPAN_END)
-    dates = anomalies.check_dates(spark, SPAN_START, SPAN_END)
+    findings = anomalies.anomaly_backfill(sales, stores, start, end)
+    dates = anomalies.check_dates(spark, start, end)
     return anomalies.anomaly_report(findings, dates, RUN_AT)
 
 
-def anomaly_counts_by_store(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_counts_by_store(spark: SparkSession, folder: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
     sales, stores = _inputs(spark, folder)
-    findings = anomalies.anomaly_backfill(sales, stores, SPAN_START, SPAN_END)
+    findings = anomalies.anomaly_backfill(sales, stores, start, end)
     return anomalies.anomaly_counts_by_store(findings)
 
 
-def anomaly_streaks(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_streaks(spark: SparkSession, folder: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
     sales, stores = _inputs(spark, folder)
-    findings = anomalies.anomaly_backfill(sales, stores, SPAN_START, SPAN_END)
+    findings = anomalies.anomaly_backfill(sales, stores, start, end)
     return anomalies.anomaly_streaks(findings)
 
 
-def explain_revenue_drops(spark: SparkSession, folder: str) -> DataFrame:
+def explain_revenue_drops(spark: SparkSession, folder: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
     sales, stores = _inputs(spark, folder)
-    return findings.explain_revenue_drops(sales, stores, Tables(spark, folder).goods, SPAN_START, SPAN_END)
+    return findings.explain_revenue_drops(sales, stores, Tables(spark, folder).goods, start, end)
 
 
 _S, _E, _D = SPAN_START.isoformat(), SPAN_END.isoformat(), CHECK_DAY.isoformat()
@@ -163,7 +165,7 @@ def anomaly_check_on_fact(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "anomaly_check_on_fact")
     loader.ingest_receipts(t.receipts, t.outlets, t.goods, t.shoppers, f"{run}/sales", f"{run}/quarantine")
     first = CHECK_DAY - dt.timedelta(days=7 * anomalies.WEEKS)
-    fact = spark.read.parquet(f"{run}/sales").filter(
+    fact = loader.read_fact(spark, f"{run}/sales").filter(
         F.col("sale_month").between(month_start(F.lit(first)), month_start(F.lit(CHECK_DAY)))
     )
     return anomalies.anomaly_check(fact, t.outlets, AS_OF)

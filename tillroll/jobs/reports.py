@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.versions import current_receipts
-from tillroll.plans import closing, reports
+from tillroll.plans import closing, loader, reports
 from tillroll.sources.tables import Tables
 from tillroll.sources.writers import new_run_dir
 
@@ -45,3 +45,11 @@ def publish_dashboard_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def restate_closed_months(spark: SparkSession, folder: str) -> DataFrame:
     return closing.restate_closed_months(Tables(spark, folder).receipts)
+
+
+def ingested_sales_reports(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Loads the feed into a fresh fact and reports on what it holds."""
+    t = Tables(spark, folder)
+    run = new_run_dir(spark, "ingested_sales_reports")
+    loader.ingest_receipts(t.receipts, t.outlets, t.goods, t.shoppers, f"{run}/sales", f"{run}/quarantine")
+    return reports.ingested_sales_reports(loader.read_fact(spark, f"{run}/sales"), t.goods, t.outlets, start, end)

@@ -13,11 +13,14 @@ a broadcast or a shuffle join from the measured size of the reduced sides.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
 from tillroll.operators.versions import CURRENT_RECEIPTS_SQL
+from tillroll.plans.loader import INGEST_RECEIPTS_SQL
 
 SUM_TYPE = "decimal(28,2)"
 
@@ -228,3 +231,62 @@ def incremental_report_refresh(
         "num_transactions",
         F.coalesce(F.col("changed"), F.lit(False)).alias("changed"),
     )
+
+
+def ingested_sales_reports(
+    fact: DataFrame, products: DataFrame, stores: DataFrame, start=None, end=None, n: int = 10
+) -> DataFrame:
+    """The four dashboard reports on the loaded fact, for sale dates ``start`` to ``end``.
+
+    ``fact`` is partitioned by ``sale_month`` and holds valid receipts only, so
+    nothing is resolved again. The range is stated on the partition column too:
+    only the months it touches are read. Without a date the range is open on that
+    side; a reversed range gives no rows. ``report`` names the report of a row;
+    columns that it lacks are null.
+    """
+    for date, bound in ((start, "ge"), (end, "le")):
+        if date is not None:
+            day = F.lit(date).cast("date")
+            keep = (F.col("sale_month") >= month_start(day)) & (F.col("sale_date") >= day)
+            if bound == "le":
+                keep = (F.col("sale_month") <= month_start(day)) & (F.col("sale_date") <= day)
+            fact = fact.filter(keep)
+    built = {
+        "sales_by_category": sales_by_category(fact, products),
+        "monthly_revenue_trend": monthly_revenue_trend(fact).withColumnRenamed("monthly_revenue", "total_revenue"),
+        "top_products": top_products(fact, products, n),
+        "regional_performance": regional_performance(fact, stores),
+    }
+    columns = {
+        "month": "date",
+        "category": "string",
+        "product_name": "string",
+        "region": "string",
+        "total_revenue": SUM_TYPE,
+        "total_units": "bigint",
+        "num_transactions": "bigint",
+        "avg_revenue_per_store": "decimal(38,2)",
+    }
+    rows = [
+        df.select(F.lit(name).alias("report"), *(F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in columns.items()))
+        for name, df in built.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def _on_fact(statement: str) -> str:
+    """The statement with the loaded fact in place of the current receipts."""
+    return statement.replace(f"WITH {CURRENT_RECEIPTS_SQL}", f"WITH current_receipts AS ({INGEST_RECEIPTS_SQL})")
+
+
+INGESTED_SALES_REPORTS_SQL = f"""
+SELECT 'sales_by_category' AS report, CAST(NULL AS DATE) AS month, category, NULL AS product_name, NULL AS region,
+       total_revenue, total_units, num_transactions, CAST(NULL AS DECIMAL(38,2)) AS avg_revenue_per_store
+FROM ({_on_fact(SALES_BY_CATEGORY_SQL)})
+UNION ALL SELECT 'monthly_revenue_trend', month, NULL, NULL, NULL, monthly_revenue, NULL, num_transactions, NULL
+FROM ({_on_fact(MONTHLY_REVENUE_TREND_SQL)})
+UNION ALL SELECT 'top_products', NULL, category, product_name, NULL, total_revenue, total_units, NULL, NULL
+FROM ({_on_fact(TOP_PRODUCTS_SQL)})
+UNION ALL SELECT 'regional_performance', NULL, NULL, NULL, region, total_revenue, total_units, num_transactions, avg_revenue_per_store
+FROM ({_on_fact(REGIONAL_PERFORMANCE_SQL)})
+"""
