@@ -147,3 +147,13 @@ def test_a_long_chain_of_stores_is_one_group(spark):
     nodes = spark.range(300)
     edges = spark.range(299).selectExpr("id as src", "id + 1 as dst")
     assert {r.component for r in mining.connected_components(nodes, edges).collect()} == {0}
+
+
+def test_learned_jobs_without_sales_or_labels(spark, odd):
+    t = Tables(spark, odd)
+    nothing = current_receipts(t.receipts.limit(0))
+    assert models.store_revenue_forecast(spark, nothing, t.outlets).count() == 0
+    assert models.product_demand_forecast(nothing, t.outlets, t.goods).count() == 0
+    unlabelled = t.shoppers.withColumn("customer_segment", F.lit(None).cast("string"))
+    found = models.customer_segment_classifier(current_receipts(t.receipts), unlabelled, t.goods)
+    assert [tuple(x) for x in found.select("predicted_segment").distinct().collect()] == [(None,)]

@@ -120,9 +120,10 @@ def customer_segment_classifier(
     )
     fold = F.abs(F.xxhash64("customer_id")) % 5
     fit_rows, check_rows = train_pool.filter(fold != 0), train_pool.filter(fold == 0)
-    majority = (
-        train_pool.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
-    )  # one row per label
+    most = train_pool.groupBy("label").count().orderBy(F.desc("count"), "label").first()  # one row per label
+    if most is None:  # nothing to learn from
+        return predict_on.select("customer_id", F.lit(None).cast("string").alias("predicted_segment"))
+    majority = most["label"]
     feature_cols = [c for c in feats.columns if c != "customer_id"]
     indexer = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="skip").fit(train_pool)
 
@@ -161,6 +162,11 @@ _HISTORY_WEEKS = 12
 _HORIZON = 28
 
 
+def _latest_sale(sales: DataFrame) -> dt.date:
+    """The latest sale date; without sales any day, as nothing is forecast then."""
+    return sales.agg(F.max("sale_date")).first()[0] or dt.date(2000, 1, 31)
+
+
 def _origin_stats(daily: DataFrame, origin: dt.date) -> DataFrame:
     """Candidate weekday forecasts per store from the 12 weeks up to ``origin``."""
     o = F.lit(origin).cast("date")
@@ -195,7 +201,7 @@ def store_revenue_forecast(
     weekday's 12-week index. Days without sales count as 0 throughout.
     """
     if cutoff is None:
-        cutoff = sales.agg(F.max("sale_date").alias("m")).first()["m"] - dt.timedelta(days=_HORIZON)
+        cutoff = _latest_sale(sales) - dt.timedelta(days=_HORIZON)
     start = cutoff - dt.timedelta(days=7 * _HISTORY_WEEKS - 1)
     known = sales.filter(F.col("sale_date") <= F.lit(cutoff).cast("date"))
     active = (
@@ -266,7 +272,7 @@ def product_demand_forecast(sales: DataFrame, stores: DataFrame, products: DataF
         .groupBy("product_id", "store_id", month_start("sale_date").alias("month"))
         .agg(F.sum("units_sold").cast("double").alias("units"))
     )
-    last_day = sales.agg(F.max("sale_date").alias("m")).first()["m"]
+    last_day = _latest_sale(sales)
     last_full = (last_day.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
     if (last_day + dt.timedelta(days=1)).day == 1:
         last_full = last_day.replace(day=1)
