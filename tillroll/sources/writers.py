@@ -84,10 +84,6 @@ def append_sales(sales: DataFrame, path: str) -> int:
     return int(counter.get["rows"])
 
 
-def read_sales(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def append_log(report: DataFrame, path: str) -> None:
     """Adds report lines to the append-only log; earlier runs are kept."""
     report.write.mode("append").parquet(path)
