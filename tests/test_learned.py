@@ -5,8 +5,10 @@ import itertools
 from collections import Counter
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
+from helpers import assert_same_rows, duck_for
 from tillroll.functions.calendar import weekday
 from tillroll.functions.text import clean_name, fold_segment
 from tillroll.jobs import models as MJ
@@ -15,6 +17,7 @@ from tillroll.operators.versions import current_receipts
 from tillroll.plans import mining, models, sketches
 from tillroll.sources import schemas
 from tillroll.sources.tables import Tables
+from tillroll.sources.writers import new_run_dir
 
 
 def _sales(spark, folder):
@@ -157,3 +160,30 @@ def test_learned_jobs_without_sales_or_labels(spark, odd):
     unlabelled = t.shoppers.withColumn("customer_segment", F.lit(None).cast("string"))
     found = models.customer_segment_classifier(current_receipts(t.receipts), unlabelled, t.goods)
     assert [tuple(x) for x in found.select("predicted_segment").distinct().collect()] == [(None,)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_forecast_errors_equal_their_statement(spark, folder, request):
+    folder = request.getfixturevalue(folder)
+    found = MJ.store_revenue_forecast_backtest(spark, folder)
+    assert_same_rows(found, duck_for(folder), models.STORE_FORECAST_ERRORS_SQL)
+
+
+def test_forecast_errors_stay_below_those_of_the_weekday_mean(spark, sf001):
+    total = MJ.store_revenue_forecast_backtest(spark, sf001).agg(F.sum("forecast_error"), F.sum("stand_in_error")).first()
+    assert 0 < total[0] <= total[1]
+
+
+def test_a_cutoff_sees_only_its_past_and_is_monitored_once(spark, sf001):
+    t, path = Tables(spark, sf001), new_run_dir(spark, "forecast_errors")
+    sales = _sales(spark, sf001)
+    early, late = dt.date(2025, 3, 31), dt.date(2025, 4, 28)
+    known = sales.filter(F.col("sale_date") <= F.lit(early))
+    forecast = models.store_revenue_forecast(spark, sales, t.outlets, early)
+    assert forecast.count() and forecast.exceptAll(models.store_revenue_forecast(spark, known, t.outlets, early)).count() == 0
+    first = models.monitor_store_forecast(spark, sales, t.outlets, path, [early]).collect()
+    both = models.monitor_store_forecast(spark, sales, t.outlets, path, [late]).collect()
+    assert first and {x.cutoff for x in both} == {early, late}
+    again = models.monitor_store_forecast(spark, sales, t.outlets, path, [early, late]).collect()
+    assert sorted(again) == sorted(both) and set(first) <= set(again)
+    assert models.store_forecast_errors(sales, t.outlets, []).count() == 0

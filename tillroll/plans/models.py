@@ -2,8 +2,8 @@
 
 Features are built with grouped aggregates (one row per customer, store or
 product); models come from Spark ML, which trains on the distributed rows.
-The store forecast blends three weekday estimators, which on every
-history tried beat the plain four-week weekday mean.
+The store forecast takes the middle one of three weekday estimates; how it does
+against the plain four-week weekday mean is monitored at past cutoffs.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import day_type, month_start, weekday
 from tillroll.functions.text import fold_segment
+from tillroll.operators.versions import CURRENT_RECEIPTS_SQL
 from tillroll.plans.transforms import dense_grid
+from tillroll.sources.writers import ensure_checkpoint_dir, overwrite_partitions
 
 SEED = 42
 
@@ -167,79 +169,130 @@ def _latest_sale(sales: DataFrame) -> dt.date:
     return sales.agg(F.max("sale_date")).first()[0] or dt.date(2000, 1, 31)
 
 
-def _origin_stats(daily: DataFrame, origin: dt.date) -> DataFrame:
-    """Candidate weekday forecasts per store from the 12 weeks up to ``origin``."""
-    o = F.lit(origin).cast("date")
-    h = daily.filter((F.col("d") <= o) & (F.col("d") > F.date_sub(o, 7 * _HISTORY_WEEKS)))
-    h = h.withColumn("_age", F.floor(F.datediff(o, F.col("d")) / 7)).withColumn("wd", weekday("d"))
-    per_wd = h.groupBy("store_id", "wd").agg(
+def _store_days(sales: DataFrame) -> DataFrame:
+    """Revenue per store and sale date, stored once, as every forecast reads it several times."""
+    ensure_checkpoint_dir(sales.sparkSession)
+    days = sales.groupBy("store_id", "sale_date").agg(F.sum("total_amount").cast("decimal(28,2)").alias("revenue"))
+    return days.checkpoint(eager=True)
+
+
+def _weekday_estimates(daily: DataFrame) -> DataFrame:
+    """Candidate weekday forecasts per cutoff and store from the 12 weeks up to the cutoff."""
+    h = daily.withColumn("_age", F.floor(F.datediff("cutoff", "sale_date") / 7)).withColumn("wd", weekday("sale_date"))
+    per_wd = h.groupBy("cutoff", "store_id", "wd").agg(
         F.avg(F.when(F.col("_age") < 4, F.col("rev"))).alias("c_mean4"),
         F.avg(F.when(F.col("_age") < 8, F.col("rev"))).alias("c_mean8"),
-        F.median(F.when(F.col("_age") < 8, F.col("rev"))).alias("c_median8"),
         F.avg("rev").alias("_wd12"),
     )
-    level = h.groupBy("store_id").agg(
-        F.avg(F.when(F.datediff(o, F.col("d")) < 28, F.col("rev"))).alias("_level"),
+    level = h.groupBy("cutoff", "store_id").agg(
+        F.avg(F.when(F.col("_age") < 4, F.col("rev"))).alias("_level"),
         F.avg("rev").alias("_all12"),
     )
-    return per_wd.join(level, "store_id").withColumn(
+    return per_wd.join(level, ["cutoff", "store_id"]).withColumn(
         "c_indexed",
         F.when(F.col("_all12") > 0, F.col("_level") * F.col("_wd12") / F.col("_all12")).otherwise(
             F.col("_level")
         ),
-    ).select("store_id", "wd", "c_mean4", "c_mean8", "c_median8", "c_indexed")
+    ).select("cutoff", "store_id", "wd", "c_mean4", "c_mean8", "c_indexed")
 
 
-def store_revenue_forecast(
-    spark, sales: DataFrame, stores: DataFrame, cutoff: dt.date | None = None
-) -> DataFrame:
-    """Daily revenue forecast per active store for the 28 days after ``cutoff``.
+def _forecasts(days: DataFrame, stores: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
+    """Forecast and plain weekday mean for the 28 days after each cutoff.
 
-    Only sales up to the cutoff are read. The forecast of a day is the mean
-    of three estimates for its weekday: the 8-week mean, the 8-week median
-    (robust to outage days) and the last 4 weeks' level scaled by the
-    weekday's 12-week index. Days without sales count as 0 throughout.
+    A store-day informs the cutoffs on or after it whose history reaches back to
+    it, and no other. Stores without receipts in the 8 weeks up to a cutoff have
+    no rows there.
     """
-    if cutoff is None:
-        cutoff = _latest_sale(sales) - dt.timedelta(days=_HORIZON)
-    start = cutoff - dt.timedelta(days=7 * _HISTORY_WEEKS - 1)
-    known = sales.filter(F.col("sale_date") <= F.lit(cutoff).cast("date"))
+    ends = F.array(*[F.lit(c) for c in cutoffs]).cast("array<date>")
+    day = F.col("sale_date")
     active = (
-        known.filter(F.col("sale_date") > F.lit(cutoff - dt.timedelta(days=56)).cast("date"))
-        .select("store_id")
+        days.select("store_id", F.explode(F.filter(ends, lambda c: (day <= c) & (day > F.date_sub(c, 56)))).alias("cutoff"))
         .distinct()
         .join(stores.select("store_id"), "store_id", "left_semi")
     )
-    totals = (
-        known.filter(F.col("sale_date") >= F.lit(start).cast("date"))
-        .groupBy("store_id", "sale_date")
-        .agg(F.sum("total_amount").alias("_rev"))
+    past = F.sequence(F.date_sub("cutoff", 7 * _HISTORY_WEEKS - 1), F.col("cutoff"))
+    daily = active.select("*", F.explode(past).alias("sale_date")).join(days, ["store_id", "sale_date"], "left")
+    daily = daily.withColumn("rev", F.coalesce("revenue", F.lit(0)).cast("double"))
+    ahead = F.sequence(F.date_add("cutoff", 1), F.date_add("cutoff", _HORIZON))
+    horizon = active.select("*", F.explode(ahead).alias("forecast_date")).withColumn("wd", weekday("forecast_date"))
+    middle = F.sort_array(F.array("c_mean4", "c_mean8", "c_indexed"))[1]
+    return horizon.join(_weekday_estimates(daily), ["cutoff", "store_id", "wd"]).select(
+        "cutoff", "store_id", "forecast_date", F.greatest(F.lit(0.0), middle).alias("forecast"), F.col("c_mean4").alias("stand_in")
     )
-    grid = dense_grid(spark, start, cutoff, active)
-    daily = grid.join(
-        totals,
-        (grid["store_id"] == totals["store_id"]) & (grid["grid_date"] == totals["sale_date"]),
-        "left",
-    ).select(
-        grid["store_id"],
-        F.col("grid_date").alias("d"),
-        F.coalesce(F.col("_rev"), F.lit(0)).cast("double").alias("rev"),
-    )
-    now = _origin_stats(daily, cutoff)
-    horizon = active.select(
-        "store_id",
-        F.explode(
-            F.sequence(F.lit(cutoff + dt.timedelta(days=1)), F.lit(cutoff + dt.timedelta(days=_HORIZON)))
-        ).alias("forecast_date"),
-    ).withColumn("wd", weekday("forecast_date"))
-    blend = (F.col("c_mean8") + F.col("c_median8") + F.col("c_indexed")) / 3.0
-    return horizon.join(now, ["store_id", "wd"], "left").select(
-        "store_id",
-        "forecast_date",
-        F.greatest(F.lit(0.0), F.coalesce(blend, F.col("c_mean4"), F.lit(0.0))).alias("forecast"),
+
+
+def store_revenue_forecast(
+    spark, sales: DataFrame, stores: DataFrame, cutoff: dt.date | None = None
+) -> DataFrame:
+    """Daily revenue forecast per active store for the 28 days after ``cutoff``.
+
+    Only sales up to the cutoff are read. The forecast of a day is the middle
+    one of three estimates for its weekday: the 4-week mean, the 8-week mean
+    and the last 4 weeks' level scaled by the weekday's 12-week index. So a
+    change of season that one of them misses does not carry the forecast away.
+    Days without sales count as 0 throughout.
+    """
+    days = _store_days(sales)
+    if cutoff is None:
+        cutoff = _latest_sale(days) - dt.timedelta(days=_HORIZON)
+    return _forecasts(days, stores, [cutoff]).select("store_id", "forecast_date", "forecast")
+
+
+def store_forecast_errors(sales: DataFrame, stores: DataFrame, cutoffs: list[dt.date] | None = None) -> DataFrame:
+    """How far the revenue forecast was off at past cutoffs, beside a plain weekday mean.
+
+    One row per cutoff and store active then: the revenue of the next 28 days and
+    the summed absolute errors of both forecasts. All cutoffs are worked out in one
+    plan; by default they are the 13 that lie 28 days apart before the latest sale.
+    """
+    days = _store_days(sales)
+    if cutoffs is None:
+        latest = _latest_sale(days)
+        cutoffs = [latest - dt.timedelta(days=_HORIZON * k) for k in range(1, 14)]
+    rows = _forecasts(days, stores, cutoffs).withColumnRenamed("forecast_date", "sale_date")
+    actual = F.coalesce("revenue", F.lit(0))
+    return rows.join(days, ["store_id", "sale_date"], "left").groupBy("cutoff", "store_id").agg(
+        F.sum(actual).cast("decimal(28,2)").alias("actual_revenue"),
+        F.sum(F.abs(F.col("forecast") - actual.cast("double"))).alias("forecast_error"),
+        F.sum(F.abs(F.col("stand_in") - actual.cast("double"))).alias("stand_in_error"),
     )
 
 
+def monitor_store_forecast(
+    spark, sales: DataFrame, stores: DataFrame, path: str, cutoffs: list[dt.date] | None = None
+) -> DataFrame:
+    """Writes the errors of ``cutoffs`` to the monitoring table at ``path`` and returns the table.
+
+    Each cutoff is a partition: a rerun replaces its own cutoffs and keeps the others.
+    """
+    overwrite_partitions(store_forecast_errors(sales, stores, cutoffs), path, ["cutoff"])
+    columns = "cutoff date, store_id bigint, actual_revenue decimal(28,2), forecast_error double, stand_in_error double"
+    return spark.read.schema(columns).parquet(path).select("cutoff", "store_id", "actual_revenue", "forecast_error", "stand_in_error")
+
+
+STORE_FORECAST_ERRORS_SQL = f"""
+WITH {CURRENT_RECEIPTS_SQL},
+days AS (SELECT store_id, sale_date, SUM(total_amount) AS revenue FROM current_receipts GROUP BY 1, 2),
+cutoffs AS (SELECT (SELECT MAX(sale_date) FROM days) - 28 * CAST(k AS INTEGER) AS cutoff FROM range(1, 14) t(k)),
+active AS (SELECT DISTINCT cutoff, store_id FROM days JOIN cutoffs ON sale_date BETWEEN cutoff - 55 AND cutoff
+           WHERE store_id IN (SELECT store_id FROM outlets)),
+-- k is the distance to the cutoff: negative for the days to forecast
+calendar AS (SELECT a.cutoff, a.store_id, k, (k + 28) % 7 AS weekday, CAST(COALESCE(revenue, 0) AS DECIMAL(28,2)) AS revenue
+             FROM active a CROSS JOIN range(-28, 84) t(k)
+             LEFT JOIN days d ON d.store_id = a.store_id AND d.sale_date = a.cutoff - CAST(k AS INTEGER)),
+levels AS (SELECT cutoff, store_id, AVG(revenue) FILTER (k < 28) AS level, AVG(revenue) AS overall
+           FROM calendar WHERE k >= 0 GROUP BY 1, 2),
+weekdays AS (SELECT cutoff, store_id, weekday, AVG(revenue) FILTER (k < 28) AS mean4, AVG(revenue) FILTER (k < 56) AS mean8, AVG(revenue) AS mean12
+             FROM calendar WHERE k >= 0 GROUP BY 1, 2, 3),
+forecasts AS (SELECT cutoff, store_id, weekday, mean4,
+                     GREATEST(0, list_sort([mean4, mean8, CASE WHEN overall > 0 THEN level * mean12 / overall ELSE level END])[2]) AS forecast
+              FROM weekdays JOIN levels USING (cutoff, store_id))
+SELECT cutoff, store_id, CAST(SUM(revenue) AS DECIMAL(28,2)) AS actual_revenue,
+       SUM(ABS(forecast - CAST(revenue AS DOUBLE))) AS forecast_error, SUM(ABS(mean4 - CAST(revenue AS DOUBLE))) AS stand_in_error
+FROM calendar JOIN forecasts USING (cutoff, store_id, weekday) WHERE k < 0 GROUP BY 1, 2
+"""
+
+
 def store_forecast_stand_in(
     spark, sales: DataFrame, stores: DataFrame, cutoff: dt.date
 ) -> DataFrame:
