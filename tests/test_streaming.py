@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.versions import current_receipts
 from tillroll.plans import reports
 from tillroll.sources import schemas
+from tillroll.streaming import day_table
 from tillroll.streaming import jobs as S
 
 T0 = dt.datetime(2024, 3, 2, 1, 0, 0)
@@ -50,6 +51,35 @@ def test_store_day_revenue_follows_corrections(spark, tmp_path):
     }
 
 
+def _days(spark, path):
+    return sorted(map(tuple, S.read_store_day_totals(spark, path).collect()))
+
+
+def test_folding_batches_changes_nothing_that_is_read(spark, tmp_path):
+    run = _run(spark, tmp_path, lambda st, run: S.store_day_revenue_stream(st, f"{run}/days", compact_every=1))
+    path = f"{run}/days"
+    want = [(1, DAY, D("20.00"), 2), (2, DAY + dt.timedelta(days=1), D("8.00"), 1)]
+    assert [x.name for x in (tmp_path / "run/days/_snapshots").glob("up_to=*")] == ["up_to=0"]
+    assert _days(spark, path) == want
+
+    # A compaction that stops before its end leaves a snapshot without its mark.
+    day_table.compact(spark, path)
+    (tmp_path / "run/days/_snapshots/up_to=1/_SUCCESS").rename(tmp_path / "mark")
+    assert _days(spark, path) == want
+
+    day_table.compact(spark, path)
+    day_table.compact(spark, path)
+    assert _days(spark, path) == want
+    assert all("up_to=1" in x for x in day_table.read_deltas(spark, path).inputFiles() if "_snapshots" in x)
+
+    # The stream sends the last folded batch again, then goes on.
+    moved = spark.createDataFrame([(2, DAY, D("5.00"), 1, 1, DAY)], day_table._COLUMNS)
+    day_table.write_batch(moved, path, 1)
+    assert _days(spark, path) == want
+    day_table.write_batch(moved, path, 2)
+    assert _days(spark, path) == sorted([*want, (2, DAY, D("5.00"), 1)])
+
+
 def test_category_report_equals_batch(spark, tmp_path):
     goods = spark.createDataFrame([(1, "A", "TVs", D("1.00")), (2, "B", None, D("1.00"))], schemas.PRODUCTS)
     run = _run(spark, tmp_path, lambda st, run: S.stream_sales_by_category(st, goods, f"{run}/r"))

@@ -25,6 +25,7 @@ from tillroll.operators.versions import RECEIPT_COLUMNS
 from tillroll.plans import anomalies, loader
 from tillroll.sources import schemas
 from tillroll.sources.writers import overwrite_partitions
+from tillroll.streaming import day_table
 from tillroll.streaming.feed import arrival_flags, receipt_changes
 
 SUM = "decimal(28,2)"
@@ -68,18 +69,26 @@ def day_deltas(changes: DataFrame) -> DataFrame:
     ).withColumn("sale_month", month_start("sale_date"))
 
 
-def store_day_revenue_stream(receipts: DataFrame, target: str) -> tuple[DataFrame, Callable]:
-    """Stream and sink keeping revenue per store and day current."""
+def store_day_revenue_stream(
+    receipts: DataFrame, target: str, compact_every: int | None = None
+) -> tuple[DataFrame, Callable]:
+    """Stream and sink keeping revenue per store and day current.
+
+    With ``compact_every``, the stored batches are folded into one snapshot before
+    every so many batches, so that readers do not open a partition per batch.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(_with_batch(day_deltas(batch), batch_id), target, ["batch_id", "sale_month"])
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            day_table.compact(batch.sparkSession, target)
+        day_table.write_batch(day_deltas(batch), target, batch_id)
 
     return receipt_changes(receipts), sink
 
 
 def read_store_day_totals(spark: SparkSession, target: str, months: DataFrame | None = None) -> DataFrame:
     """Current store-day totals folded from the deltas (optionally some months)."""
-    deltas = spark.read.parquet(target)
+    deltas = day_table.read_deltas(spark, target)
     if months is not None:
         deltas = deltas.join(F.broadcast(months), "sale_month", "left_semi")
     return (
@@ -221,7 +230,7 @@ def stream_anomaly_alerts(
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         deltas = day_deltas(batch)
-        overwrite_partitions(_with_batch(deltas, batch_id), day_path, ["batch_id", "sale_month"])
+        day_table.write_batch(deltas, day_path, batch_id)
         affected = (
             deltas.select(F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("k"), "sale_date")
             .select(F.date_add("sale_date", F.col("k") * 7).alias("check_date"))
