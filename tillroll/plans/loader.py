@@ -152,11 +152,13 @@ def ingest_receipts(
     ensure_checkpoint_dir(spark)
     receipts = conform(receipts, schemas.RECEIPTS, "receipts")
     classified = classify_receipts(current_receipts(receipts), stores, products, customers)
-    fact, held = read_fact(spark, sales_path), _read_quarantine(spark, quarantine_path)
+    fact, held = read_fact(spark, sales_path), read_quarantine(spark, quarantine_path)
     classified = classified.checkpoint(eager=True)
     stored = [x.select("receipt_id", F.col("loaded_at").alias("_stored_at")) for x in (fact, held) if x is not None]
     if stored:
         known = reduce(DataFrame.union, stored).join(_ids_of(classified), "receipt_id", "left_semi")
+        # A load stopped between its two tables leaves a receipt in both.
+        known = known.groupBy("receipt_id").agg(F.max("_stored_at").alias("_stored_at"))
         classified = (
             classified.join(known, "receipt_id", "left")
             .filter(F.col("_stored_at").isNull() | (F.col("loaded_at") >= F.col("_stored_at")))
@@ -211,23 +213,23 @@ def withdraw_load(
     changed = current_receipts(versions).filter(withdrawn).select("receipt_id").checkpoint(eager=True)
     left = current_receipts(versions.filter(~withdrawn)).join(_ids_of(changed), "receipt_id", "left_semi")
     left = classify_receipts(left, stores, products, customers).checkpoint(eager=True)
-    held = _read_quarantine(spark, quarantine_path)
+    held = read_quarantine(spark, quarantine_path)
     if held is not None:
         kept = held.join(_ids_of(changed), "receipt_id", "left_anti").unionByName(left.filter("reason IS NOT NULL"))
         overwrite_table(kept.checkpoint(eager=True), quarantine_path)
-    if _path_exists(spark, sales_path):
+    if path_exists(spark, sales_path):
         apply_fact_changes(spark, sales_path, left.filter("reason IS NULL"), changed)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored fact, also one that holds no row yet; None before the first load."""
     schema = T.StructType([*schemas.RECEIPTS, T.StructField("sale_month", T.DateType())])
-    return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else None
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
-def _read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
     schema = T.StructType([*schemas.RECEIPTS, T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else None
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 def load_row_count(receipts, stores, products, customers) -> DataFrame:
@@ -404,7 +406,7 @@ SELECT * FROM current_receipts
 """
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
