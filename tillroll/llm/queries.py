@@ -110,16 +110,25 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What remains of each document without strings of 400 bytes that occur elsewhere."""
-    found = repeated_text.remove_repeats(_table(spark, folder, "documents"))
+    """What remains of each document without strings of 400 bytes that occur elsewhere.
+
+    ``n_repeated_250`` tells of shorter passages, which stay: the bytes in strings
+    of 250 bytes (some 50 words) that occur elsewhere.
+    """
+    docs = _table(spark, folder, "documents")
+    found = repeated_text.remove_repeats(docs)
     n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
-    return found.select(
+    found = found.select(
+        repeated_text.row_key().alias("row"),
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         n_removed.alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    shorter = repeated_text.repeated_bytes(docs, 250)
+    n_repeated = F.coalesce("n_repeated", F.lit(0).cast("bigint")).alias("n_repeated_250")
+    return found.join(shorter, "row", "left").select(*found.columns[1:], n_repeated)
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,6 +94,26 @@ def _runs(repeated: np.ndarray, owner: np.ndarray, start: np.ndarray, length: in
     return owner[new], start[new], start[last] + length
 
 
+def row_key() -> Column:
+    """Names a document by its id and text, as rows of equal doc_id may differ."""
+    return F.xxhash64(F.col("doc_id").cast("string"), "text")
+
+
+def repeated_bytes(docs: DataFrame, length: int) -> DataFrame:
+    """How many bytes of a document lie in strings of ``length`` bytes that also start elsewhere.
+
+    Returns ``row`` (see ``row_key``) and ``n_repeated``, for documents with such bytes only.
+    """
+    none = F.struct(F.lit(0).cast("bigint").alias("upto"), F.lit(0).cast("bigint").alias("n"))
+
+    def add(total: Column, x: Column) -> Column:
+        new = F.greatest(F.lit(0), x["end"] - F.greatest(x["start"], total["upto"]))
+        return F.struct(F.greatest(total["upto"], x["end"]).alias("upto"), (total["n"] + new).alias("n"))
+
+    covered = F.aggregate(F.array_sort("ranges"), none, add)["n"]
+    return stored(_repeated_ranges(docs, length).select("row", covered.alias("n_repeated")), "repeated-bytes")
+
+
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Removes every byte that lies in a string of ``length`` bytes that also starts elsewhere.
 
@@ -101,13 +121,41 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     another place in the same document counts, and so does one that overlaps.
     All are judged by the input. Rows of equal doc_id are documents of their own.
 
-    Returns all columns of ``docs`` and ``removed``, an array of ``start, end``
+    Returns all columns of ``docs`` and (in place of columns of these names) ``removed``, an array of ``start, end``
     (byte offsets; apart and ascending), ``kept_bytes``, what is left, and
     ``kept_text``, the same without characters that were cut in two.
     """
+    ranges = broadcast_if_small(stored(_repeated_ranges(docs, length), "repeated-ranges"))
+    docs = docs.drop("removed", "kept_bytes", "kept_text")
+    longer = "_" * max(map(len, docs.columns))  # than the names of all other columns
+    key, found = f"{longer}row", f"{longer}ranges"
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                removed, kept, whole_characters = [], [], []
+                for text, ranges in zip(batch["text"].to_pylist(), batch[found].to_pylist(), strict=True):
+                    data, runs = (text or "").encode(), merge_ranges([(x["start"], x["end"]) for x in ranges or ()])
+                    removed.append([{"start": a, "end": b} for a, b in runs])
+                    ends = [0, *(b for _, b in runs)]
+                    parts = [data[a:b] for a, b in zip(ends, [*(a for a, _ in runs), len(data)], strict=True)]
+                    kept.append(b"".join(parts))
+                    whole_characters.append("".join(x.decode(errors="ignore") for x in parts))
+                own = [x for x in batch.schema.names if x not in (key, found)]
+                columns = [batch[x] for x in own]
+                columns += [pa.array(removed, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))), pa.array(kept, pa.binary())]
+                columns.append(pa.array(whole_characters, pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, [*own, "removed", "kept_bytes", "kept_text"])
+
+    schema = T.StructType([*docs.schema, *T.StructType.fromDDL("removed array<struct<start:bigint,end:bigint>>, kept_bytes binary, kept_text string")])
+    return docs.withColumn(key, row_key()).join(ranges.toDF(key, found), key, "left").mapInArrow(cut_out, schema)
+
+
+def _repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
+    """Per document the byte ranges, overlapping ones too, of its repeated strings."""
     ship_package(docs.sparkSession)
-    row = F.xxhash64(F.col("doc_id").cast("string"), "text")
-    texts = docs.select(row.alias("row"), F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= length)
+    texts = docs.select(row_key().alias("row"), F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= length)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["row", "start", "n", "anchor", "whole"]
@@ -190,30 +238,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     often = single.groupBy("window").count().where("count > 1").select("window")
     single = single.join(often, "window", "left_semi").select("row", "start", (F.col("start") + length).alias("end"))
 
-    ranges = throughout.unionByName(together).unionByName(single).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    ranges = broadcast_if_small(stored(ranges, "repeated-ranges")).withColumnRenamed("row", "_row")
-
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                removed, kept, whole_characters = [], [], []
-                for text, ranges in zip(batch["text"].to_pylist(), batch["ranges"].to_pylist(), strict=True):
-                    data, runs = (text or "").encode(), merge_ranges([(x["start"], x["end"]) for x in ranges or ()])
-                    removed.append([{"start": a, "end": b} for a, b in runs])
-                    ends = [0, *(b for _, b in runs)]
-                    parts = [data[a:b] for a, b in zip(ends, [*(a for a, _ in runs), len(data)], strict=True)]
-                    kept.append(b"".join(parts))
-                    whole_characters.append("".join(x.decode(errors="ignore") for x in parts))
-                own = [x for x in batch.schema.names if x not in ("_row", "ranges")]
-                columns = [batch[x] for x in own]
-                columns += [pa.array(removed, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))), pa.array(kept, pa.binary())]
-                columns.append(pa.array(whole_characters, pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, [*own, "removed", "kept_bytes", "kept_text"])
-
-    docs = docs.drop("removed", "kept_bytes", "kept_text", "ranges")
-    schema = T.StructType([*docs.schema, *T.StructType.fromDDL("removed array<struct<start:bigint,end:bigint>>, kept_bytes binary, kept_text string")])
-    return docs.withColumn("_row", row).join(ranges, "_row", "left").mapInArrow(cut_out, schema)
+    return throughout.unionByName(together).unionByName(single).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
 def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
