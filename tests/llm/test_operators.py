@@ -180,13 +180,36 @@ def components_of(sets, percent):
 def test_ngram_groups_equal_all_pairs(docs, nothing, rows, crowded, monkeypatch):
     monkeypatch.setattr(similar_sets, "_CROWDED", crowded)
     sets = {row[0]: set(similar_sets.shingles(row[1] or "", 3).tolist()) for row in rows}
-    found = ngram_join.group_by_ngrams(docs, width=3, percent=90, sampled=9, frequent=2).collect()
+    found = ngram_join.group_by_ngrams(docs, width=3, percent=90).collect()
     label = components_of(sets, 90)
     assert sorted(map(tuple, found)) == [(i, len(sets[i]), label[i]) for i in sorted(sets)]
     if crowded == 1:
         assert ngram_join.group_by_ngrams(nothing).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_key_and_boilerplate_gives_few(percent):
+    draw = np.random.default_rng(5)
+    for n in (4, 5, 9, 10, 31, 60, 250, 700):
+        for _ in range(40):
+            members = np.unique(draw.integers(0, 2**64, 2 * n, np.uint64))
+            draw.shuffle(members)
+            # Drops and adds as many members as similar sets may differ in.
+            lost = int(draw.integers(0, n * (100 - percent) // 100 + 1))
+            more = max((100 * (n - lost) - percent * n) // percent, 0)
+            x, y = np.sort(members[:n]), np.sort(members[lost : n + more])
+            assert 100 * len(np.intersect1d(x, y)) >= percent * len(np.union1d(x, y))
+            differ = np.bitwise_count((ngram_join._sketch(x) ^ ngram_join._sketch(y)).view(np.uint64)).sum()
+            assert differ <= lost + more
+            if lost + more:
+                assert np.intersect1d(ngram_join._keys(x, percent), ngram_join._keys(y, percent)).size
+    # 20 common members among 500 of each set: nearly all keys are the set's own.
+    common = draw.integers(0, 2**64, 20, np.uint64)
+    sets = [np.unique(np.concatenate([common, draw.integers(0, 2**64, 480, np.uint64)])) for _ in range(50)]
+    times = np.unique(np.concatenate([ngram_join._keys(x, percent) for x in sets]), return_counts=True)[1]
+    assert times[times > 1].sum() < 0.01 * times.sum()
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(8, 20)] + [(3, 19), (3, 3)]

@@ -1,26 +1,25 @@
-"""Grouping documents whose word n-grams overlap (set similarity join by prefixes).
-
-All sets are ordered alike: rare members first, then frequent ones (boilerplate),
-by hash within each. Of two similar sets of about n members, at most
-d = n(100 - p)/p members lie in only one of them, so they share one of their
-first n(100 - p)/100 + 1 members: the prefix. Its rare members are keys. Frequent
-members would bring too many documents together. Sets whose prefix reaches into
-them are indexed by combinations: in prefixes extended to 2d + 2 members, similar
-sets share at least d + 2 of them with at most d others between, so two of the
-shared members are neighbours in both. The keys are the pairs of frequent
-neighbours. Candidates are compared by prefix, then by whole sets.
-
-Which members are frequent is read off a sample of documents. It decides how many
-candidates there are, never which sets are linked.
+"""Grouping documents whose word n-grams overlap (set similarity join by partitions).
+
+Hashes of n-grams are dealt to parts by their value. Where similar sets can differ
+in at most d members and there are more than d parts, one part at least is the same
+in both: its members together are a key. A part has several members, so boilerplate
+alone seldom makes a key, however many documents hold it.
+
+d grows with the size, so sizes are dealt to classes, each with its number of parts.
+Sets that may be similar to some of the next class are split its way too. Few parts
+are empty, and some are spared for that. A set with more empty parts could agree with
+another in those alone. Such sets also have the members of their prefix as keys: of n
+members in order, the first n(100 - p)/100 + 1, of which similar sets share one.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -28,40 +27,52 @@ from tillroll.llm.common import broadcast_if_small, ship_package, stored, texts_
 from tillroll.llm.similar_sets import components, link_similar, shingles
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-#: The most frequent members that are looked up in every task, 8 bytes each.
-_MOST_FREQUENT = 2_000_000
-
-
-def _frequent_members(docs: DataFrame, width: int, sampled: int, frequent: int) -> np.ndarray:
-    """Members of ``frequent`` or more of the different texts in a sample of about ``sampled`` documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(x, width) for x in texts_of(batch["text"])]
-            members, sets = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.uint64), np.empty(0, np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(members.view(np.int64)), pa.array(sets, pa.int64())], ["member", "sets"])
-
-    share = max(docs.count() // sampled, 1)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text").distinct()
-    members = sample.mapInArrow(count, "member bigint, sets bigint").groupBy("member").agg(F.sum("sets").alias("sets"))
-    often = members.where(F.col("sets") >= frequent).orderBy(F.desc("sets"), "member").limit(_MOST_FREQUENT).select("member")
-    return np.sort(often.toArrow()["member"].to_numpy().view(np.uint64))
-
-
-def _keys(members: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The keys of a set: rare members of its prefix, and pairs of frequent neighbours where it has too few."""
-    apart, n = 100 - percent, len(members)
-    at = np.minimum(np.searchsorted(frequent, members), max(len(frequent) - 1, 0))
-    often = frequent[at] == members if len(frequent) else np.zeros(n, bool)
-    rare, leading = members[~often], apart * n // 100 + 1
-    if len(rare) >= leading:
-        return rare[:leading]
-    extended = members[often][: 2 * (apart * n // percent) + 2 - len(rare)]
-    pairs = (extended[:-1] * _MIX) ^ (extended[1:] + _MIX)
-    return np.concatenate([rare, pairs])
-
-
-def group_by_ngrams(docs: DataFrame, width: int = 5, percent: int = 80, sampled: int = 10_000, frequent: int = 3) -> DataFrame:
+#: Bits of a set's sketch.
+_BITS = 2048
+
+
+@functools.cache
+def _splits(n: int, percent: int) -> list[tuple[int, int]]:
+    """How sets of ``n`` members are split: numbers of parts, and of members that similar sets may differ in."""
+    top, splits = 1, []
+    while True:
+        if top >= n:
+            differ = 2 * top * (100 - percent) // (100 + percent)
+            splits.append((differ + differ * (100 - percent) // 140 + 2, differ))
+        if top >= 100 * n // percent:
+            return splits
+        top = max(top * 3 // 2, 100 * top // percent) + 1
+
+
+def _keys(members: np.ndarray, percent: int) -> np.ndarray:
+    """The keys of a set, of which it shares one at least with every similar set."""
+    keys = []
+    for parts, differ in _splits(len(members), percent):
+        part = (members >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        keys.append((np.add.reduceat(members, starts) + np.uint64(parts)) * _MIX)
+        if len(starts) <= differ:
+            keys.append(members[: (100 - percent) * len(members) // 100 + 1])
+    return np.unique(np.concatenate(keys))
+
+
+def _sketch(members: np.ndarray) -> np.ndarray:
+    """For each remainder modulo the sketch's length, whether an odd number of members has it, as 64-bit integers."""
+    odd = np.bincount((members % np.uint64(_BITS)).astype(np.int64), minlength=_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
+    """Some rows at a time, with their texts' sets and the hash that each set is known by."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            rows = batch.slice(at, 500)
+            sets = [shingles(x, width) for x in texts_of(rows["text"])]
+            ids = [xxh3_64_intdigest(x.tobytes()) if len(x) else 0 for x in sets]
+            yield rows, sets, np.array(ids, np.uint64).view(np.int64)
+
+
+def group_by_ngrams(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups ``doc_id, text`` by links between texts with similar n-gram sets.
 
     Two texts link if their sets of ``width``-word runs share ``percent`` of
@@ -70,71 +81,47 @@ def group_by_ngrams(docs: DataFrame, width: int = 5, percent: int = 80, sampled:
     doc_id each give a row; a null doc_id is in no group with others' ids.
 
     Returns ``doc_id, n_shingles, component_id``, the smallest doc_id that can
-    be reached over links, the own one included. Members of ``frequent`` of about
-    ``sampled`` documents count as boilerplate; results depend on neither number.
+    be reached over links, the own one included.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    apart = 100 - percent
-    boilerplate = docs.sparkSession.sparkContext.broadcast(_frequent_members(docs, width, sampled, frequent))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = boilerplate.value
-        for batch in batches:
-            sizes, ids, prefixes, keys = [], [], [], []
-            for text in texts_of(batch["text"]):
-                members = shingles(text, width)
-                n = len(members)
-                d = apart * n // percent
-                sizes.append(n)
-                ids.append(xxh3_64_intdigest(members.tobytes()) if n else 0)
-                # The upper half of each hash keeps the order; sets that allow no difference need no prefix.
-                prefixes.append(np.unique((members[: 2 * d + 2] >> np.uint64(32)).astype(np.int64) - 2**31).astype(np.int32) if d else [])
-                keys.append(_keys(members, often, percent).view(np.int64) if d else [])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"],
-                    pa.array(sizes, pa.int64()),
-                    pa.array(np.array(ids, np.uint64).view(np.int64)),
-                    pa.array(prefixes, pa.list_(pa.int32())),
-                    pa.array(keys, pa.list_(pa.int64())),
-                ],
-                ["doc_id", "n", "id", "prefix", "keys"],
-            )
-
-    schema = "doc_id bigint, n bigint, id bigint, prefix array<int>, keys array<bigint>"
-    profiles = stored(docs.mapInArrow(profile, schema), "ngram-profiles")
+        for rows, sets, ids in _sets(batches, width):
+            sketches = pa.array([_sketch(x) for x in sets], pa.list_(pa.int64()))
+            columns = [rows["doc_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(ids), sketches]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "id", "sketch"])
+
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sets, ids in _sets(batches, width):
+            # Sets that allow no difference need no keys.
+            keys = [_keys(x, percent).view(np.int64) if (100 - percent) * len(x) >= percent else [] for x in sets]
+            columns = [rows["doc_id"], pa.array([len(x) for x in sets], pa.int64()), pa.array(ids), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "id", "keys"])
+
+    def members_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sets, ids in _sets(batches, width):
+            members = pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))
+            # Another text may have the speaker's doc_id.
+            yield pa.RecordBatch.from_arrays([rows["id"], members], ["id", "members"]).filter(pa.array(ids == rows["id"].to_numpy()))
+
+    profiles = stored(docs.mapInArrow(profile, "doc_id bigint, n bigint, id bigint, sketch array<bigint>"), "ngram-profiles")
     # The smallest doc_id speaks for all documents with the same set.
-    speakers = profiles.where("n > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    sets = profiles.where("size(prefix) > 0").dropDuplicates(["id"])
-    sets = stored(sets.select("id", "n", "prefix", F.element_at("prefix", -1).alias("last"), "keys"), "ngram-sets")
+    speakers = stored(profiles.where("n > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id")), "ngram-speakers")
+    copies = profiles.join(speakers.withColumnRenamed("doc_id", "speaker"), "id").where("doc_id != speaker").select("doc_id", "id")
+    sets = docs.mapInArrow(keys_of, "doc_id bigint, n bigint, id bigint, keys array<bigint>")
+    sets = sets.join(broadcast_if_small(stored(copies, "ngram-copies"), 2_000_000), ["doc_id", "id"], "left_anti")
+    sketches = profiles.where("n > 0").select("id", "n", "sketch").dropDuplicates(["id"])
+    same = Window.partitionBy("key")
     index = sets.select(F.explode("keys").alias("key"), "id", "n")
+    index = index.select("*", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high")).where("low != high")
 
     def members_of(ids: DataFrame) -> DataFrame:
-        def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    rows = batch.slice(at, 500)
-                    found = [shingles(x, width) for x in texts_of(rows["text"])]
-                    # Another text may have the speaker's doc_id.
-                    own = [xxh3_64_intdigest(x.tobytes()) for x in found]
-                    right = pa.array(np.array(own, np.uint64).view(np.int64) == rows["id"].to_numpy())
-                    members = pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays([rows["id"], members], ["id", "members"]).filter(right)
-
-        chosen = stored(speakers.join(ids, "id", "left_semi"), "ngram-speakers")
+        chosen = stored(speakers.join(ids, "id", "left_semi"), "ngram-chosen")
         texts = docs.join(broadcast_if_small(chosen, 2_000_000), "doc_id").select("id", "text")
-        return stored(texts.mapInArrow(sets_of, "id bigint, members array<bigint>"), "ngram-members").dropDuplicates(["id"])
-
-    def may_link(pairs: DataFrame) -> DataFrame:
-        """Drops pairs that differ too much up to the end of the shorter prefix."""
-        x, y = (sets.select(F.col("id").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("n", "prefix", "last"))) for k in "ab")
-        end = F.least("last_a", "last_b")
-        upto = [F.size(F.filter(f"prefix_{k}", lambda m: m <= end)) for k in "ab"]
-        differ = upto[0] + upto[1] - 2 * F.size(F.array_intersect("prefix_a", "prefix_b"))
-        return pairs.join(x, "a").join(y, "b").where(percent * differ <= apart * F.least("n_a", "n_b"))
+        return stored(texts.mapInArrow(members_in, "id bigint, members array<bigint>"), "ngram-members").dropDuplicates(["id"])
 
-    groups = components(link_similar(index, members_of, percent, may_link))
+    groups = components(link_similar(index.select("key", "id", "n"), members_of, percent, sketches))
     whole = speakers.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     lowest = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     whole = whole.join(lowest, "component").select("id", "component_id")

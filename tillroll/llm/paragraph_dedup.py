@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.common import broadcast_if_small, ship_package, stored, texts_of
 from tillroll.llm.repeated_text import Hashes
-from tillroll.llm.similar_sets import components, link_similar, shingles
+from tillroll.llm.similar_sets import components, link_similar, shared_keys, shingles
 
 #: One of so many neighbouring places at least begins a run of words.
 _PLACES = 16
@@ -217,7 +217,7 @@ def repeated_paragraphs(
         return sets.dropDuplicates(["id"])
 
     index = different.select("id", "at.n", F.explode("at.keys").alias("key")).select("key", "id", "n")
-    groups = components(link_similar(index, members_of, percent))
+    groups = components(link_similar(shared_keys(index), members_of, percent))
     placed = different.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     first = placed.groupBy("component").agg(F.min(F.struct("at.doc_id", "at.paragraph")).alias("first"), F.sum("copies").alias("of"))
     first = stored(placed.select("id", "component").join(first.where("of > 1"), "component").select("id", "first"), "first-paragraphs")

@@ -5,7 +5,7 @@ Candidates share a key. Rather than all pairs of a key's sets, only those with
 its lowest and highest set are compared at first; most sets that belong together
 are connected by that. Then the key's sets that are still in different
 components are compared with each other, so no similar pair stays apart. Where a
-key has many sets, that is done in blocks, by products of 0/1 matrices.
+key has many sets, that is done in blocks, by sketches or products of 0/1 matrices.
 """
 
 from __future__ import annotations
@@ -87,23 +87,48 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids, "b": roots}).filter(pa.array(ids != roots))
 
 
+def _alike(table: pa.Table, percent: int) -> pa.Table:
+    """Pairs of a block of a key's sets, or between two blocks, that may be similar by their sketches."""
+    ids, n, component, own = (table[c].to_numpy() for c in ("id", "n", "component", "own"))
+    sketches = np.array(table["sketch"].combine_chunks().flatten()).view(np.uint64).reshape(len(ids), -1)
+    within = table["low"][0].as_py() == table["high"][0].as_py()
+    a, b = [], []
+    for at in range(len(ids) - 1):
+        differ = np.bitwise_count(sketches[at] ^ sketches[at + 1 :]).sum(axis=1, dtype=np.int64)
+        may = ((100 + percent) * differ <= (100 - percent) * (n[at] + n[at + 1 :])) & (component[at] != component[at + 1 :])
+        others = ids[at + 1 :][may if within else may & (own[at] != own[at + 1 :])]
+        a.append(np.minimum(ids[at], others))
+        b.append(np.maximum(ids[at], others))
+    return pa.table({"a": np.concatenate([ids[:0], *a]), "b": np.concatenate([ids[:0], *b])})
+
+
+def _may_link(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Drops pairs whose sketches differ in more bits than similar sets do in members."""
+    x, y = (sketches.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"of_{k}")) for k in "ab")
+    bits = F.zip_with("of_a", "of_b", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, more: total + more)
+    return pairs.join(x, "a").join(y, "b").where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+
+
 def link_similar(
     index: DataFrame,
     members_of: Callable[[DataFrame], DataFrame],
     percent: int,
-    may_link: Callable[[DataFrame], DataFrame] | None = None,
+    sketches: DataFrame | None = None,
 ) -> DataFrame:
     """Links ``a, b`` between the sets of ``key, id, n`` that are similar enough.
 
-    Similar sets have a key in common; ``n`` is a set's size. ``members_of``
-    gives ``id, members`` for a table of ids. ``may_link`` thins out pairs
-    before that, and must keep all similar ones. The links connect what is
-    similar: they lie within its components, but aren't all pairs.
+    Similar sets have a key in common; ``n`` is a set's size. Keys of one set
+    only are best left out. ``members_of`` gives ``id, members`` for a table of
+    ids. Pairs are thinned out before that by ``sketches``, if given: ``id, n, sketch``
+    of every set, where two sketches differ in no more bits than their sets do in
+    members. The links connect what is similar: they lie within its components, but
+    aren't all pairs.
     """
-    index = stored(shared_keys(index), "shared-key-rows")
+    index = stored(index, "shared-key-rows")
 
     def check(pairs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        pairs = stored((may_link(pairs) if may_link else pairs).select("a", "b"), f"{name}-pairs")
+        pairs = stored((_may_link(pairs, sketches, percent) if sketches is not None else pairs).select("a", "b"), f"{name}-pairs")
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         sets = members_of(broadcast_if_small(stored(ids, f"{name}-ids"), 2_000_000))
         return pairs, stored(verified(pairs, sets, percent), f"{name}-links")
@@ -138,8 +163,13 @@ def link_similar(
         many.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "n", "component")
-        .join(members_of(stored(many.select("id").distinct(), "crowded-ids")), "id")
     )
+    if sketches is not None:
+        blocks = blocks.join(sketches.select("id", "sketch"), "id")
+        alike = blocks.groupBy("key", "low", "high").applyInArrow(lambda x: _alike(x, percent), "a bigint, b bigint")
+        _, more = check(rest.union(alike).distinct(), "further")
+        return groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)
+    blocks = blocks.join(members_of(stored(many.select("id").distinct(), "crowded-ids")), "id")
     crowds = blocks.groupBy("key", "low", "high").applyInArrow(lambda x: _linked(x, percent), "a bigint, b bigint")
     crowds = stored(crowds.distinct(), "crowded-links")
     _, more = check(rest, "further")
