@@ -1,12 +1,13 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tillroll.operators.versions import current_receipts
 from tillroll.plans import reports
 from tillroll.sources import schemas
-from tillroll.streaming import day_table
+from tillroll.streaming import day_table, feed
 from tillroll.streaming import jobs as S
 
 T0 = dt.datetime(2024, 3, 2, 1, 0, 0)
@@ -106,3 +107,15 @@ def test_ingest_stream_equals_batch_load(spark, tmp_path):
     # Receipt 2 has no amount and receipt 3 moved to an unknown product.
     assert fact == {1: 2}
     assert spark.read.parquet(f"{run}/quarantine").filter(F.col("receipt_id") == 3).count() == 1
+
+
+def test_input_is_combined_batch_by_batch():
+    """A large file is never held whole: each batch is answered before the next one is read."""
+    at = pd.Timestamp("2025-01-01")
+
+    def batches():
+        yield pd.DataFrame({"receipt_id": [1, 1, 2], "loaded_at": [at, at + pd.Timedelta(days=1), at], "late": [True, False, True]})
+        raise AssertionError("read ahead")
+
+    assert list(next(feed._latest_in_batch(batches()))["receipt_id"]) == [2, 1]
+    assert list(next(feed._loads_in_batch(batches()))["rows"]) == [1, 1, 1]

@@ -90,26 +90,24 @@ def _receipt_changes(
     yield pd.concat([retract, insert], ignore_index=True)[["sign", *RECEIPT_COLUMNS]]
 
 
-def _latest_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    if not parts:
-        return
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    yield pdf.sort_values("loaded_at", kind="stable").drop_duplicates("receipt_id", keep="last")
+def _latest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        yield pdf.sort_values("loaded_at", kind="stable").drop_duplicates("receipt_id", keep="last")
 
 
 def receipt_changes(receipts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Change stream of the current receipt versions (see module doc).
 
-    Each input partition first keeps only its newest row per receipt (a
+    Each batch of input rows first keeps only its newest row per receipt (a
     stateless map-side combine), so copies of a receipt re-sent many times
-    never reach the keyed exchange in bulk. State is kept per hash bucket of
+    never reach the keyed exchange in bulk, and a large file is never held
+    whole. State is kept per hash bucket of
     ``receipt_id`` so that each call of the Python function handles many
     receipts at once with vectorised pandas operations; raise ``buckets``
     with the size of the feed.
     """
     bucket = F.pmod(F.xxhash64("receipt_id"), F.lit(buckets)).alias("_bucket")
-    combined = receipts.select(*RECEIPT_COLUMNS).mapInPandas(_latest_in_partition, RECEIPTS)
+    combined = receipts.select(*RECEIPT_COLUMNS).mapInPandas(_latest_in_batch, RECEIPTS)
     return (
         combined.select(bucket, *RECEIPT_COLUMNS)
         .groupBy("_bucket")
@@ -206,27 +204,24 @@ _LOAD_COUNTS = T.StructType(
 )
 
 
-def _loads_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    if not parts:
-        return
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    pdf = pdf.assign(late=pdf["late"].astype("int64"))
-    yield pdf.groupby(["receipt_id", "loaded_at"], as_index=False).agg(
-        rows=("late", "size"), late=("late", "sum")
-    )
+def _loads_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        pdf = pdf.assign(late=pdf["late"].astype("int64"))
+        yield pdf.groupby(["receipt_id", "loaded_at"], as_index=False).agg(
+            rows=("late", "size"), late=("late", "sum")
+        )
 
 
 def arrival_flags(receipts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per receipt and load instant: rows, late rows, new distinct rows and
     corrections (see module doc). ``receipts`` needs a boolean ``late``.
 
-    Each input partition first counts its rows per (receipt, load instant),
+    Each batch of input rows is first counted per (receipt, load instant),
     a stateless map-side combine, so copies never reach the keyed exchange
     in bulk; state is kept per hash bucket of receipt ids."""
     bucket = F.pmod(F.xxhash64("receipt_id"), F.lit(buckets)).alias("_bucket")
     counted = receipts.select("receipt_id", "loaded_at", "late").mapInPandas(
-        _loads_in_partition, _LOAD_COUNTS
+        _loads_in_batch, _LOAD_COUNTS
     )
     return (
         counted.select(bucket, "receipt_id", "loaded_at", "rows", "late")
