@@ -187,3 +187,36 @@ def test_a_cutoff_sees_only_its_past_and_is_monitored_once(spark, sf001):
     again = models.monitor_store_forecast(spark, sales, t.outlets, path, [early, late]).collect()
     assert sorted(again) == sorted(both) and set(first) <= set(again)
     assert models.store_forecast_errors(sales, t.outlets, []).count() == 0
+
+
+@pytest.mark.parametrize("job", ["clusters", "segments", "pairs"])
+def test_sales_are_worked_out_once(spark, job):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "customer_id bigint, store_id bigint, product_id bigint, sale_date date, units_sold int, total_amount decimal(18,2)"
+    rows = [(i % 12, i % 3, i % 5, dt.date(2025, 1, 1 + i % 4), 1, D(i)) for i in range(60)]
+    sales = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    customers = spark.createDataFrame([(i, "Retail" if i % 2 else "Online") for i in range(12)], "customer_id bigint, customer_segment string")
+    products = spark.createDataFrame([(i, f"c{i % 2}") for i in range(5)], "product_id bigint, category string")
+    if job == "clusters":
+        found = models.customer_clusters(sales, customers, k=2)
+    elif job == "segments":
+        found = models.customer_segment_classifier(sales, customers, products)
+    else:
+        found = mining.frequent_product_pairs(sales, 1)
+    found.collect()
+    assert read.value == len(rows)
+
+
+def test_customer_sketches_are_built_where_their_group_lies(spark):
+    schema = "customer_id bigint, store_id bigint, sale_date date"
+    sales = spark.createDataFrame([(i % 7, i % 2, dt.date(2025, 1 + i % 2, 1)) for i in range(40)], schema)
+    counts = sketches.approx_distinct_customers(sales)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("HashAggregate") < plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert sorted(r.customers for r in counts.collect()) == [7, 7]

@@ -31,10 +31,13 @@ SEED = 42
 
 def customer_features(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per buying customer: volume, value, spread, timing and category mix."""
-    lines = sales.filter(F.col("customer_id").isNotNull()).join(
-        products.select("product_id", "category"), "product_id", "left"
-    )
-    as_of = sales.agg(F.date_add(F.max("sale_date"), 1)).scalar()
+    ensure_checkpoint_dir(sales.sparkSession)
+    # Stored once, as the latest date, the categories and both sets of features are read from it.
+    sold = sales.join(products.select("product_id", "category"), "product_id", "left").select(
+        "customer_id", "store_id", "sale_date", "units_sold", "total_amount", "category"
+    ).checkpoint(eager=True)
+    lines = sold.filter(F.col("customer_id").isNotNull())
+    as_of = sold.agg(F.date_add(F.max("sale_date"), 1)).scalar()
     base = lines.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("revenue"),
@@ -115,7 +118,7 @@ def customer_segment_classifier(
     feats = customer_features(sales, products)
     labelled = feats.join(
         customers.select("customer_id", fold_segment("customer_segment").alias("label")), "customer_id"
-    )
+    ).checkpoint(eager=True)
     predict_on = labelled  # customers in the customer table with receipts
     train_pool = labelled.filter(
         (F.col("customer_id") % holdout_mod != 0) & F.col("label").isNotNull()
