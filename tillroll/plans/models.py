@@ -75,16 +75,16 @@ def customer_clusters(sales: DataFrame, customers: DataFrame, k: int = 4) -> Dat
     known = sales.filter(F.col("customer_id").isNotNull()).join(
         customers.select("customer_id"), "customer_id", "left_semi"
     )
-    as_of = known.agg(F.date_add(F.max("sale_date"), 1)).scalar()
-    rfm = (
-        known.groupBy("customer_id")
-        .agg(
-            F.max("sale_date").alias("_last"),
-            F.count_distinct("sale_date").alias("frequency"),
-            F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(28,2)").alias("monetary"),
-        )
-        .withColumn("recency_days", F.datediff(as_of, F.col("_last")))
-        .withColumn("_log_spend", F.log1p(F.greatest(F.lit(0.0), F.col("monetary").cast("double"))))
+    ensure_checkpoint_dir(sales.sparkSession)
+    # One row per customer, stored once, as scaling, clustering and scoring each read it.
+    totals = known.groupBy("customer_id").agg(
+        F.max("sale_date").alias("_last"),
+        F.count_distinct("sale_date").alias("frequency"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(28,2)").alias("monetary"),
+    ).checkpoint(eager=True)
+    as_of = totals.agg(F.date_add(F.max("_last"), 1)).scalar()
+    rfm = totals.withColumn("recency_days", F.datediff(as_of, F.col("_last"))).withColumn(
+        "_log_spend", F.log1p(F.greatest(F.lit(0.0), F.col("monetary").cast("double")))
     )
     pipeline = Pipeline(
         stages=[
