@@ -22,11 +22,15 @@ def approx_distinct_customers(sales: DataFrame, rsd: float = DISTINCT_RSD) -> Da
     """Estimated distinct customers per store and month (HyperLogLog++).
 
     With ``rsd`` 0.01 the estimate's relative standard error is 1%, and the
-    sketch switches to exact linear counting for small groups.
+    sketch switches to exact linear counting for small groups. Rows are brought
+    together by group first: else every task holds a sketch, some 13 KB, of every
+    store and month.
     """
     return (
         sales.filter(F.col("customer_id").isNotNull())
-        .groupBy("store_id", month_start("sale_date").alias("month"))
+        .select("store_id", month_start("sale_date").alias("month"), "customer_id")
+        .repartition("store_id", "month")
+        .groupBy("store_id", "month")
         .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"))
     )
 
