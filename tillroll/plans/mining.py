@@ -31,10 +31,19 @@ def baskets(sales: DataFrame) -> DataFrame:
 
 def frequent_itemsets(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     """All product sets contained in at least ``min_baskets`` baskets."""
-    b = baskets(sales).select("items").cache()
+    return _itemsets(_stored_baskets(sales), min_baskets)
+
+
+def _stored_baskets(sales: DataFrame) -> DataFrame:
+    """The items of every basket, stored once, as they are counted and mined."""
+    ensure_checkpoint_dir(sales.sparkSession)
+    return baskets(sales).select("items").checkpoint(eager=True)
+
+
+def _itemsets(b: DataFrame, min_baskets: int) -> DataFrame:
     n = b.count()
     if n == 0:
-        return sales.sparkSession.createDataFrame([], "items array<bigint>, size int, baskets bigint")
+        return b.sparkSession.createDataFrame([], "items array<bigint>, size int, baskets bigint")
     # FP-Growth keeps sets with count >= ceil(minSupport * n); half a basket
     # below the bound makes that exactly min_baskets despite rounding.
     model = FPGrowth(itemsCol="items", minSupport=(min_baskets - 0.5) / n, minConfidence=1.0).fit(b)
@@ -49,8 +58,9 @@ def frequent_itemsets(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
 def frequent_product_pairs(sales: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Product pairs bought together in at least ``min_baskets`` baskets, with
     support and both confidences."""
-    sets = frequent_itemsets(sales, min_baskets)
-    n = baskets(sales).agg(F.count(F.lit(1))).scalar()
+    stored = _stored_baskets(sales)
+    sets = _itemsets(stored, min_baskets)
+    n = stored.agg(F.count(F.lit(1))).scalar()
     singles = sets.filter(F.col("size") == 1).select(
         F.col("items")[0].alias("_item"), F.col("baskets").alias("_item_baskets")
     )
