@@ -1,6 +1,8 @@
 import datetime as dt
+import pickle
 from decimal import Decimal as D
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -119,3 +121,37 @@ def test_input_is_combined_batch_by_batch():
 
     assert list(next(feed._latest_in_batch(batches()))["receipt_id"]) == [2, 1]
     assert list(next(feed._loads_in_batch(batches()))["rows"]) == [1, 1, 1]
+
+
+class _State:
+    """Keeps what a stateful function stores for one key."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_state_of_a_bucket_is_small():
+    """Receipts are kept as packed numbers, so that a bucket of many takes little memory."""
+    n = 50_000
+    rows = pd.DataFrame({name: np.arange(n) for name in feed.RECEIPT_COLUMNS})
+    state = _State()
+    assert [len(x) for x in feed._receipt_changes((0,), iter([rows[:100], rows[100:]]), state)] == [n]
+    assert len(pickle.dumps(state.get)) < 64 * n
+
+    later = rows[:2].assign(loaded_at=[0, 7], units_sold=5)
+    (changes,) = feed._receipt_changes((0,), iter([later]), state)
+    assert changes[["sign", "receipt_id", "units_sold"]].to_numpy().tolist() == [[-1, 1, 1], [1, 1, 5]]
+    assert not list(feed._receipt_changes((0,), iter([later]), state))
+
+
+def test_numbers_keep_every_value(spark):
+    """Large ids, amounts, early dates and nulls come back from the state's numbers unchanged."""
+    rows = [
+        (2**62 + 1, dt.date(1960, 2, 29), 2**60 + 1, None, None, -3, D("-9999999999999999.99"), T0),
+        (0, None, None, 0, 2**53 + 1, None, None, T0 + dt.timedelta(microseconds=1)),
+    ]
+    receipts = spark.createDataFrame(rows, schemas.RECEIPTS)
+    numbers = receipts.select(*map(feed._number, schemas.RECEIPTS))
+    assert numbers.select(*map(feed._value, schemas.RECEIPTS)).collect() == receipts.collect()

@@ -15,7 +15,8 @@ one, an adjustment row moves the correction mark to the right row.
 
 Both keep their state per hash bucket of receipt ids, so each call of
 their pandas functions works on many receipts at once with vectorised
-operations. The state lives in Spark's state store (use the RocksDB
+operations. Rows reach them as whole numbers, and the state is those numbers
+compressed, so a bucket takes little memory. The state lives in Spark's state store (use the RocksDB
 provider for large feeds), and nothing is dropped for lateness.
 """
 
@@ -23,10 +24,13 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from decimal import Decimal
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -41,53 +45,77 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CHANGES = T.StructType(
     [T.StructField("sign", T.IntegerType())] + list(RECEIPTS.fields)
 )
-_CHANGE_STATE = T.StructType(
-    [T.StructField(f.name, T.ArrayType(f.dataType)) for f in RECEIPTS.fields]
-)
-_LONGS = ("receipt_id", "store_id", "product_id", "customer_id")
-_INTS = ("units_sold",)
+# Rows of whole numbers, packed column by column (see _packed).
+_PACKED = T.StructType([T.StructField("rows", T.LongType()), T.StructField("data", T.BinaryType())])
 
 # Receipts are grouped into this many state buckets by a hash of their id.
-# Size it so that a bucket holds some thousands of receipts at most.
+# A bucket's receipts are held at once, in some hundred bytes each.
 DEFAULT_BUCKETS = 1024
 
+# Stands for null among whole numbers; no id or amount is that small.
+_NULL = -(2**63)
+
+
+def _number(field: T.StructField) -> Column:
+    """A column as whole numbers, which Python functions hold in 8 bytes each."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, T.DateType):
+        c = F.unix_date(c)
+    elif isinstance(field.dataType, T.TimestampType):
+        c = F.unix_micros(c)
+    elif isinstance(field.dataType, T.DecimalType):
+        c = c * 10**field.dataType.scale
+    return F.coalesce(c.cast("bigint"), F.lit(_NULL)).alias(field.name)
+
+
+def _value(field: T.StructField) -> Column:
+    """The column that ``_number`` turned into whole numbers."""
+    c = F.nullif(F.col(field.name), F.lit(_NULL))
+    if isinstance(field.dataType, T.DateType):
+        c = F.date_from_unix_date(c.cast("int"))
+    elif isinstance(field.dataType, T.TimestampType):
+        c = F.timestamp_micros(c)
+    elif isinstance(field.dataType, T.DecimalType):
+        c = c.cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-field.dataType.scale))
+    return c.cast(field.dataType).alias(field.name)
+
+
+def _numbers(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(name, T.LongType()) for name in names])
 
-def _plain(column: pd.Series, name: str) -> list:
-    """A pandas column as plain Python values with None for missing."""
-    if name in _LONGS or name in _INTS:
-        return [None if pd.isna(v) else int(v) for v in column]
-    if name == "loaded_at":
-        return [None if pd.isna(v) else pd.Timestamp(v).to_pydatetime() for v in column]
-    return [None if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in column]
+
+def _packed(columns: np.ndarray) -> tuple[int, bytes]:
+    """Whole numbers, one row of the array per column, as a small state value."""
+    return columns.shape[1], pa.compress(np.ascontiguousarray(columns).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(state: GroupState, width: int) -> np.ndarray:
+    """The ``width`` columns that the state holds, without rows at first."""
+    if not state.exists:
+        return np.empty((width, 0), np.int64)
+    rows, data = state.get
+    return np.frombuffer(pa.decompress(bytes(data), 8 * width * rows, codec="zstd"), np.int64).reshape(width, rows)
 
 
 def _receipt_changes(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    batch = batch[list(RECEIPT_COLUMNS)]
-    # The newest row of each receipt in this batch (copies are equal).
-    newest = batch.sort_values("loaded_at", kind="stable").drop_duplicates("receipt_id", keep="last")
-    if state.exists:
-        current = pd.DataFrame(dict(zip(RECEIPT_COLUMNS, state.get)))
-        current["loaded_at"] = pd.to_datetime(current["loaded_at"])
-    else:
-        current = newest.iloc[0:0].copy()
-    seen = newest.merge(
-        current[["receipt_id", "loaded_at"]].rename(columns={"loaded_at": "_current"}),
-        on="receipt_id",
-        how="left",
-    )
-    changed = seen.loc[seen["_current"].isna() | (seen["loaded_at"] > seen["_current"]), "receipt_id"]
-    if changed.empty:
+    names = list(RECEIPT_COLUMNS)
+    current = _unpacked(state, len(names))
+    rows = np.hstack([current, *(x[names].to_numpy(np.int64).T for x in batches)])
+    arrived = np.arange(rows.shape[1]) >= current.shape[1]
+    ids, loaded_at = rows[names.index("receipt_id")], rows[names.index("loaded_at")]
+    # Each receipt's newest row comes last; a stored row comes after its copies.
+    order = np.lexsort((~arrived, loaded_at, ids))
+    newest = order[np.append(ids[order][1:] != ids[order][:-1], True)]
+    insert = newest[arrived[newest]]
+    if not len(insert):
         return
-    retract = current[current["receipt_id"].isin(changed)].assign(sign=-1)
-    insert = newest[newest["receipt_id"].isin(changed)].assign(sign=1)
-    kept = current[~current["receipt_id"].isin(changed)]
-    updated = pd.concat([kept, insert.drop(columns="sign")], ignore_index=True)
-    state.update(tuple(_plain(updated[c], c) for c in RECEIPT_COLUMNS))
-    yield pd.concat([retract, insert], ignore_index=True)[["sign", *RECEIPT_COLUMNS]]
+    retract = np.flatnonzero(np.isin(ids[: current.shape[1]], ids[insert]))
+    state.update(_packed(rows[:, newest]))
+    changes = pd.DataFrame(rows[:, np.concatenate([retract, insert])].T, columns=names)
+    changes.insert(0, "sign", np.repeat([-1, 1], [len(retract), len(insert)]))
+    yield changes
 
 
 def _latest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,13 +135,15 @@ def receipt_changes(receipts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> Data
     with the size of the feed.
     """
     bucket = F.pmod(F.xxhash64("receipt_id"), F.lit(buckets)).alias("_bucket")
-    combined = receipts.select(*RECEIPT_COLUMNS).mapInPandas(_latest_in_batch, RECEIPTS)
+    fields = [RECEIPTS[name] for name in RECEIPT_COLUMNS]
+    combined = receipts.select(*map(_number, fields)).mapInPandas(_latest_in_batch, _numbers(*RECEIPT_COLUMNS))
     return (
         combined.select(bucket, *RECEIPT_COLUMNS)
         .groupBy("_bucket")
         .applyInPandasWithState(
-            _receipt_changes, CHANGES, _CHANGE_STATE, "append", GroupStateTimeout.NoTimeout
+            _receipt_changes, _numbers("sign", *RECEIPT_COLUMNS), _PACKED, "append", GroupStateTimeout.NoTimeout
         )
+        .select(*map(_value, CHANGES))
     )
 
 
@@ -127,12 +157,6 @@ ARRIVALS = T.StructType(
         T.StructField("corrections", T.IntegerType()),
     ]
 )
-_ARRIVAL_STATE = T.StructType(
-    [
-        T.StructField("receipt_id", T.ArrayType(T.LongType())),
-        T.StructField("loaded_at", T.ArrayType(T.TimestampType())),
-    ]
-)
 _ARRIVAL_COLUMNS = [f.name for f in ARRIVALS.fields]
 
 
@@ -145,10 +169,7 @@ def _arrival_flags(
         batch.groupby(["receipt_id", "loaded_at"], as_index=False)
         .agg(rows=("rows", "sum"), late=("late", "sum"))
     )
-    if state.exists:
-        seen = pd.DataFrame({"receipt_id": state.get[0], "loaded_at": pd.to_datetime(state.get[1])})
-    else:
-        seen = loads[["receipt_id", "loaded_at"]].iloc[0:0]
+    seen = pd.DataFrame(_unpacked(state, 2).T, columns=["receipt_id", "loaded_at"])
     known = loads.merge(seen.assign(_seen=True), on=["receipt_id", "loaded_at"], how="left")
     is_new = known["_seen"].isna()
     everything = pd.concat([seen, known.loc[is_new, ["receipt_id", "loaded_at"]]], ignore_index=True)
@@ -158,10 +179,10 @@ def _arrival_flags(
         {
             "receipt_id": known["receipt_id"],
             "loaded_at": known["loaded_at"],
-            "rows": known["rows"].astype("int32"),
-            "late": known["late"].astype("int32"),
-            "distinct_rows": is_new.astype("int32"),
-            "corrections": (is_new & (known["loaded_at"] > known["_first_now"])).astype("int32"),
+            "rows": known["rows"],
+            "late": known["late"],
+            "distinct_rows": is_new.astype("int64"),
+            "corrections": (is_new & (known["loaded_at"] > known["_first_now"])).astype("int64"),
         }
     )
     # A former first version that an older arrival displaced is a correction.
@@ -185,25 +206,10 @@ def _arrival_flags(
             ],
             ignore_index=True,
         )
-    state.update(
-        (
-            [int(v) for v in everything["receipt_id"]],
-            [pd.Timestamp(v).to_pydatetime() for v in everything["loaded_at"]],
-        )
-    )
+    state.update(_packed(everything.to_numpy(np.int64).T))
     yield out[_ARRIVAL_COLUMNS]
 
 
-_LOAD_COUNTS = T.StructType(
-    [
-        T.StructField("receipt_id", T.LongType()),
-        T.StructField("loaded_at", T.TimestampType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("late", T.LongType()),
-    ]
-)
-
-
 def _loads_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         pdf = pdf.assign(late=pdf["late"].astype("int64"))
@@ -220,13 +226,13 @@ def arrival_flags(receipts: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFr
     a stateless map-side combine, so copies never reach the keyed exchange
     in bulk; state is kept per hash bucket of receipt ids."""
     bucket = F.pmod(F.xxhash64("receipt_id"), F.lit(buckets)).alias("_bucket")
-    counted = receipts.select("receipt_id", "loaded_at", "late").mapInPandas(
-        _loads_in_batch, _LOAD_COUNTS
-    )
+    loads = receipts.select(_number(RECEIPTS["receipt_id"]), _number(RECEIPTS["loaded_at"]), "late")
+    counted = loads.mapInPandas(_loads_in_batch, _numbers("receipt_id", "loaded_at", "rows", "late"))
     return (
         counted.select(bucket, "receipt_id", "loaded_at", "rows", "late")
         .groupBy("_bucket")
         .applyInPandasWithState(
-            _arrival_flags, ARRIVALS, _ARRIVAL_STATE, "append", GroupStateTimeout.NoTimeout
+            _arrival_flags, _numbers(*_ARRIVAL_COLUMNS), _PACKED, "append", GroupStateTimeout.NoTimeout
         )
+        .select(*map(_value, ARRIVALS))
     )
