@@ -208,3 +208,22 @@ def test_partitioned_writes_gather_the_rows_of_a_month(spark, tmp_path):
     sales = spark.range(3000).repartition(16).selectExpr("id", "date_add(date'2024-01-01', cast(id % 360 as int)) as sale_date")
     assert writers.append_sales(sales, str(tmp_path / "sales")) == 3000
     assert len(list((tmp_path / "sales").rglob("*.parquet"))) <= 24  # not 16 tasks times 12 months
+
+
+def test_a_delivery_loaded_again_rewrites_nothing(spark, tmp_path):
+    dims, feed = _dims(spark), _feed(spark)
+    sales, quarantine = str(tmp_path / "sales"), str(tmp_path / "quarantine")
+    loader.ingest_receipts(feed, *dims, sales, quarantine)
+    files = sorted(x for path in (sales, quarantine) for x in spark.read.parquet(path).inputFiles())
+    loader.ingest_receipts(feed, *dims, sales, quarantine)
+    assert sorted(x for path in (sales, quarantine) for x in spark.read.parquet(path).inputFiles()) == files
+
+
+def test_a_batch_merged_again_rewrites_nothing(spark, tmp_path):
+    feed, path = _feed(spark), str(tmp_path / "fact")
+    first = versions.current_receipts(feed.filter(F.col("loaded_at") == F.lit(T0).cast("timestamp")))
+    writers.overwrite_table(writers.with_sale_month(first), path, partition_by=["sale_month"])
+    loader.upsert_receipts(spark, path, feed)
+    files = sorted(spark.read.parquet(path).inputFiles())
+    loader.upsert_receipts(spark, path, feed)
+    assert sorted(spark.read.parquet(path).inputFiles()) == files

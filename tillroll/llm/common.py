@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tillroll
-from tillroll.sources.writers import new_run_dir
+from tillroll.sources.writers import stored as stored
 
 #: Unicode white space, as the tokenizers' split patterns understand ``\s``.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -37,17 +37,6 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` once to the cluster's shared folder and reads it back.
-
-    What follows reads the files: nothing is computed twice, and a lost
-    executor takes nothing with it.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
     """Marks a stored table for broadcast if it has few rows; else Spark joins as it sees fit."""
     return F.broadcast(df) if df.count() <= rows else df

@@ -35,6 +35,7 @@ from tillroll.sources.writers import (
     ensure_checkpoint_dir,
     overwrite_partitions,
     overwrite_table,
+    stored,
 )
 
 FIRST_SALE_DATE = dt.date(2024, 1, 1)
@@ -145,30 +146,39 @@ def ingest_receipts(
     Each receipt's latest version decides, whether it came with this delivery
     or an earlier one: valid, it stands in the fact; invalid, in quarantine.
     What earlier loads brought stays, and loading a delivery again changes
-    nothing. The classified receipts are checkpointed once (to the shared
-    checkpoint folder), so both writers read the same resolution.
+    nothing: receipts that stand where they belong are left out of the merge. The
+    classified receipts are stored once (in the shared folder), so both writers
+    read the same resolution.
     """
     spark = receipts.sparkSession
-    ensure_checkpoint_dir(spark)
     receipts = conform(receipts, schemas.RECEIPTS, "receipts")
     classified = classify_receipts(current_receipts(receipts), stores, products, customers)
     fact, held = read_fact(spark, sales_path), read_quarantine(spark, quarantine_path)
-    classified = classified.checkpoint(eager=True)
-    stored = [x.select("receipt_id", F.col("loaded_at").alias("_stored_at")) for x in (fact, held) if x is not None]
-    if stored:
-        known = reduce(DataFrame.union, stored).join(_ids_of(classified), "receipt_id", "left_semi")
+    classified = stored(classified, "classified-receipts")
+    places = [x.select("receipt_id", "loaded_at", reason.alias("reason")) for x, reason in
+              ((fact, F.lit(None).cast("string")), (held, F.col("reason"))) if x is not None]
+    if places:
+        known = reduce(DataFrame.union, places)
+        if classified.count() <= _SENT_IDS:
+            known = known.join(F.broadcast(classified.select("receipt_id")), "receipt_id", "left_semi")
         # A load stopped between its two tables leaves a receipt in both.
-        known = known.groupBy("receipt_id").agg(F.max("_stored_at").alias("_stored_at"))
-        classified = (
+        known = known.groupBy("receipt_id").agg(
+            F.max("loaded_at").alias("_stored_at"), F.max("reason").alias("_reason"), F.count(F.lit(1)).alias("_places")
+        )
+        newer = F.col("_stored_at").isNull() | (F.col("loaded_at") > F.col("_stored_at"))
+        misplaced = (F.col("_places") > 1) | ~F.col("reason").eqNullSafe(F.col("_reason"))
+        classified = stored(
             classified.join(known, "receipt_id", "left")
-            .filter(F.col("_stored_at").isNull() | (F.col("loaded_at") >= F.col("_stored_at")))
-            .drop("_stored_at")
-            .checkpoint(eager=True)
+            .filter(newer | ((F.col("loaded_at") == F.col("_stored_at")) & misplaced))
+            .select(*RECEIPT_COLUMNS, "reason"),
+            "changed-receipts",
         )
+    if fact is not None and held is not None and classified.isEmpty():
+        return
     accepted, rejected = classified.filter("reason IS NULL"), classified.filter("reason IS NOT NULL")
     if held is not None:
         kept = held.join(classified.select("receipt_id"), "receipt_id", "left_anti")
-        rejected = rejected.unionByName(kept).checkpoint(eager=True)
+        rejected = stored(rejected.unionByName(kept), "quarantined-receipts")
     apply_fact_changes(spark, sales_path, accepted, classified.filter("reason IS NOT NULL"))
     overwrite_table(rejected, quarantine_path)
 
@@ -363,40 +373,47 @@ def merge_receipts(fact: DataFrame, batch: DataFrame) -> DataFrame:
 
 def upsert_receipts(spark: SparkSession, fact_path: str, batch: DataFrame) -> None:
     """Merges a batch into the fact stored at ``fact_path`` (partitioned by
-    ``sale_month``), rewriting only the months the batch touches.
-
-    Touched months are those of the batch rows and of the fact rows they
-    replace (a correction may move a receipt to another month). Only the
-    ``receipt_id`` and ``sale_month`` columns of the fact are scanned to
-    find them. The merged months are checkpointed before the overwrite, so
-    the write never reads the files it replaces. Merging the same batch
-    twice leaves the fact unchanged.
+    ``sale_month``), rewriting only the months the batch changes.
+
+    Batch rows no newer than the stored version of their receipt change
+    nothing and are left out first, so merging the same batch twice leaves the
+    fact as it is. Touched months are those of the other rows and of the fact
+    rows they replace (a correction may move a receipt to another month).
     """
-    ensure_checkpoint_dir(spark)
     fact = spark.read.parquet(fact_path)
-    batch = batch.select(*RECEIPT_COLUMNS)
-    batch_ids = batch.select("receipt_id").distinct()
-    touched = (
-        fact.select("receipt_id", "sale_month")
-        .join(batch_ids, "receipt_id", "left_semi")
-        .select("sale_month")
-        .unionByName(batch.select(month_start("sale_date").alias("sale_month")))
-        .distinct()
+    versions = fact.groupBy("receipt_id").agg(F.max("loaded_at").alias("_stored_at"))
+    newest = latest_per_key(batch.select(*RECEIPT_COLUMNS), "receipt_id")
+    changes = newest.join(versions, "receipt_id", "left").filter(
+        F.col("_stored_at").isNull() | (F.col("loaded_at") > F.col("_stored_at"))
     )
-    in_touched = fact.join(touched, "sale_month", "left_semi")
-    merged = merge_receipts(in_touched, batch).withColumn(
-        "sale_month", month_start("sale_date")
-    )
-    merged = merged.checkpoint(eager=True)
-    # Months whose rows all moved away must still be rewritten (to empty);
-    # they are listed before the overwrite, at most the months of one batch.
-    moved_out = [
-        r["sale_month"]
-        for r in touched.join(merged.select("sale_month").distinct(), "sale_month", "left_anti").collect()
-    ]
+    changes = stored(changes.select(*RECEIPT_COLUMNS), "changed-receipts")
+    if changes.isEmpty():
+        return
+    months = _touched_months(fact, changes.withColumn("sale_month", month_start("sale_date")), changes)
+    merged = merge_receipts(fact.filter(_in_months(months)), changes)
+    _replace_months(spark, fact_path, merged.withColumn("sale_month", month_start("sale_date")), months)
+
+
+def _touched_months(fact: DataFrame, upserts: DataFrame, changed_ids: DataFrame) -> list[dt.date | None]:
+    """Sale months of the new rows and of the stored rows with the changed ids: at most all months."""
+    replaced = fact.select("receipt_id", "sale_month").join(changed_ids.select("receipt_id"), "receipt_id", "left_semi")
+    return [r[0] for r in replaced.select("sale_month").union(upserts.select("sale_month")).distinct().collect()]
+
+
+def _in_months(months: list[dt.date | None]) -> Column:
+    """Keeps the rows of some sale months; the other months' files are not read."""
+    known = F.col("sale_month").isin([m for m in months if m is not None])
+    return known | F.col("sale_month").isNull() if None in months else known
+
+
+def _replace_months(spark: SparkSession, fact_path: str, merged: DataFrame, months: list[dt.date | None]) -> None:
+    """Replaces the months by the merged rows, which are stored first as they come from the files replaced."""
+    merged = stored(merged, "merged-months")
+    filled = {r[0] for r in merged.select("sale_month").distinct().collect()}
     overwrite_partitions(merged, fact_path, ["sale_month"])
+    # Months whose rows all moved away must still be rewritten (to empty).
     empty = spark.createDataFrame([], merged.drop("sale_month").schema)
-    for month in moved_out:
+    for month in set(months) - filled - {None}:
         overwrite_table(empty, f"{fact_path}/sale_month={month.isoformat()}")
 
 
@@ -420,30 +437,14 @@ def apply_fact_changes(
     stored at ``fact_path`` (partitioned by ``sale_month``).
 
     Only the months holding an upserted row or a replaced or removed row are
-    rewritten; the merged months are checkpointed before the overwrite.
-    Applying the same changes twice leaves the fact unchanged.
+    read and rewritten. Applying the same changes twice leaves the fact unchanged.
     """
-    ensure_checkpoint_dir(spark)
     upserts = upserts.select(*RECEIPT_COLUMNS).withColumn("sale_month", month_start("sale_date"))
     fact = read_fact(spark, fact_path)
     if fact is None:
         overwrite_partitions(upserts, fact_path, ["sale_month"])
         return
-    changed_ids = upserts.select("receipt_id").unionByName(delete_ids.select("receipt_id")).distinct()
-    touched = (
-        fact.select("receipt_id", "sale_month")
-        .join(changed_ids, "receipt_id", "left_semi")
-        .select("sale_month")
-        .unionByName(upserts.select("sale_month"))
-        .distinct()
-    )
-    kept = fact.join(touched, "sale_month", "left_semi").join(changed_ids, "receipt_id", "left_anti")
-    merged = kept.select(*RECEIPT_COLUMNS, "sale_month").unionByName(upserts).checkpoint(eager=True)
-    moved_out = [
-        r["sale_month"]
-        for r in touched.join(merged.select("sale_month").distinct(), "sale_month", "left_anti").collect()
-    ]  # at most the months of one batch
-    overwrite_partitions(merged, fact_path, ["sale_month"])
-    empty = spark.createDataFrame([], merged.drop("sale_month").schema)
-    for month in moved_out:
-        overwrite_table(empty, f"{fact_path}/sale_month={month.isoformat()}")
+    changed_ids = upserts.select("receipt_id").unionByName(delete_ids.select("receipt_id"))
+    months = _touched_months(fact, upserts, changed_ids)
+    kept = fact.filter(_in_months(months)).join(changed_ids, "receipt_id", "left_anti")
+    _replace_months(spark, fact_path, kept.select(*RECEIPT_COLUMNS, "sale_month").unionByName(upserts), months)
