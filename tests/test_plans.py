@@ -3,6 +3,7 @@
 from tillroll.jobs import anomalies as anomaly_jobs
 from tillroll.jobs import reports as report_jobs
 from tillroll.operators.versions import current_receipts
+from tillroll.plans import quality
 from tillroll.sources.tables import Tables
 
 
@@ -60,3 +61,8 @@ def test_copies_of_one_receipt_collapse_before_any_exchange(spark):
 def test_check_on_the_loaded_fact_prunes_months(spark, sf001):
     plan = _plan(anomaly_jobs.anomaly_check_on_fact(spark, sf001))
     assert "PartitionFilters: [isnotnull(sale_month" in plan and "(sale_month#" in plan
+
+
+def test_column_profile_deals_rows_to_tasks_before_it_keeps_distinct_values(spark, sf001):
+    plan = _plan(quality.column_profile(Tables(spark, sf001).receipts, "receipts"))
+    assert "HashAggregate" not in plan[plan.index("REBALANCE_PARTITIONS_BY_NONE") :]

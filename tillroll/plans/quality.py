@@ -25,7 +25,8 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 
     All columns of a table are profiled by a single aggregation (one scan);
     min and max compare values in their own type (numbers and dates as such,
-    text by code point) and are rendered as text afterwards.
+    text by code point) and are rendered as text afterwards. The rows are dealt
+    to tasks of a bounded size first, as each keeps the distinct values it meets.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for f in df.schema.fields:
@@ -36,7 +37,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
             F.min(c).alias(f"{f.name}__min"),
             F.max(c).alias(f"{f.name}__max"),
         ]
-    wide = df.agg(*aggs)
+    wide = df.hint("rebalance").agg(*aggs)
     entries = [
         F.struct(
             F.lit(f.name).alias("column_name"),
