@@ -210,6 +210,25 @@ def test_similar_sets_share_a_key_and_boilerplate_gives_few(percent):
     assert times[times > 1].sum() < 0.01 * times.sum()
 
 
+def test_sets_of_a_common_key_make_no_row_per_pair(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    sets = [np.unique(draw.integers(0, 2**64, 100, np.uint64)) for _ in range(60)]
+    sets.append(np.unique(np.append(sets[30][1:], draw.integers(0, 2**64, 1, np.uint64))))
+    rows = [(n, len(x), ngram_join._sketch(x).tolist(), x.view(np.int64).tolist()) for n, x in enumerate(sets)]
+    table = spark.createDataFrame(rows, "id bigint, n bigint, sketch array<bigint>, members array<bigint>")
+    compared, may_link = [], similar_sets._may_link
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return may_link(pairs, *others)
+
+    monkeypatch.setattr(similar_sets, "_may_link", counted)
+    index = table.selectExpr("7L AS key", "id", "n")
+    links = similar_sets.link_similar(index, lambda ids: table.select("id", "members").join(ids, "id"), 80, table.select("id", "n", "sketch"))
+    assert [tuple(r) for r in links.where("a != b").collect()] == [(60, 30)]
+    assert sum(compared) < 4 * len(sets)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(8, 20)] + [(3, 19), (3, 3)]

@@ -20,8 +20,9 @@ from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.common import broadcast_if_small, stored
 
-#: A key with more sets than this is compared in blocks.
-_CROWDED = 100
+#: A key with more sets than this is compared in blocks, which gives no row per pair.
+#: Sketches are short enough to send that for small keys too.
+_CROWDED, _CROWDED_SKETCHES = 100, 16
 #: Sets of a block, and their members in all, unless one set has more.
 _BLOCK, _MEMBERS = 1500, 1_500_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -126,6 +127,7 @@ def link_similar(
     aren't all pairs.
     """
     index = stored(index, "shared-key-rows")
+    crowded = _CROWDED if sketches is None else min(_CROWDED, _CROWDED_SKETCHES)
 
     def check(pairs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         pairs = stored((_may_link(pairs, sketches, percent) if sketches is not None else pairs).select("a", "b"), f"{name}-pairs")
@@ -149,7 +151,7 @@ def link_similar(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("of"), F.sum("n").alias("members")
     )
     blocks = F.greatest(F.ceil(F.col("of") / _BLOCK), F.ceil(F.col("members") / _MEMBERS)).alias("blocks")
-    apart = stored(each.where("low != high").select("key", blocks, (F.col("of") > _CROWDED).alias("crowded")), "mixed-keys")
+    apart = stored(each.where("low != high").select("key", blocks, (F.col("of") > crowded).alias("crowded")), "mixed-keys")
     placed = stored(placed.join(broadcast_if_small(apart), "key"), "sets-to-compare")
     few, many = placed.where("NOT crowded"), placed.where("crowded")
     x, y = (few.select("key", *(F.col(c).alias(f"{c}_{k}") for c in ("id", "n", "component"))) for k in "ab")
