@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -329,6 +330,14 @@ def test_long_words_keep_all_segmentations(section, monkeypatch):
     assert np.allclose(long, lattice.expected_counts(words))
 
 
+def test_words_are_scored_many_at_a_time(monkeypatch):
+    monkeypatch.setattr(lattice_scoring, "TOGETHER", 25)
+    batches = [pa.RecordBatch.from_pydict({"word": [b"%d" % n for n in range(at, at + 10)]}) for at in range(0, 70, 10)]
+    found = list(lattice_scoring._together(iter(batches)))
+    assert [x.num_rows for x in found] == [30, 30, 10]
+    assert pa.Table.from_batches(found) == pa.Table.from_batches(batches)
+
+
 def test_scores_of_documents(docs, nothing, rows):
     found = {r.doc_id: r for r in lattice_scoring.score_documents(docs, vocabulary("piece_bpe_32k.model")).collect()}
     held_out = {row[0] for row in rows if zlib.crc32(str(row[0]).encode()) % 5 == 1}

@@ -28,6 +28,8 @@ from tillroll.llm.common import ship_package, stored, texts_of
 
 MARK = "▁"
 STOP = -1
+#: Rows whose words are scored together; the work on each length of words has a fixed cost.
+TOGETHER = 50_000
 SHORT = 64
 SECTION = 4096
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -205,6 +207,19 @@ def vocabulary(model_file: str) -> tuple[dict[bytes, int], dict[bytes, int], np.
     return first, further, np.array([*weights, 0.3])  # the last one is STOP
 
 
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in larger batches."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= TOGETHER:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def fit_lattice(words: DataFrame, model_file: str, rounds: int = 2) -> Lattice:
     """Fits piece probabilities to a table of distinct words (binary column ``word``).
 
@@ -215,7 +230,7 @@ def fit_lattice(words: DataFrame, model_file: str, rounds: int = 2) -> Lattice:
         lattice = Lattice(first, further, weights)
 
         def expected(batches: Iterator[pa.RecordBatch], lattice: Lattice = lattice) -> Iterator[pa.RecordBatch]:
-            counts = sum(lattice.expected_counts(batch["word"].to_pylist()) for batch in batches)
+            counts = sum(lattice.expected_counts(batch["word"].to_pylist()) for batch in _together(batches))
             if np.ndim(counts):
                 yield pa.RecordBatch.from_pydict({"piece": np.arange(len(counts)), "n": counts})
 
@@ -282,7 +297,7 @@ def score_documents(docs: DataFrame, model_file: str, block_bytes: int = 16 << 2
     spare = math.log(discount * totals.types / tokens) if totals.types else 0.0
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _together(batches):
             n = batch["n"].to_numpy()
             each = batch["word"].dictionary_encode()  # a word's rows come together, one for each block
             scores = spare + lattice.log_probabilities(each.dictionary.to_pylist())[each.indices.to_numpy()]
