@@ -212,6 +212,20 @@ def test_aligned_tokens_equal_those_of_whole_texts(docs, rows):
     assert ordered(tokenizer_alignment.rate_links(tokenizer_alignment.align_tokens(docs, *files)).collect()) == ordered(expected)
 
 
+def test_recurring_words_stay_when_the_memory_is_full(monkeypatch):
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    batches = [["a stone and a stone"], ["one more stone"], [" ".join(f"w{n}" for n in range(at, at + 30)) for at in (0, 30)], ["a stone, w3 and more"]]
+    expected = [tokenizer_alignment.Aligner(*files).align(x) for x in batches]
+    monkeypatch.setattr(tokenizer_alignment, "_REMEMBERED", 50)
+    aligner = tokenizer_alignment.Aligner(*files)
+    for n, (texts, whole) in enumerate(zip(batches, expected, strict=True)):
+        found = aligner.align(texts)
+        assert found[1] == whole[1]
+        assert all((found[k] == whole[k]).all() for k in (0, 2, 3))
+        if n == 2:
+            assert " stone" in aligner._number and " and" not in aligner._number
+
+
 def test_alignment_of_an_empty_table(nothing):
     files = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
     assert tokenizer_alignment.rate_links(tokenizer_alignment.align_tokens(nothing, *files)).count() == 0

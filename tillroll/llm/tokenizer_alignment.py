@@ -28,8 +28,8 @@ from tillroll.llm.common import broadcast_if_small, ship_package, stored, texts_
 
 MARK = "▁"
 _START = re.compile(r"(?<=\S)(?= )")
-#: Stretches a worker remembers; a fuller memory is emptied and refilled.
-_REMEMBERED = 600_000
+#: Stretches a worker remembers; a fuller memory keeps those that came up again.
+_REMEMBERED = 300_000
 _LANE = 64
 #: What follows an id in writing: more of its side, the other side, the next group.
 _AFTER = ",|;"
@@ -98,13 +98,21 @@ class Aligner:
         self._size_a, self._size_b = (np.array([len(x) for x in of]) for of in (self._bytes_a, self._bytes_b))
         self._written = [f"{n}{after}" for n in range(max(len(self._bytes_a), len(self._bytes_b))) for after in _AFTER]
         self._blank = [b.piece_to_id(MARK)]
-        self._forget()
-
-    def _forget(self) -> None:
         self._number: dict[str, int] = {}
         self._groups: list[str] = []
         self._links: list[bytes] = []
         self._counts = np.empty((0, 5), np.int64)
+        self._again = np.empty(0, bool)
+
+    def _forget(self) -> None:
+        """Keeps the stretches that came up again since the last time, unless they fill half the memory."""
+        keep = np.flatnonzero(self._again)
+        keep = keep[: 0 if 2 * len(keep) > _REMEMBERED else None]
+        texts = list(self._number)
+        self._number = {texts[x]: n for n, x in enumerate(keep.tolist())}
+        self._groups = [self._groups[x] for x in keep.tolist()]
+        self._links = [self._links[x] for x in keep.tolist()]
+        self._counts, self._again = self._counts[keep], np.zeros(len(keep), bool)
 
     def _learn(self, new: list[str]) -> None:
         """Aligns new stretches: their groups, links and counts (tokens, groups, links, 1 if unusable)."""
@@ -154,6 +162,7 @@ class Aligner:
 
         counts = np.stack([of_a, of_b, n_groups, n_links, of_a == 0], axis=1)
         self._counts = np.concatenate([self._counts, counts])
+        self._again = np.append(self._again, np.zeros(len(new), bool))
         self._number |= {x: n for n, x in enumerate(new, len(self._number))}
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
@@ -162,11 +171,13 @@ class Aligner:
         new = set().union(*split).difference(self._number)
         if len(self._number) + len(new) > _REMEMBERED:
             self._forget()
-            new = set().union(*split)
+            new = set().union(*split).difference(self._number)
+        known = len(self._number)
         if new:
             self._learn(list(new))
         held = [list(map(self._number.__getitem__, x)) for x in split]
         numbers = np.fromiter(chain.from_iterable(held), np.int64)
+        self._again[numbers[numbers < known]] = True
         text = np.repeat(np.arange(len(texts)), [len(x) for x in held])
         counts = np.stack([np.bincount(text, x, len(texts)) for x in self._counts[numbers].T], axis=1).astype(np.int64)
         usable = counts[:, 4] == 0
