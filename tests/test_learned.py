@@ -6,6 +6,7 @@ from collections import Counter
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck_for
@@ -189,6 +190,15 @@ def test_a_cutoff_sees_only_its_past_and_is_monitored_once(spark, sf001):
     assert models.store_forecast_errors(sales, t.outlets, []).count() == 0
 
 
+def test_segments_are_learned_after_a_write_was_counted(spark):
+    spark.range(3).observe(Observation("rows"), F.count(F.lit(1)).alias("n")).collect()
+    rows = [(i % 12, i % 3, i % 5, dt.date(2025, 1, 1 + i % 4), 1, D(i)) for i in range(60)]
+    schema = "customer_id bigint, store_id bigint, product_id bigint, sale_date date, units_sold int, total_amount decimal(18,2)"
+    customers = spark.createDataFrame([(i, "Retail" if i % 2 else "Online") for i in range(12)], "customer_id bigint, customer_segment string")
+    products = spark.createDataFrame([(i, f"c{i % 2}") for i in range(5)], "product_id bigint, category string")
+    assert models.customer_segment_classifier(spark.createDataFrame(rows, schema), customers, products).count() == 12
+
+
 @pytest.mark.parametrize("job", ["clusters", "segments", "pairs"])
 def test_sales_are_worked_out_once(spark, job):
     read = spark.sparkContext.accumulator(0)

@@ -132,8 +132,8 @@ def customer_segment_classifier(
     feature_cols = [c for c in feats.columns if c != "customer_id"]
     indexer = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="skip").fit(train_pool)
 
-    def pipeline():
-        return Pipeline(
+    def fitted(rows):
+        pipeline = Pipeline(
             stages=[
                 indexer,
                 VectorAssembler(inputCols=feature_cols, outputCol="_x"),
@@ -144,8 +144,10 @@ def customer_segment_classifier(
                 IndexToString(inputCol="_p", outputCol="predicted_segment", labels=indexer.labels),
             ]
         )
+        # A copy lacks the training summary. That holds the session, which can't be sent to tasks once it observes writes.
+        return pipeline.fit(rows).copy()
 
-    trial = pipeline().fit(fit_rows).transform(check_rows)
+    trial = fitted(fit_rows).transform(check_rows)
     acc = trial.agg(
         F.avg((F.col("predicted_segment") == F.col("label")).cast("double")).alias("model"),
         F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("constant"),
@@ -156,7 +158,7 @@ def customer_segment_classifier(
         p = acc["constant"]
         margin = 2.0 * (p * (1.0 - p) / acc["n"]) ** 0.5
     if acc["n"] and acc["model"] is not None and acc["model"] > acc["constant"] + margin:
-        final = pipeline().fit(train_pool)
+        final = fitted(train_pool)
         return final.transform(predict_on).select("customer_id", "predicted_segment")
     return predict_on.select("customer_id", F.lit(majority).alias("predicted_segment"))
 
