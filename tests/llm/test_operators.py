@@ -230,6 +230,26 @@ def test_sets_of_a_common_key_make_no_row_per_pair(spark, monkeypatch):
     assert sum(compared) < 4 * len(sets)
 
 
+@pytest.mark.parametrize("crowded", [1, 100])
+def test_sets_of_long_texts_are_told_apart_by_sketches(spark, crowded, monkeypatch):
+    monkeypatch.setattr(similar_sets, "_CROWDED", crowded)
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 2**64, n, np.uint64)) for n in (7900, 8000, 8100, 9000, 300)]
+    # More than 8192 members, which doubles the sketch, of which 8000 are another set's.
+    sets.append(np.unique(np.concatenate([sets[1], draw.integers(0, 2**64, 400, np.uint64)])))
+    rows = [(n, len(x), ngram_join._sketch(x).tolist(), x.view(np.int64).tolist()) for n, x in enumerate(sets)]
+    table = spark.createDataFrame(rows, "id bigint, n bigint, sketch array<bigint>, members array<bigint>")
+    read = []
+
+    def members_of(ids):
+        read.extend(r.id for r in ids.collect())
+        return table.select("id", "members").join(ids, "id")
+
+    links = similar_sets.link_similar(table.selectExpr("7L AS key", "id", "n"), members_of, 80, table.select("id", "n", "sketch"))
+    assert {(max(r), min(r)) for r in links.where("a != b").collect()} == {(5, 1)}
+    assert set(read) == {1, 5}
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(8, 20)] + [(3, 19), (3, 3)]

@@ -27,7 +27,7 @@ from tillroll.llm.common import broadcast_if_small, ship_package, stored, texts_
 from tillroll.llm.similar_sets import components, link_similar, shingles
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Bits of a set's sketch.
+#: Bits of a set's sketch, doubled until there is one for each member.
 _BITS = 2048
 
 
@@ -57,8 +57,12 @@ def _keys(members: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _sketch(members: np.ndarray) -> np.ndarray:
-    """For each remainder modulo the sketch's length, whether an odd number of members has it, as 64-bit integers."""
-    odd = np.bincount((members % np.uint64(_BITS)).astype(np.int64), minlength=_BITS) & 1
+    """For each remainder modulo the sketch's length, whether an odd number of members has it, as 64-bit integers.
+
+    Unrelated sets differ in nearly half of the bits, so a sketch far shorter than its set would tell nothing.
+    """
+    bits = max(_BITS, 1 << (len(members) - 1).bit_length())
+    odd = np.bincount((members % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 

@@ -10,6 +10,7 @@ key has many sets, that is done in blocks, by sketches or products of 0/1 matric
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -91,24 +92,44 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
 def _alike(table: pa.Table, percent: int) -> pa.Table:
     """Pairs of a block of a key's sets, or between two blocks, that may be similar by their sketches."""
     ids, n, component, own = (table[c].to_numpy() for c in ("id", "n", "component", "own"))
-    sketches = np.array(table["sketch"].combine_chunks().flatten()).view(np.uint64).reshape(len(ids), -1)
+    sketches = table["sketch"].combine_chunks()
+    words, size = np.array(sketches.flatten()).view(np.uint64), np.array(sketches.value_lengths())
+    start, lengths = np.cumsum(size) - size, np.unique(size)
     within = table["low"][0].as_py() == table["high"][0].as_py()
     a, b = [], []
-    for at in range(len(ids) - 1):
-        differ = np.bitwise_count(sketches[at] ^ sketches[at + 1 :]).sum(axis=1, dtype=np.int64)
-        may = ((100 + percent) * differ <= (100 - percent) * (n[at] + n[at + 1 :])) & (component[at] != component[at + 1 :])
-        others = ids[at + 1 :][may if within else may & (own[at] != own[at + 1 :])]
-        a.append(np.minimum(ids[at], others))
-        b.append(np.maximum(ids[at], others))
+    for length in lengths:
+        # Sketches of this length with each other and with longer ones, folded to it.
+        rows = [np.flatnonzero(size == x) for x in lengths[lengths >= length]]
+        folded = [words[start[x, None] + np.arange(size[x[0]])].reshape(len(x), -1, length) for x in rows]
+        folded = np.concatenate([np.bitwise_xor.reduce(x, axis=1) for x in folded])
+        order = np.concatenate(rows)
+        for at in range(len(rows[0])):
+            one, rest = order[at], order[at + 1 :]
+            differ = np.bitwise_count(folded[at] ^ folded[at + 1 :]).sum(axis=1, dtype=np.int64)
+            may = ((100 + percent) * differ <= (100 - percent) * (n[one] + n[rest])) & (component[one] != component[rest])
+            may &= (100 * n[one] >= percent * n[rest]) & (100 * n[rest] >= percent * n[one])
+            others = ids[rest[may if within else may & (own[one] != own[rest])]]
+            a.append(np.minimum(ids[one], others))
+            b.append(np.maximum(ids[one], others))
     return pa.table({"a": np.concatenate([ids[:0], *a]), "b": np.concatenate([ids[:0], *b])})
 
 
+def _folded(x: str, y: str) -> Column:
+    """Sketch ``x``, if longer than ``y`` folded to half its length: the one that its set has at that length."""
+    half = (F.size(x) / 2).cast("int")
+    halves = F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+    return F.when(F.size(x) > F.size(y), halves).otherwise(F.col(x))
+
+
 def _may_link(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Drops pairs whose sketches differ in more bits than similar sets do in members."""
     x, y = (sketches.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"of_{k}")) for k in "ab")
     bits = F.zip_with("of_a", "of_b", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
     differ = F.aggregate(bits, F.lit(0), lambda total, more: total + more)
-    return pairs.join(x, "a").join(y, "b").where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    pairs = pairs.join(x, "a").join(y, "b")
+    for _ in range(math.ceil(math.log2(100 / percent))):  # similar sets' sketches are as long after that
+        pairs = pairs.select("a", "b", "n_a", "n_b", _folded("of_a", "of_b").alias("of_a"), _folded("of_b", "of_a").alias("of_b"))
+    return pairs.where((F.size("of_a") == F.size("of_b")) & ((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
 
 
 def link_similar(
@@ -123,7 +144,8 @@ def link_similar(
     only are best left out. ``members_of`` gives ``id, members`` for a table of
     ids. Pairs are thinned out before that by ``sketches``, if given: ``id, n, sketch``
     of every set, where two sketches differ in no more bits than their sets do in
-    members. The links connect what is similar: they lie within its components, but
+    members. A larger set's may be longer: twice as long for up to twice the members,
+    and so on. Its halves combined by exclusive or are the shorter sketch. The links connect what is similar: they lie within its components, but
     aren't all pairs.
     """
     index = stored(index, "shared-key-rows")
