@@ -90,3 +90,8 @@ class TextEncoder:
 def text_encoder(path: str) -> TextEncoder:
     """One encoder per file and Python worker, kept from task to task."""
     return TextEncoder(path)
+
+
+def forget_encoders() -> None:
+    """Frees the words that a Python worker remembers from earlier tasks, for work that needs no encoder."""
+    text_encoder.cache_clear()

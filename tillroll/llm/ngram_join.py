@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillroll.llm.common import broadcast_if_small, ship_package, stored, texts_of
+from tillroll.llm.common import broadcast_if_small, forget_encoders, ship_package, stored, texts_of
 from tillroll.llm.similar_sets import components, link_similar, shingles
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -68,6 +68,7 @@ def _sketch(members: np.ndarray) -> np.ndarray:
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
     """Some rows at a time, with their texts' sets and the hash that each set is known by."""
+    forget_encoders()
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             rows = batch.slice(at, 500)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.common import broadcast_if_small, ship_package, stored, texts_of
+from tillroll.llm.common import broadcast_if_small, forget_encoders, ship_package, stored, texts_of
 
 MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 
@@ -108,6 +108,7 @@ def apply_quality_rules(
     docs = docs.drop(*measures, "n_words_left", "base_failed", "kept")
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for rows in batches:
             found = list(zip(*map(measure, texts_of(rows["text"])), strict=True)) or [()] * len(measures)
             columns = [*rows.columns, *(pa.array(x, pa.int64()) for x in found)]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.common import broadcast_if_small, ship_package, stored
+from tillroll.llm.common import broadcast_if_small, forget_encoders, ship_package, stored
 
 #: Windows that start in one stretch of so many bytes are worked on together.
 _STRETCH = 1 << 20
@@ -158,6 +158,7 @@ def _repeated_ranges(docs: DataFrame, length: int) -> DataFrame:
     texts = docs.select(row_key().alias("row"), F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= length)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         names = ["row", "start", "n", "anchor", "whole"]
         for batch in batches:
             found = []
