@@ -227,3 +227,23 @@ def test_a_batch_merged_again_rewrites_nothing(spark, tmp_path):
     files = sorted(spark.read.parquet(path).inputFiles())
     loader.upsert_receipts(spark, path, feed)
     assert sorted(spark.read.parquet(path).inputFiles()) == files
+
+
+def test_a_merge_looks_up_replaced_receipts_only(spark, tmp_path, monkeypatch):
+    def receipt(number, units, days):
+        return (number, dt.date(2024, 1, 5), 1, 1, 1, units, D("1.00"), T0 + dt.timedelta(days=days))
+
+    compared, merge = [], loader.merge_receipts
+
+    def counted(fact, batch):
+        compared.append((fact.count(), batch.count()))
+        return merge(fact, batch)
+
+    monkeypatch.setattr(loader, "merge_receipts", counted)
+    path = str(tmp_path / "fact")
+    first = _receipts(spark, [receipt(n, 1, 1) for n in (1, 2, 3, None)])
+    writers.overwrite_table(writers.with_sale_month(first), path, partition_by=["sale_month"])
+    loader.upsert_receipts(spark, path, _receipts(spark, [receipt(2, 5, 2), receipt(3, 5, 0), receipt(4, 5, 2), receipt(None, 5, 0)]))
+    assert {(r.receipt_id, r.units_sold) for r in spark.read.parquet(path).collect()} == {(1, 1), (2, 5), (3, 1), (4, 5), (None, 1)}
+    assert spark.read.parquet(path).count() == 5
+    assert compared == [(1, 1)]  # the rows without an id

@@ -381,17 +381,25 @@ def upsert_receipts(spark: SparkSession, fact_path: str, batch: DataFrame) -> No
     rows they replace (a correction may move a receipt to another month).
     """
     fact = spark.read.parquet(fact_path)
-    versions = fact.groupBy("receipt_id").agg(F.max("loaded_at").alias("_stored_at"))
+    versions = fact.groupBy("receipt_id").agg(F.max("loaded_at").alias("_stored_at"), F.lit(True).alias("_replaces"))
     newest = latest_per_key(batch.select(*RECEIPT_COLUMNS), "receipt_id")
     changes = newest.join(versions, "receipt_id", "left").filter(
         F.col("_stored_at").isNull() | (F.col("loaded_at") > F.col("_stored_at"))
     )
-    changes = stored(changes.select(*RECEIPT_COLUMNS), "changed-receipts")
+    changes = stored(changes.select(*RECEIPT_COLUMNS, "_replaces"), "changed-receipts")
     if changes.isEmpty():
         return
-    months = _touched_months(fact, changes.withColumn("sale_month", month_start("sale_date")), changes)
-    merged = merge_receipts(fact.filter(_in_months(months)), changes)
-    _replace_months(spark, fact_path, merged.withColumn("sale_month", month_start("sale_date")), months)
+    # Most changes are new receipts. Only the ids of replaced ones are looked up in the fact.
+    replaced = _ids_of(changes.filter("_replaces"))
+    changes = changes.select(*RECEIPT_COLUMNS, month_start("sale_date").alias("sale_month"))
+    months = _touched_months(fact, changes, replaced)
+    fact = fact.filter(_in_months(months)).select(*changes.columns)
+    kept = fact.filter("receipt_id IS NOT NULL").join(replaced, "receipt_id", "left_anti")
+    # Rows without an id match none by a join, but are versions of one another.
+    unnamed = merge_receipts(fact.filter("receipt_id IS NULL"), changes.filter("receipt_id IS NULL"))
+    merged = kept.unionByName(changes.filter("receipt_id IS NOT NULL"))
+    merged = merged.unionByName(unnamed.withColumn("sale_month", month_start("sale_date")))
+    _replace_months(spark, fact_path, merged, months)
 
 
 def _touched_months(fact: DataFrame, upserts: DataFrame, changed_ids: DataFrame) -> list[dt.date | None]:
