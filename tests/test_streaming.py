@@ -1,5 +1,6 @@
 import datetime as dt
 import pickle
+import tracemalloc
 from decimal import Decimal as D
 
 import numpy as np
@@ -146,6 +147,24 @@ def test_state_of_a_bucket_is_small():
     assert not list(feed._receipt_changes((0,), iter([later]), state))
 
 
+def _held_for_a_row(function, columns):
+    """Bytes per row held while the changes of a large bucket are passed on."""
+    n = 100_000
+    rows = pd.DataFrame({name: np.arange(1, n + 1) for name in columns})
+    tracemalloc.start()
+    try:
+        answer = function((0,), iter([rows]), _State())
+        part = next(answer)
+        assert len(part) == n
+        return tracemalloc.get_traced_memory()[0] / n
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_bucket_is_freed_while_its_changes_are_passed_on():
+    assert _held_for_a_row(feed._receipt_changes, feed.RECEIPT_COLUMNS) < 110
+
+
 def test_numbers_keep_every_value(spark):
     """Large ids, amounts, early dates and nulls come back from the state's numbers unchanged."""
     rows = [

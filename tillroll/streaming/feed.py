@@ -86,7 +86,7 @@ def _numbers(*names: str) -> T.StructType:
 
 def _packed(columns: np.ndarray) -> tuple[int, bytes]:
     """Whole numbers, one row of the array per column, as a small state value."""
-    return columns.shape[1], pa.compress(np.ascontiguousarray(columns).tobytes(), codec="zstd", asbytes=True)
+    return columns.shape[1], pa.compress(np.ascontiguousarray(columns), codec="zstd", asbytes=True)
 
 
 def _unpacked(state: GroupState, width: int) -> np.ndarray:
@@ -115,6 +115,8 @@ def _receipt_changes(
     state.update(_packed(rows[:, newest]))
     changes = pd.DataFrame(rows[:, np.concatenate([retract, insert])].T, columns=names)
     changes.insert(0, "sign", np.repeat([-1, 1], [len(retract), len(insert)]))
+    # The caller copies the changes while this function waits, so the rest is freed before.
+    del current, rows, arrived, ids, loaded_at, order, newest
     yield changes
 
 
