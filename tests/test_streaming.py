@@ -165,6 +165,19 @@ def test_a_bucket_is_freed_while_its_changes_are_passed_on():
     assert _held_for_a_row(feed._receipt_changes, feed.RECEIPT_COLUMNS) < 110
 
 
+def test_a_bucket_is_freed_while_its_arrivals_are_passed_on():
+    assert _held_for_a_row(feed._arrival_flags, ["receipt_id", "loaded_at", "rows", "late"]) < 80
+
+
+def test_a_load_displaced_by_an_older_one_becomes_a_correction():
+    state, names = _State(), ["receipt_id", "loaded_at", "rows", "late"]
+    first = pd.DataFrame([[1, 5, 1, 0], [2, 5, 1, 1]], columns=names)
+    assert pd.concat(feed._arrival_flags((0,), iter([first]), state)).to_numpy().tolist() == [[1, 5, 1, 0, 1, 0], [2, 5, 1, 1, 1, 0]]
+    second = pd.DataFrame([[1, 3, 1, 0], [1, 5, 2, 0], [2, 9, 1, 0]], columns=names)
+    found = pd.concat(feed._arrival_flags((0,), iter([second]), state)).to_numpy().tolist()
+    assert found == [[1, 3, 1, 0, 1, 0], [1, 5, 2, 0, 0, 1], [2, 9, 1, 0, 1, 1]]
+
+
 def test_numbers_keep_every_value(spark):
     """Large ids, amounts, early dates and nulls come back from the state's numbers unchanged."""
     rows = [

@@ -160,56 +160,32 @@ ARRIVALS = T.StructType(
     ]
 )
 _ARRIVAL_COLUMNS = [f.name for f in ARRIVALS.fields]
+_LOAD_COLUMNS = ["receipt_id", "loaded_at", "rows", "late"]
 
 
 def _arrival_flags(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    loads = (
-        batch.groupby(["receipt_id", "loaded_at"], as_index=False)
-        .agg(rows=("rows", "sum"), late=("late", "sum"))
-    )
-    seen = pd.DataFrame(_unpacked(state, 2).T, columns=["receipt_id", "loaded_at"])
-    known = loads.merge(seen.assign(_seen=True), on=["receipt_id", "loaded_at"], how="left")
-    is_new = known["_seen"].isna()
-    everything = pd.concat([seen, known.loc[is_new, ["receipt_id", "loaded_at"]]], ignore_index=True)
-    first_now = everything.groupby("receipt_id")["loaded_at"].min().rename("_first_now")
-    known = known.join(first_now, on="receipt_id")
-    out = pd.DataFrame(
-        {
-            "receipt_id": known["receipt_id"],
-            "loaded_at": known["loaded_at"],
-            "rows": known["rows"],
-            "late": known["late"],
-            "distinct_rows": is_new.astype("int64"),
-            "corrections": (is_new & (known["loaded_at"] > known["_first_now"])).astype("int64"),
-        }
-    )
+    seen = _unpacked(state, 2)
+    loads = np.hstack([np.vstack([seen, np.zeros_like(seen)]), *(x[_LOAD_COLUMNS].to_numpy(np.int64).T for x in batches)])
+    arrived = np.arange(loads.shape[1]) >= seen.shape[1]
+    # Equal loads stand together, a stored one first, and a receipt's loads in the order of their time.
+    order = np.lexsort((arrived, loads[1], loads[0]))
+    loads, arrived = loads[:, order], arrived[order]
+    start = np.flatnonzero(np.append(True, (loads[:2, 1:] != loads[:2, :-1]).any(axis=0)))
+    ids, loaded_at = loads[:2, start]
+    rows, late = np.add.reduceat(loads[2:], start, axis=1)
+    is_new = arrived[start]
+    first = np.append(True, ids[1:] != ids[:-1])
     # A former first version that an older arrival displaced is a correction.
-    first_before = seen.groupby("receipt_id")["loaded_at"].min().rename("_first_before")
-    moved = pd.concat([first_before, first_now], axis=1, join="inner")
-    moved = moved[moved["_first_now"] < moved["_first_before"]]
-    if not moved.empty:
-        out = pd.concat(
-            [
-                out,
-                pd.DataFrame(
-                    {
-                        "receipt_id": moved.index,
-                        "loaded_at": moved["_first_before"].values,
-                        "rows": 0,
-                        "late": 0,
-                        "distinct_rows": 0,
-                        "corrections": 1,
-                    }
-                ),
-            ],
-            ignore_index=True,
-        )
-    state.update(_packed(everything.to_numpy(np.int64).T))
-    yield out[_ARRIVAL_COLUMNS]
+    known = np.flatnonzero(~is_new)
+    former = known[np.append(True, ids[known][1:] != ids[known][:-1])[: len(known)]]
+    displaced = np.zeros(len(ids), bool)
+    displaced[former] = ~first[former]
+    state.update(_packed(np.stack([ids, loaded_at])))
+    flags = np.stack([ids, loaded_at, rows, late, is_new, (is_new & ~first) | displaced])[:, (rows > 0) | displaced]
+    del seen, loads, arrived, order, start, ids, loaded_at, rows, late
+    yield pd.DataFrame(flags.T, columns=_ARRIVAL_COLUMNS)
 
 
 def _loads_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
