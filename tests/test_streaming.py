@@ -178,6 +178,22 @@ def test_a_load_displaced_by_an_older_one_becomes_a_correction():
     assert found == [[1, 3, 1, 0, 1, 0], [1, 5, 2, 0, 0, 1], [2, 9, 1, 0, 1, 1]]
 
 
+def test_alerts_work_out_a_batch_once(spark, tmp_path):
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    changes = spark.createDataFrame([(1, *row) for row in _rows()[0][1:2]], feed.CHANGES).mapInPandas(count, feed.CHANGES)
+    stores = spark.createDataFrame([(1, "S", "R", "C")], schemas.STORES)
+    _, sink = S.stream_anomaly_alerts(_all(spark), stores, str(tmp_path / "days"), str(tmp_path / "findings"))
+    sink(changes, 0)
+    assert passed.value == 1
+    assert spark.read.parquet(str(tmp_path / "findings")).filter("is_marker").count() == 5
+
+
 def test_numbers_keep_every_value(spark):
     """Large ids, amounts, early dates and nulls come back from the state's numbers unchanged."""
     rows = [

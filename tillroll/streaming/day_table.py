@@ -32,9 +32,11 @@ def _newest(spark: SparkSession, parent: str, key: str) -> int:
     return max((int(x.getPath().getParent().getName().split("=")[1]) for x in files or []), default=-1)
 
 
-def write_batch(deltas: DataFrame, target: str, batch_id: int) -> None:
-    """Stores the changes of one batch; the same batch sent again replaces them."""
-    overwrite_table(deltas, f"{target}/batch_id={batch_id}", partition_by=["sale_month"])
+def write_batch(deltas: DataFrame, target: str, batch_id: int) -> DataFrame:
+    """Stores the changes of one batch and reads them back; the same batch sent again replaces them."""
+    path = f"{target}/batch_id={batch_id}"
+    overwrite_table(deltas, path, partition_by=["sale_month"])
+    return deltas.sparkSession.read.schema(_COLUMNS).parquet(path)
 
 
 def read_deltas(spark: SparkSession, target: str) -> DataFrame:

@@ -229,8 +229,8 @@ def stream_anomaly_alerts(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        deltas = day_deltas(batch)
-        day_table.write_batch(deltas, day_path, batch_id)
+        # What follows reads the stored changes, as the stream's state is worked out anew for each use of the batch.
+        deltas = day_table.write_batch(day_deltas(batch), day_path, batch_id)
         affected = (
             deltas.select(F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("k"), "sale_date")
             .select(F.date_add("sale_date", F.col("k") * 7).alias("check_date"))
